@@ -67,9 +67,17 @@ VIIRS_SCHEMA = StructType(VIIRS_FILE_SCHEMA.fields + [StructField("member", Stri
 MODIS_SCHEMA = StructType(MODIS_FILE_SCHEMA.fields + [StructField("member", StringType())])
 
 
-def read_feed_files(spark: SparkSession, root: str, file_schema: StructType) -> DataFrame:
-    """Every ``.csv`` file under ``root`` (case-sensitive), with ``member`` its relative path."""
-    return read_csv_tree(spark, root, file_schema, glob="*.csv", path_column="member")
+def read_feed_files(
+    spark: SparkSession, root: str, file_schema: StructType, folders: list[str] | None = None
+) -> DataFrame:
+    """Every ``.csv`` file under ``root`` (case-sensitive), with ``member`` its relative path.
+
+    ``folders`` names the feed's top-level folders when several feeds share
+    one tree.  Each file's header must match ``file_schema``.
+    """
+    return read_csv_tree(
+        spark, root, file_schema, glob="*.csv", path_column="member", folders=folders
+    )
 
 
 def csv_members_only(raw: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ def read_csv_tree(
     glob: str = "*.csv",
     path_column: str | None = "member",
     check_header: bool = True,
+    folders: list[str] | None = None,
 ) -> DataFrame:
     """Read every CSV file under ``root`` whose name matches ``glob``, at any depth.
 
@@ -56,8 +57,10 @@ def read_csv_tree(
     order, and a file that does not fails the read naming the file
     (``enforceSchema=False``); see :func:`read_csv_by_name` for files whose
     columns come in other orders.  ``path_column`` receives each row's file
-    path relative to ``root``.
+    path relative to ``root``.  ``folders`` limits the read to those
+    sub-folders of ``root`` (paths stay relative to ``root``).
     """
+    paths = [f"{root.rstrip('/')}/{f}" for f in folders] if folders else [root]
     df = (
         spark.read.schema(schema)
         .option("header", True)
@@ -65,7 +68,7 @@ def read_csv_tree(
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
         .option("mode", "PERMISSIVE")
-        .csv(root)
+        .csv(paths)
     )
     if path_column:
         base = root_path(spark, root)
