@@ -16,6 +16,16 @@ from feedworks.functions.fires import (
     modis_level_corrected,
     viirs_level,
 )
+from feedworks.jobs._sql import (
+    DETECTIONS_CTE,
+    MODIS_NORMALIZED_CTE,
+    UNION_CTE,
+    VIIRS_NORMALIZED_CTE,
+    round2,
+    shares_sql,
+)
+from feedworks.jobs._sql import modis_level as _modis_level_sql
+from feedworks.jobs._sql import viirs_level as _viirs_level_sql
 from feedworks.operators import clustering
 from feedworks.plans import fires as plan
 from feedworks.session import table_path
@@ -171,3 +181,105 @@ def fire_hotspot_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detection locations assigned to k hotspot regions by k-means."""
     dets = _detections(spark, base_dir, ["latitude", "longitude"])
     return clustering.hotspots(dets, k=clustering.DEFAULT_HOTSPOTS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): what each job returns, stated over the raw tables.
+
+MODIS_CONFIDENCE_BAND_SQL = f"""
+SELECT confidence, {_modis_level_sql()} AS confidence_level
+FROM (SELECT DISTINCT confidence FROM modis_detections)"""
+
+MODIS_CONFIDENCE_BAND_CORRECTED_SQL = """
+SELECT confidence, CASE WHEN confidence <= 40 THEN 'low' WHEN confidence < 100 THEN 'nominal'
+                        WHEN confidence >= 100 THEN 'high' END AS confidence_level
+FROM (SELECT DISTINCT confidence FROM modis_detections)"""
+
+VIIRS_LABEL_NORMALIZE_SQL = f"""
+SELECT confidence, {_viirs_level_sql()} AS confidence_level
+FROM (SELECT DISTINCT confidence FROM viirs_detections)"""
+
+FIRE_DATETIME_ASSEMBLY_SQL = f"""WITH {DETECTIONS_CTE}
+SELECT detection_id,
+       CAST(acq_date AS TIMESTAMP) + to_minutes(CAST((acq_time // 100) * 60 + acq_time % 100 AS BIGINT))
+         AS acq_datetime
+FROM dets"""
+
+VIIRS_CONFIDENCE_SHARES_SQL = shares_sql(VIIRS_NORMALIZED_CTE, "vn")
+
+MODIS_CONFIDENCE_SHARES_SQL = shares_sql(MODIS_NORMALIZED_CTE, "mn")
+
+FIRE_CONFIDENCE_SHARES_COMBINED_SQL = shares_sql(
+    f"{VIIRS_NORMALIZED_CTE}, {MODIS_NORMALIZED_CTE}, {UNION_CTE}", "un"
+)
+
+CONFIDENCE_DISTRIBUTION_COMPARE_SQL = f"""
+WITH v AS ({VIIRS_CONFIDENCE_SHARES_SQL}), m AS ({MODIS_CONFIDENCE_SHARES_SQL})
+SELECT CASE WHEN v.count IS NOT NULL THEN v.confidence_level ELSE m.confidence_level END
+         AS confidence_level,
+       coalesce(v.count, 0) AS viirs_count, coalesce(v.pct, 0.0) AS viirs_pct,
+       coalesce(m.count, 0) AS modis_count, coalesce(m.pct, 0.0) AS modis_pct
+FROM v FULL OUTER JOIN m ON v.confidence_level IS NOT DISTINCT FROM m.confidence_level"""
+
+FIRES_PER_COUNTRY_SQL = f"""WITH {DETECTIONS_CTE},
+c AS (SELECT country, count(*) AS detections FROM dets GROUP BY country)
+SELECT country, detections,
+       {round2('CAST(100 AS DOUBLE) / CAST((SELECT sum(detections) FROM c) AS DOUBLE) * detections')} AS pct
+FROM c"""
+
+FIRES_PER_COUNTRY_DAY_SQL = f"""WITH {DETECTIONS_CTE}
+SELECT country, acq_date, instrument, count(*) AS detections FROM dets GROUP BY ALL"""
+
+FIRE_DAILY_FRP_SQL = f"""WITH {DETECTIONS_CTE}
+SELECT acq_date, instrument, count(*) AS detections, count(frp) AS frp_detections,
+       sum(frp) AS frp_sum, max(frp) AS frp_max, avg(frp) AS frp_mean
+FROM dets GROUP BY ALL"""
+
+FIRE_GRID_CELLS_SQL = f"""WITH {DETECTIONS_CTE}
+SELECT CAST(floor(latitude) AS INTEGER) AS cell_lat, CAST(floor(longitude) AS INTEGER) AS cell_lng,
+       count(*) AS detections, sum(frp) AS frp_sum
+FROM dets GROUP BY ALL"""
+
+FIRE_DAY_NIGHT_SPLIT_SQL = f"""WITH {DETECTIONS_CTE}
+SELECT country, count(*) FILTER (WHERE daynight = 'D') AS day,
+       count(*) FILTER (WHERE daynight = 'N') AS night,
+       count(*) FILTER (WHERE daynight IS NULL OR daynight NOT IN ('D', 'N')) AS unknown,
+       count(*) AS total
+FROM dets GROUP BY country"""
+
+FIRE_REPEAT_REPORT_SQL = """
+SELECT 'viirs' AS feed, detection_id, count(*) AS copies, count(DISTINCT member) AS member_count
+FROM viirs_detections GROUP BY detection_id HAVING count(*) > 1
+UNION ALL
+SELECT 'modis', detection_id, count(*), count(DISTINCT member)
+FROM modis_detections GROUP BY detection_id HAVING count(*) > 1"""
+
+VIIRS_DEDUP_SQL = "SELECT DISTINCT * FROM viirs_detections"
+
+FIRES_MONTH_OVER_MONTH_SQL = f"""WITH {DETECTIONS_CTE},
+m AS (SELECT country, CAST(date_trunc('month', acq_date) AS DATE) AS month, count(*) AS detections
+      FROM dets WHERE acq_date IS NOT NULL GROUP BY ALL),
+span AS (SELECT country, min(month) AS a, max(month) AS b FROM m GROUP BY country),
+cal AS (SELECT country, CAST(unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS DATE) AS month
+        FROM span)
+SELECT cal.country, cal.month, coalesce(m.detections, 0) AS detections,
+       coalesce(m.detections, 0)
+         - lag(coalesce(m.detections, 0)) OVER (PARTITION BY cal.country ORDER BY cal.month)
+         AS change
+FROM cal LEFT JOIN m ON cal.country = m.country AND cal.month = m.month"""
+
+
+def _cell_sql(c: str) -> str:
+    return f"CAST(floor(round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,12)), 5) * 10) AS INTEGER)"
+
+
+FIRE_CELL_RUN_LENGTHS_SQL = f"""WITH {DETECTIONS_CTE},
+d AS (SELECT DISTINCT {_cell_sql('latitude')} AS cell_lat, {_cell_sql('longitude')} AS cell_lng,
+             acq_date FROM dets WHERE acq_date IS NOT NULL),
+g AS (SELECT *, acq_date - CAST(row_number() OVER (PARTITION BY cell_lat, cell_lng ORDER BY acq_date)
+                               AS INTEGER) AS grp FROM d),
+r AS (SELECT cell_lat, cell_lng, grp, count(*) AS len, min(acq_date) AS start FROM g GROUP BY ALL),
+r2 AS (SELECT *, max(len) OVER (PARTITION BY cell_lat, cell_lng) AS mx FROM r)
+SELECT cell_lat, cell_lng, CAST(sum(len) AS INTEGER) AS active_days,
+       CAST(max(len) AS INTEGER) AS longest_run, min(start) FILTER (WHERE len = mx) AS run_start
+FROM r2 GROUP BY cell_lat, cell_lng"""

@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks import sinks
+from feedworks.jobs._sql import (
+    FEED_CTE,
+    LATEST_CTE,
+    MEETING_COLUMNS,
+    POPULATION_CTE,
+)
+from feedworks.jobs._sql import clean_zip as _clean_zip_sql
+from feedworks.jobs._sql import lenient_int as _lenient_int_sql
 from feedworks.functions.parsing import clean_zip, lenient_int, zip_department
 from feedworks.plans import meetings as plan
 from feedworks.plans import population as population_plan
@@ -170,3 +178,93 @@ def meetings_per_100k_inhabitants(spark: SparkSession, base_dir: str) -> DataFra
         F.col("population").cast("long").alias("population"),
         (m * F.lit(100000.0) / F.col("population")).alias("per_100k"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): what each job returns, stated over the raw tables.
+
+
+LENIENT_INT_PARSE_SQL = f"""
+SELECT raw, {_lenient_int_sql('raw')} AS value
+FROM (SELECT DISTINCT authorZipCode AS raw FROM meetings WHERE authorZipCode IS NOT NULL)"""
+
+ZIP_TO_DEPARTMENT_SQL = f"""
+SELECT raw, {_clean_zip_sql('raw')} AS zip_code, CAST({_clean_zip_sql('raw')} // 1000 AS INTEGER) AS dept
+FROM (SELECT DISTINCT authorZipCode AS raw FROM meetings WHERE authorZipCode IS NOT NULL)"""
+
+MEETING_FEED_SQL = f"WITH {FEED_CTE} SELECT * FROM feed"
+
+MEETINGS_PER_DEPARTMENT_SQL = f"""WITH {FEED_CTE}
+SELECT authorDept, count(*) AS count FROM feed GROUP BY authorDept
+ORDER BY count DESC, authorDept ASC NULLS LAST LIMIT 25"""
+
+MEETINGS_PER_AUTHOR_TYPE_SQL = f"""WITH {FEED_CTE}
+SELECT authorType, count(*) AS count FROM feed GROUP BY authorType
+ORDER BY authorType ASC NULLS LAST LIMIT 25"""
+
+MEETINGS_PER_AUTHOR_TYPE_NORMALIZED_SQL = f"""WITH {FEED_CTE}
+SELECT lower(trim(authorType)) AS authorType, count(*) AS count FROM feed GROUP BY 1"""
+
+MEETINGS_LATEST_VERSION_SQL = f"WITH {FEED_CTE}, {LATEST_CTE} SELECT * FROM latest"
+
+MEETINGS_ENABLED_BY_DEPARTMENT_SQL = f"""WITH {FEED_CTE}, {LATEST_CTE}
+SELECT authorDept, count(*) AS meetings,
+       count(*) FILTER (WHERE enabled) AS enabled,
+       count(*) FILTER (WHERE NOT enabled) AS disabled,
+       count(*) FILTER (WHERE enabled IS NULL) AS unknown,
+       CAST(count(*) FILTER (WHERE enabled) AS DOUBLE) / count(*) AS enabled_share
+FROM latest GROUP BY authorDept"""
+
+MEETINGS_DURATION_STATS_SQL = f"""WITH {FEED_CTE}, {LATEST_CTE}, d AS (
+  SELECT authorType,
+         CASE WHEN endAt >= startAt THEN (epoch_us(endAt) - epoch_us(startAt)) / 60000000.0 END AS m
+  FROM latest)
+SELECT authorType, count(*) AS meetings, count(m) AS timed, avg(m) AS mean_minutes,
+       CAST(trunc(max(m)) AS BIGINT) AS max_minutes
+FROM d GROUP BY authorType"""
+
+MEETINGS_QUARANTINE_SQL = f"""
+SELECT {MEETING_COLUMNS}, reasons FROM (
+  SELECT *, list_filter([
+      CASE WHEN id IS NULL THEN 'missing_id' END,
+      CASE WHEN authorId IS NULL THEN 'missing_author' END,
+      CASE WHEN createdAt IS NULL THEN 'missing_created' END,
+      CASE WHEN startAt IS NULL THEN 'missing_start' END,
+      CASE WHEN endAt < startAt THEN 'end_before_start' END,
+      CASE WHEN authorZipCode IS NOT NULL AND {_clean_zip_sql('authorZipCode')} IS NULL
+           THEN 'bad_zip' END], lambda x: x IS NOT NULL) AS reasons
+  FROM meetings) WHERE len(reasons) > 0"""
+
+MEETING_CLEANING_LOSS_SQL = f"""
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE authorZipCode IS NULL) AS zip_missing,
+       count(*) FILTER (WHERE authorZipCode IS NOT NULL AND {_lenient_int_sql('authorZipCode')} IS NULL)
+         AS zip_unparsable,
+       count(*) FILTER (WHERE {_lenient_int_sql('authorZipCode')} NOT BETWEEN 1000 AND 99998)
+         AS zip_out_of_range,
+       count(*) FILTER (WHERE {_clean_zip_sql('authorZipCode')} IS NULL) AS dept_null
+FROM meetings"""
+
+MEETINGS_PER_DEPARTMENT_WEEK_SQL = f"""WITH {FEED_CTE}
+SELECT authorDept,
+       CAST(date_trunc('week', CAST(timezone('UTC', startAt) AS DATE)) AS DATE) AS week_start,
+       count(DISTINCT id) AS meetings
+FROM feed WHERE id IS NOT NULL GROUP BY 1, 2"""
+
+MEETINGS_TOP_ORGANIZERS_SQL = """
+SELECT authorId, count(DISTINCT id) AS meetings FROM meetings
+WHERE id IS NOT NULL AND authorId IS NOT NULL GROUP BY authorId
+ORDER BY meetings DESC, authorId ASC LIMIT 25"""
+
+MEETINGS_DEPARTMENT_ENRICH_SQL = f"""WITH {FEED_CTE}, {POPULATION_CTE}
+SELECT feed.id, feed.authorDept, pop.dept_name, pop.region_code, pop.region_name
+FROM feed LEFT JOIN pop ON feed.authorDept = pop.dept_code"""
+
+MEETINGS_PER_100K_INHABITANTS_SQL = f"""WITH {FEED_CTE}, {POPULATION_CTE},
+d AS (SELECT CASE WHEN dept_code >= 100 THEN dept_code // 10 ELSE dept_code END AS dept,
+             CAST(sum(pop_total) AS BIGINT) AS population FROM pop GROUP BY 1),
+m AS (SELECT authorDept AS dept, count(DISTINCT id) AS meetings FROM feed
+      WHERE id IS NOT NULL AND authorDept IS NOT NULL GROUP BY 1)
+SELECT d.dept, coalesce(m.meetings, 0) AS meetings, d.population,
+       coalesce(m.meetings, 0) * 100000.0::DOUBLE / d.population AS per_100k
+FROM d LEFT JOIN m ON d.dept = m.dept"""

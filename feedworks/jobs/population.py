@@ -7,6 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from feedworks import sinks
+from feedworks.jobs._sql import POPULATION_CTE
+from feedworks.jobs._sql import grouped_int as _grouped_int_sql
+from feedworks.jobs._sql import recode_department as _recode_sql
 from feedworks.plans import population as plan
 from feedworks.session import new_work_dir, table_path
 
@@ -43,3 +46,33 @@ def population_region_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def population_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Department rows breaking a validation rule, with reasons."""
     return plan.population_check(raw_population(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): what each job returns, stated over the raw tables.
+
+
+DEPT_CODE_RECODE_SQL = f"SELECT dept_code, {_recode_sql('dept_code')} AS code FROM population_dept"
+
+GROUPED_NUMBER_PARSE_SQL = f"""
+SELECT dept_code, {_grouped_int_sql('pop_municipal')} AS pop_municipal,
+       {_grouped_int_sql('pop_total')} AS pop_total FROM population_dept"""
+
+POPULATION_FEED_SQL = f"WITH {POPULATION_CTE} SELECT * FROM pop"
+
+POPULATION_REGION_TOTALS_SQL = f"""WITH {POPULATION_CTE}
+SELECT region_code, min(region_name) AS region_name, count(*) AS departments,
+       CAST(sum(pop_municipal) AS BIGINT) AS pop_municipal,
+       CAST(sum(pop_total) AS BIGINT) AS pop_total
+FROM pop GROUP BY region_code"""
+
+POPULATION_CHECK_SQL = f"""
+SELECT dept_code, reasons FROM (
+  SELECT dept_code, list_filter([
+      CASE WHEN {_recode_sql('dept_code')} IS NULL THEN 'bad_code' END,
+      CASE WHEN {_grouped_int_sql('pop_municipal')} IS NULL OR {_grouped_int_sql('pop_total')} IS NULL
+           THEN 'bad_number' END,
+      CASE WHEN {_grouped_int_sql('pop_municipal')} > {_grouped_int_sql('pop_total')}
+           THEN 'municipal_above_total' END,
+      CASE WHEN n_cantons IS NULL THEN 'missing_cantons' END], lambda x: x IS NOT NULL) AS reasons
+  FROM population_dept) WHERE len(reasons) > 0"""

@@ -69,3 +69,30 @@ def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): what each job returns, stated over the raw tables.
+
+CATALOG_SCORE_OVERWRITE_SQL = "SELECT fname, lname, id, score FROM scores_incoming"
+
+SCORES_KEY_CONFLICTS_SQL = """
+SELECT i.id, c.id IS NOT NULL AS in_target, i.n AS incoming_rows, i.batches
+FROM (SELECT id, count(*) AS n, list_sort(list(DISTINCT batch)) AS batches
+      FROM scores_incoming GROUP BY id) i
+LEFT JOIN (SELECT DISTINCT id FROM scores_current) c ON i.id = c.id
+WHERE c.id IS NOT NULL OR i.n > 1"""
+
+SCORES_UPSERT_SQL = """
+WITH w AS (
+  SELECT fname, lname, id, score FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id ORDER BY batch DESC, score DESC, fname DESC, lname DESC) AS rn
+    FROM scores_incoming) WHERE rn = 1)
+SELECT fname, lname, id, score FROM scores_current WHERE id NOT IN (SELECT id FROM w)
+UNION ALL
+SELECT fname, lname, id, score FROM w"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in RAW_TABLES
+)
