@@ -33,6 +33,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.session import materialize
+
 # Link distance in 1e-5 degree units (0.02 degree) and the cell size.
 LINK_UNITS = 2000
 DEFAULT_HOTSPOTS = 8
@@ -60,113 +62,144 @@ def _cells(dets: DataFrame) -> DataFrame:
 _CELL = ["cla", "clo", "d"]
 
 
-def _edges_side(cells: DataFrame, dla: int, dlo: int, lo_key: str, hi_key: str) -> DataFrame:
-    """Links to the neighbour cell one step along latitude (dla) or longitude (dlo)."""
-    a = cells.select(
-        F.col("node").alias("a"), "cla", "clo", "d", F.col(hi_key).alias("a_hi")
-    )
+def _offsets(spec: list[tuple]) -> Column:
+    """A literal array of neighbour offsets, exploded per row (no join involved)."""
+    return F.explode(F.array(*[
+        F.struct(*[F.lit(v).alias(f"o{i}") for i, v in enumerate(row)]) for row in spec
+    ]))
+
+
+def _edges_adjacent(cells: DataFrame) -> DataFrame:
+    """Links to the next day at the same place, and to the east and north neighbours.
+
+    Next day, same place: every pair is in range.  East (north): only the
+    facing extremes matter, so the western (southern) cell's largest
+    longitude (latitude) is compared with the other's smallest.  Each cell
+    is matched once against all its candidate neighbours in a single join.
+    """
+    spec = [("time", 0, 0, 1)] + [
+        (kind, dla, dlo, dd) for kind, dla, dlo in (("east", 0, 1), ("north", 1, 0)) for dd in (-1, 0, 1)
+    ]
     b = cells.select(
-        F.col("node").alias("b"),
-        (F.col("cla") - dla).alias("cla"),
-        (F.col("clo") - dlo).alias("clo"),
-        F.col("d").alias("db"),
-        F.col(lo_key).alias("b_lo"),
-    )
-    out = []
-    for dd in (-1, 0, 1):
-        j = a.join(
-            b.where(F.lit(True)).withColumn("d", F.col("db") - dd),
-            ["cla", "clo", "d"],
-        ).where(F.col("b_lo") - F.col("a_hi") <= LINK_UNITS)
-        out.append(j.select("a", "b"))
-    return out[0].unionByName(out[1]).unionByName(out[2])
-
-
-def _edges_diagonal(pts: DataFrame, cells: DataFrame, dlo: int) -> DataFrame:
-    """Links to the cell one step north and one step east (dlo=1) or west (dlo=-1).
-
-    With ``dlo=-1`` longitudes are mirrored so both cases test the same
-    dominance: some p in the southern cell and q in the northern one with
-    ``p.la >= q.la - L`` and ``p.lo' >= q.lo' - L``.
+        F.col("node").alias("b"), "cla", "clo", "d", "la_min", "lo_min", _offsets(spec).alias("o")
+    ).select(
+        "b", F.col("o.o0").alias("kind"),
+        (F.col("cla") - F.col("o.o1")).alias("cla"),
+        (F.col("clo") - F.col("o.o2")).alias("clo"),
+        (F.col("d") - F.col("o.o3")).alias("d"),
+        F.col("la_min").alias("b_la"), F.col("lo_min").alias("b_lo"),
+    )
+    a = cells.select(F.col("node").alias("a"), "cla", "clo", "d", "la_max", "lo_max")
+    linked = (
+        (F.col("kind") == "time")
+        | ((F.col("kind") == "east") & (F.col("b_lo") - F.col("lo_max") <= LINK_UNITS))
+        | ((F.col("kind") == "north") & (F.col("b_la") - F.col("la_max") <= LINK_UNITS))
+    )
+    return a.join(b, _CELL).where(linked).select("a", "b")
+
+
+def _edges_diagonal(pts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Links to the north-east and north-west neighbours (any day offset -1, 0, 1).
+
+    Candidate cell pairs come first, from the cells table alone: the
+    neighbour must exist and the two bounding boxes must lie within the link
+    distance.  Only candidates are examined point by point, through each
+    cell's envelope: per latitude value its smallest and largest longitude,
+    at most 2000 rows per cell.  A southern cell p and a northern cell q are
+    linked when some p and q satisfy ``p.la >= q.la - L`` and
+    ``p.lo' >= q.lo' - L``, with ``lo' = lo`` towards the north-east and
+    ``lo' = -lo`` towards the north-west.  Sorting both envelopes by latitude
+    and keeping a running maximum of the southern longitudes answers that in
+    one window pass; no pair of detections is formed.
     """
-    lo = F.col("lo") * dlo
-    # Envelopes: per latitude value, the best longitude of each cell.
-    south = pts.groupBy(*_CELL, "la").agg(F.max(lo).alias("v"))
-    north = pts.groupBy(*_CELL, "la").agg(F.min(lo).alias("v"))
-    node = cells.select(*_CELL, "node")
-    pairs = []
-    for dd in (-1, 0, 1):
-        # Key every envelope row by the southern cell it is compared against.
-        s = south.select(
-            F.col("cla").alias("pa"), F.col("clo").alias("po"), F.col("d").alias("pd"),
-            F.col("la").alias("t"), F.col("v"), F.lit(0).alias("kind"),
-        )
-        n = north.select(
-            (F.col("cla") - 1).alias("pa"), (F.col("clo") - dlo).alias("po"),
-            (F.col("d") - dd).alias("pd"),
-            (F.col("la") - LINK_UNITS).alias("t"), (F.col("v") - LINK_UNITS).alias("v"),
-            F.lit(1).alias("kind"), F.lit(dd).alias("dd"),
-        )
-        both = s.withColumn("dd", F.lit(dd)).unionByName(n)
-        w = (
-            Window.partitionBy("pa", "po", "pd", "dd")
-            .orderBy(F.col("t").desc(), F.col("kind").asc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        best = F.max(F.when(F.col("kind") == 0, F.col("v"))).over(w)
-        hits = (
-            both.withColumn("_best", best)
-            .where((F.col("kind") == 1) & (F.col("_best") >= F.col("v")))
-            .select("pa", "po", "pd", "dd")
-            .distinct()
-        )
-        pairs.append(hits)
-    hits = pairs[0].unionByName(pairs[1]).unionByName(pairs[2])
-    a = node.select(F.col("cla").alias("pa"), F.col("clo").alias("po"), F.col("d").alias("pd"),
-                    F.col("node").alias("a"))
-    b = node.select(
-        (F.col("cla") - 1).alias("pa"), (F.col("clo") - dlo).alias("po"), F.col("d").alias("db"),
-        F.col("node").alias("b"),
+    spec = [(side, dd) for side in (1, -1) for dd in (-1, 0, 1)]
+    north = cells.select(
+        F.col("node").alias("b"), "cla", "clo", "d",
+        F.col("la_min").alias("n_la_min"), F.col("lo_min").alias("n_lo_min"),
+        F.col("lo_max").alias("n_lo_max"), _offsets(spec).alias("o"),
+    ).select(
+        "*", F.col("o.o0").alias("side"), F.col("o.o1").alias("dd"),
+        (F.col("cla") - 1).alias("pa"), (F.col("clo") - F.col("o.o0")).alias("po"),
+        (F.col("d") - F.col("o.o1")).alias("pd"),
+    ).drop("o", "cla", "clo", "d")
+    south = cells.select(
+        F.col("node").alias("a"), F.col("cla").alias("pa"), F.col("clo").alias("po"),
+        F.col("d").alias("pd"), F.col("la_max").alias("s_la_max"),
+        F.col("lo_min").alias("s_lo_min"), F.col("lo_max").alias("s_lo_max"),
+    )
+    near = (F.col("n_la_min") - F.col("s_la_max") <= LINK_UNITS) & F.when(
+        F.col("side") == 1, F.col("n_lo_min") - F.col("s_lo_max") <= LINK_UNITS
+    ).otherwise(F.col("s_lo_min") - F.col("n_lo_max") <= LINK_UNITS)
+    cand = materialize(
+        south.join(north, ["pa", "po", "pd"]).where(near)
+        .select("a", "b", "pa", "po", "pd", "side", "dd"),
+        "event-diagonal-pairs",
+    )
+    env = pts.groupBy(*_CELL, "la").agg(F.min("lo").alias("lo_min"), F.max("lo").alias("lo_max"))
+    s_rows = env.join(
+        cand.select(F.col("pa").alias("cla"), F.col("po").alias("clo"), F.col("pd").alias("d"),
+                    "a", "b", "side"),
+        _CELL,
+    ).select(
+        "a", "b", F.col("la").alias("t"),
+        F.when(F.col("side") == 1, F.col("lo_max")).otherwise(-F.col("lo_min")).alias("v"),
+        F.lit(0).alias("kind"),
+    )
+    n_rows = env.join(
+        cand.select((F.col("pa") + 1).alias("cla"), (F.col("po") + F.col("side")).alias("clo"),
+                    (F.col("pd") + F.col("dd")).alias("d"), "a", "b", "side"),
+        _CELL,
+    ).select(
+        "a", "b", (F.col("la") - LINK_UNITS).alias("t"),
+        (F.when(F.col("side") == 1, F.col("lo_min")).otherwise(-F.col("lo_max")) - LINK_UNITS).alias("v"),
+        F.lit(1).alias("kind"),
+    )
+    w = (
+        Window.partitionBy("a", "b")
+        .orderBy(F.col("t").desc(), F.col("kind").asc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    best = F.max(F.when(F.col("kind") == 0, F.col("v"))).over(w)
+    return (
+        s_rows.unionByName(n_rows)
+        .withColumn("_best", best)
+        .where((F.col("kind") == 1) & (F.col("_best") >= F.col("v")))
+        .select("a", "b")
+        .distinct()
     )
-    with_a = hits.join(a, ["pa", "po", "pd"])
-    return with_a.join(
-        b, (with_a["pa"] == b["pa"]) & (with_a["po"] == b["po"])
-        & (b["db"] == with_a["pd"] + with_a["dd"])
-    ).select("a", "b")
 
 
 def cell_graph(dets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Detections with their cell node, and the links between cell nodes."""
-    pts = _cells(dets)
-    cells = pts.groupBy(*_CELL).agg(
+    """Detections with their cell node, and the links between cell nodes.
+
+    The integer points and the cells are materialised: both feed several
+    branches of the plan, and a written table keeps lineage short.
+    """
+    pts = materialize(_cells(dets), "event-points")
+    cells = materialize(pts.groupBy(*_CELL).agg(
         F.min("detection_id").alias("node"),
         F.min("la").alias("la_min"), F.max("la").alias("la_max"),
         F.min("lo").alias("lo_min"), F.max("lo").alias("lo_max"),
-    )
-    # Same place, next day: every pair is in range.
-    nxt = cells.select(F.col("node").alias("b"), "cla", "clo", (F.col("d") - 1).alias("d"))
-    time_edges = cells.select(F.col("node").alias("a"), *_CELL).join(nxt, _CELL).select("a", "b")
-    edges = (
-        time_edges
-        .unionByName(_edges_side(cells, 0, 1, "lo_min", "lo_max"))
-        .unionByName(_edges_side(cells, 1, 0, "la_min", "la_max"))
-        .unionByName(_edges_diagonal(pts, cells, 1))
-        .unionByName(_edges_diagonal(pts, cells, -1))
-    )
+    ), "event-cells")
+    edges = _edges_adjacent(cells).unionByName(_edges_diagonal(pts, cells))
     members = pts.join(cells.select(*_CELL, "node"), _CELL).select("detection_id", "node")
-    return members, edges.distinct()
+    return members, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Smallest node id of each node's component: ``node``, ``label``.
+def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Smallest node id of each linked node's component: ``node``, ``label``.
 
-    Min-label propagation with pointer jumping; every round is checkpointed
-    (reliably, to the session's checkpoint folder) so lineage stays short and
-    a lost executor only costs the current round.
+    Only nodes with at least one link take part; any other node is its own
+    component.  Min-label propagation with pointer jumping; every round's
+    labels are written to the shared scratch folder, so lineage stays short
+    and a lost executor only costs the current round.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    both = materialize(both.where(F.col("a") != F.col("b")).distinct(), "event-links")
+    labels = materialize(
+        both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")),
+        "event-labels",
+    )
     for _ in range(max_rounds):
         nbr = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
             F.min("label").alias("nl")
@@ -178,7 +211,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
             prop.select(F.col("node").alias("_n"), F.col("label").alias("_l")),
             F.col("p.label") == F.col("_n"), "left",
         ).select("node", F.least("label", F.coalesce("_l", "label")).alias("label"))
-        new = hop.checkpoint()
+        new = materialize(hop, "event-labels")
         changed = new.alias("n").join(labels.alias("o"), "node").where(
             F.col("n.label") != F.col("o.label")
         ).limit(1).count()
@@ -195,10 +228,10 @@ def fire_events(dets: DataFrame) -> DataFrame:
     ``longitude`` and a non-NULL ``acq_date``.
     """
     members, edges = cell_graph(dets)
-    members = members.checkpoint()
-    nodes = members.select("node").distinct()
-    labels = connected_components(nodes, edges)
-    event = members.join(labels, "node").select("detection_id", F.col("label").alias("event_id"))
+    labels = connected_components(edges)
+    event = members.join(labels, "node", "left").select(
+        "detection_id", F.coalesce("label", "node").alias("event_id")
+    )
     return dets.join(event, "detection_id")
 
 
