@@ -158,7 +158,9 @@ def fire_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fire_cell_run_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Longest streak of consecutive detection days per 0.1-degree cell."""
-    return plan.cell_run_lengths(_detections(spark, base_dir, ["latitude", "longitude", "acq_date"]))
+    cols = ["latitude", "longitude", "acq_date"]
+    both = viirs_table(spark, base_dir).select(*cols).unionByName(modis_table(spark, base_dir).select(*cols))
+    return plan.cell_run_lengths(both)
 
 
 def _event_input(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -219,13 +219,14 @@ def compare_distributions(viirs_shares: DataFrame, modis_shares: DataFrame) -> D
 def detections(viirs: DataFrame, modis: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct detections of both feeds, carrying only ``columns``.
 
-    Repeated rows are exact copies, so one row per ``detection_id`` is kept;
-    ids never coincide across the feeds.  Only the needed columns are
-    shuffled for the de-duplication.
+    Repeated rows are exact copies, so distinct rows of the needed columns
+    are one row per ``detection_id``; ids never coincide across the feeds.
+    A distinct over plain columns is a hash aggregate, combined map-side, and
+    only the needed columns cross the shuffle.
     """
     cols = ["detection_id"] + [c for c in columns if c != "detection_id"]
     both = viirs.select(*cols).unionByName(modis.select(*cols))
-    return both.dropDuplicates(["detection_id"])
+    return both.distinct()
 
 
 def fires_per_country(dets: DataFrame) -> DataFrame:
@@ -285,8 +286,8 @@ def repeat_report(raw: DataFrame, feed: str) -> DataFrame:
 
 
 def dedup_detections(raw: DataFrame) -> DataFrame:
-    """One row per detection; repeats are exact copies so any copy will do."""
-    return raw.dropDuplicates(["detection_id"])
+    """One row per detection; repeats are exact copies, so distinct rows are detections."""
+    return raw.distinct()
 
 
 def month_over_month(dets: DataFrame) -> DataFrame:
@@ -336,12 +337,15 @@ def hashed_sample(raw: DataFrame, fraction: float, seed: int, key: str = "detect
     are dropped after sampling, when only the sample is shuffled.
     """
     u = F.xxhash64(F.col(key), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
-    return raw.where(u < fraction).dropDuplicates([key])
+    return raw.where(u < fraction).distinct()
 
 
 def cell_run_lengths(dets: DataFrame) -> DataFrame:
     """Per 0.1-degree cell: active days, longest streak of consecutive days and its start.
 
+    Only the distinct (cell, date) pairs matter, so repeated detections need
+    no separate de-duplication.
+
     A streak is found with the gaps-and-islands rule: within a cell, dates
     minus their rank are constant along a run.  The window per cell sorts its
     distinct dates only, at most one row per calendar day.
