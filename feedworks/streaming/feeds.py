@@ -32,16 +32,31 @@ def parquet_stream(spark: SparkSession, source: str, schema: StructType,
     return reader.parquet(source)
 
 
-def csv_stream(spark: SparkSession, root: str, pattern: str, schema: StructType,
-               files_per_batch: int | None = None) -> DataFrame:
-    """CSV files with a header matching ``pattern`` under ``root``, with ``member`` set.
+def _ensure_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+
+
+def csv_stream(spark: SparkSession, root: str, folder: str, schema: StructType,
+               files_per_batch: int | None = None, glob: str = "*.csv") -> DataFrame:
+    """CSV files with a header arriving anywhere under ``root/folder``, with ``member`` set.
 
-    ``member`` is each file's path relative to ``root``.
+    Files are found by recursive listing filtered by ``glob`` (case-sensitive)
+    rather than by a path pattern, which would be expanded level by level.
+    ``member`` is each file's path relative to ``root``.  A folder that does
+    not exist yet is created empty, so a feed can start before its first file.
     """
-    reader = spark.readStream.schema(schema).option("header", True)
+    _ensure_folder(spark, f"{root.rstrip('/')}/{folder}")
+    reader = (
+        spark.readStream.schema(schema).option("header", True)
+        .option("recursiveFileLookup", True).option("pathGlobFilter", glob)
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    df = reader.csv(f"{root.rstrip('/')}/{pattern}")
+    df = reader.csv(f"{root.rstrip('/')}/{folder}")
     return df.withColumn("member", relative_path(F.col("_metadata.file_path"), root_path(spark, root)))
 
 
@@ -147,16 +162,25 @@ def upsert_stream(
 # -- fires ------------------------------------------------------------------
 
 
-def fire_streams(spark: SparkSession, root: str, viirs_pattern: str, modis_pattern: str,
+def _feed_stream(spark: SparkSession, root: str, folders: list[str], schema: StructType,
+                 files_per_batch: int | None) -> DataFrame:
+    parts = [csv_stream(spark, root, f, schema, files_per_batch) for f in folders]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def fire_streams(spark: SparkSession, root: str, viirs_folders: list[str], modis_folders: list[str],
                  files_per_batch: int | None = 1) -> tuple[DataFrame, DataFrame]:
-    """Both feeds' CSV files under one ``root``, told apart by glob patterns relative to it."""
-    viirs = csv_stream(spark, root, viirs_pattern, fire_plan.VIIRS_FILE_SCHEMA, files_per_batch)
-    modis = csv_stream(spark, root, modis_pattern, fire_plan.MODIS_FILE_SCHEMA, files_per_batch)
+    """Both feeds' CSV files under one ``root``, each feed in its own top-level folders."""
+    viirs = _feed_stream(spark, root, viirs_folders, fire_plan.VIIRS_FILE_SCHEMA, files_per_batch)
+    modis = _feed_stream(spark, root, modis_folders, fire_plan.MODIS_FILE_SCHEMA, files_per_batch)
     return viirs, modis
 
 
 def ingest_fire_files(
-    spark: SparkSession, root: str, viirs_pattern: str, modis_pattern: str,
+    spark: SparkSession, root: str, viirs_folders: list[str], modis_folders: list[str],
     checkpoint: str, target: str,
 ) -> None:
     """Append the normalised rows of fire files not yet ingested to ``target``, then stop.
@@ -165,7 +189,7 @@ def ingest_fire_files(
     commits each batch once, so reruns after a crash neither skip nor repeat
     a file; ingested rows are never rewritten.
     """
-    viirs, modis = fire_streams(spark, root, viirs_pattern, modis_pattern, None)
+    viirs, modis = fire_streams(spark, root, viirs_folders, modis_folders, None)
     union = fire_plan.union_feeds(
         fire_plan.normalize_viirs(fire_plan.csv_members_only(viirs)),
         fire_plan.normalize_modis(fire_plan.csv_members_only(modis)),
@@ -175,11 +199,11 @@ def ingest_fire_files(
 
 
 def country_month_stream(
-    spark: SparkSession, root: str, viirs_pattern: str, modis_pattern: str,
+    spark: SparkSession, root: str, viirs_folders: list[str], modis_folders: list[str],
     checkpoint: str, target: str, files_per_batch: int | None = 1,
 ) -> None:
     """Running detections per country and month of ``acq_date``, all rows counted."""
-    viirs, modis = fire_streams(spark, root, viirs_pattern, modis_pattern, files_per_batch)
+    viirs, modis = fire_streams(spark, root, viirs_folders, modis_folders, files_per_batch)
     cols = ["country", "acq_date", "member"]
     rows = viirs.select(*cols).unionByName(modis.select(*cols))
     counts = (
@@ -192,7 +216,7 @@ def country_month_stream(
 
 
 def hourly_counts_stream(
-    spark: SparkSession, root: str, viirs_pattern: str, modis_pattern: str,
+    spark: SparkSession, root: str, viirs_folders: list[str], modis_folders: list[str],
     checkpoint: str, target: str, lateness: str = "3 days", files_per_batch: int | None = 1,
 ) -> None:
     """Hourly detections per country, finalised once the watermark passes the hour.
@@ -201,7 +225,7 @@ def hourly_counts_stream(
     watermark (latest event time seen minus ``lateness``) are dropped, which
     bounds the state; each closed hour is appended once to ``target``.
     """
-    viirs, modis = fire_streams(spark, root, viirs_pattern, modis_pattern, files_per_batch)
+    viirs, modis = fire_streams(spark, root, viirs_folders, modis_folders, files_per_batch)
     cols = ["country", "acq_date", "acq_time", "member"]
     rows = fire_plan.csv_members_only(viirs.select(*cols).unionByName(modis.select(*cols)))
     timed = rows.select(
