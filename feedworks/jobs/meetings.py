@@ -158,6 +158,28 @@ def meetings_department_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("id", "authorDept", "dept_name", "region_code", "region_name")
 
 
+def meetings_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct meetings per region, through the department table; unmatched meetings in NULL.
+
+    Departments map to regions once each (Corsica's two rows share code 20
+    and one region), so no meeting is counted twice.  The department table
+    is broadcast: it holds one row per department, a fixed bound.
+    """
+    regions = (
+        _population_feed(spark, base_dir)
+        .select(F.col("dept_code").alias("authorDept"), "region_code", "region_name")
+        .dropDuplicates(["authorDept"])
+    )
+    feed = plan.clean_meetings(raw_meetings(spark, base_dir)).where(F.col("id").isNotNull())
+    joined = feed.select("id", "authorDept").join(F.broadcast(regions), "authorDept", "left")
+    return (
+        joined.select("region_code", "region_name", "id")
+        .distinct()
+        .groupBy("region_code", "region_name")
+        .agg(F.count(F.lit(1)).alias("meetings"))
+    )
+
+
 def meetings_per_100k_inhabitants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct meetings per 100,000 inhabitants for each (folded) department."""
     population = population_plan.population_by_folded_department(_population_feed(spark, base_dir))
@@ -268,3 +290,9 @@ m AS (SELECT authorDept AS dept, count(DISTINCT id) AS meetings FROM feed
 SELECT d.dept, coalesce(m.meetings, 0) AS meetings, d.population,
        coalesce(m.meetings, 0) * 100000.0::DOUBLE / d.population AS per_100k
 FROM d LEFT JOIN m ON d.dept = m.dept"""
+
+MEETINGS_PER_REGION_SQL = f"""WITH {FEED_CTE}, {POPULATION_CTE},
+r AS (SELECT DISTINCT ON (dept_code) dept_code, region_code, region_name FROM pop ORDER BY dept_code)
+SELECT r.region_code, r.region_name, count(DISTINCT feed.id) AS meetings
+FROM feed LEFT JOIN r ON feed.authorDept = r.dept_code
+WHERE feed.id IS NOT NULL GROUP BY ALL"""

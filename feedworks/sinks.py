@@ -31,7 +31,8 @@ def overwrite_table(
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.format(fmt).mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Replace the whole folder, not only the partitions present in ``df``.
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.save(path)
     rows = int(obs.get["rows"])
     log.info("%d rows written to %s table %s", rows, fmt, path)

@@ -32,6 +32,7 @@ CASES = {
         meetings.meetings_top_organizers, meetings.MEETINGS_TOP_ORGANIZERS_SQL, True),
     "meetings_department_enrich": (
         meetings.meetings_department_enrich, meetings.MEETINGS_DEPARTMENT_ENRICH_SQL, False),
+    "meetings_per_region": (meetings.meetings_per_region, meetings.MEETINGS_PER_REGION_SQL, False),
     "meetings_per_100k_inhabitants": (
         meetings.meetings_per_100k_inhabitants, meetings.MEETINGS_PER_100K_INHABITANTS_SQL, False),
     "dept_code_recode": (population.dept_code_recode, population.DEPT_CODE_RECODE_SQL, False),
