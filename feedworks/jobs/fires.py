@@ -285,3 +285,32 @@ r2 AS (SELECT *, max(len) OVER (PARTITION BY cell_lat, cell_lng) AS mx FROM r)
 SELECT cell_lat, cell_lng, CAST(sum(len) AS INTEGER) AS active_days,
        CAST(max(len) AS INTEGER) AS longest_run, min(start) FILTER (WHERE len = mx) AS run_start
 FROM r2 GROUP BY cell_lat, cell_lng"""
+
+
+def _units_sql(c: str) -> str:
+    return f"CAST(round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,12)), 5) * 100000 AS BIGINT)"
+
+
+# Events by brute force: every linked pair, then labels spread along links.
+_EVENTS_CTE = f"""{DETECTIONS_CTE},
+p AS (SELECT detection_id AS id, {_units_sql('latitude')} AS la, {_units_sql('longitude')} AS lo,
+             acq_date AS d
+      FROM dets WHERE acq_date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+links AS (SELECT a.id AS x, b.id AS y FROM p a JOIN p b
+          ON b.d BETWEEN a.d - 1 AND a.d + 1 AND b.la BETWEEN a.la - 2000 AND a.la + 2000
+          AND b.lo BETWEEN a.lo - 2000 AND a.lo + 2000 AND a.id <> b.id),
+reach(id, label) AS (
+  SELECT id, id FROM p
+  UNION
+  SELECT links.x, reach.label FROM reach JOIN links ON reach.id = links.y),
+ev AS (SELECT id AS detection_id, min(label) AS event_id FROM reach GROUP BY id)"""
+
+FIRE_EVENT_CLUSTERS_SQL = f"WITH RECURSIVE {_EVENTS_CTE} SELECT detection_id, event_id FROM ev"
+
+FIRE_EVENT_SUMMARY_SQL = f"""WITH RECURSIVE {_EVENTS_CTE},
+j AS (SELECT ev.event_id, dets.* FROM ev JOIN dets ON ev.detection_id = dets.detection_id),
+c AS (SELECT event_id, country, count(*) AS n FROM j GROUP BY ALL),
+m AS (SELECT event_id, first(country ORDER BY n DESC, country ASC) AS country FROM c GROUP BY event_id)
+SELECT j.event_id, count(*) AS detections, min(acq_date) AS first_date, max(acq_date) AS last_date,
+       CAST(max(acq_date) - min(acq_date) + 1 AS INTEGER) AS days, sum(frp) AS frp_sum, m.country
+FROM j JOIN m ON j.event_id = m.event_id GROUP BY j.event_id, m.country"""

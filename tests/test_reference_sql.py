@@ -63,6 +63,8 @@ CASES = {
     "fire_repeat_report": (fires.fire_repeat_report, fires.FIRE_REPEAT_REPORT_SQL, False),
     "viirs_dedup": (fires.viirs_dedup, fires.VIIRS_DEDUP_SQL, False),
     "fires_month_over_month": (fires.fires_month_over_month, fires.FIRES_MONTH_OVER_MONTH_SQL, False),
+    "fire_event_clusters": (fires.fire_event_clusters, fires.FIRE_EVENT_CLUSTERS_SQL, False),
+    "fire_event_summary": (fires.fire_event_summary, fires.FIRE_EVENT_SUMMARY_SQL, False),
     "fire_cell_run_lengths": (fires.fire_cell_run_lengths, fires.FIRE_CELL_RUN_LENGTHS_SQL, False),
     "catalog_score_overwrite": (scores.catalog_score_overwrite, scores.CATALOG_SCORE_OVERWRITE_SQL, False),
     "scores_key_conflicts": (scores.scores_key_conflicts, scores.SCORES_KEY_CONFLICTS_SQL, False),
