@@ -197,3 +197,28 @@ def test_partitioned_scan_reads_every_row_once(spark, score_db, lower, upper, pa
     ids = [r.id for r in df.collect()]
     assert sorted(ids) == list(range(1, 101))
     assert jdbc.key_bounds(spark, url, table, "id", props) == (1, 100)
+
+
+def test_untidy_population_csv(spark, tmp_path):
+    path = tmp_path / "population.csv"
+    header = ("Code région,Nom de la région,Code département,Nom du département,"
+              "Nombre d'arrondissements,Nombre de cantons,Nombre de communes,"
+              "Population municipale,Population totale,")
+    # Made-up departments in the published layout: BOM, CRLF, quoted grouped numbers.
+    lines = [
+        header,
+        '84,Auvergne-Rhône-Alpes,01,Ain,4,23,393,"656,955","673,531",',
+        '94,Corse,2A,Corse-du-Sud,2,,124,"158,507","162,421",',
+        '94,Corse,2B,Haute-Corse,3,15,236,"181,933","186,733",',
+        "1,Guadeloupe,971,Guadeloupe,2,,32,\"384,239\",\"390,253\",",
+    ]
+    path.write_bytes(("﻿" + "\r\n".join(lines) + "\r\n").encode("utf-8"))
+    from feedworks.plans import population as pop_plan
+
+    raw = pop_plan.read_population_csv(spark, str(path))
+    assert "_c9" in raw.columns
+    out = pop_plan.clean_population(raw).collect()
+    assert [r.dept_code for r in out] == [1, 20, 20, 971]
+    assert [r.pop_total for r in out] == [673531, 162421, 186733, 390253]
+    assert [r.n_cantons for r in out] == [23, None, 15, None]
+    assert out[1].region_name == "Corse" and out[0].region_name == "Auvergne-Rhône-Alpes"
