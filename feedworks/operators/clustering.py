@@ -269,17 +269,26 @@ def hotspots(dets: DataFrame, k: int = DEFAULT_HOTSPOTS, seed: int = 7, max_iter
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
+    from pyspark import StorageLevel
+
     located = dets.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(located)
+    # Each Lloyd iteration is a pass over the points: keep them (memory, then
+    # disk) instead of recomputing the de-duplication every time.
+    points = features.select("detection_id", "latitude", "longitude", "features").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="hotspot").fit(features)
+                   predictionCol="hotspot").fit(points)
     centres = model.clusterCenters()
     spark = dets.sparkSession
     centre_df = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(centres)],
         "hotspot int, centre_lat double, centre_lng double",
     )
+    points.unpersist()
     assigned = model.transform(features).select("detection_id", "latitude", "longitude", "hotspot")
+    # k centres: a fixed, tiny table.
     return assigned.join(F.broadcast(centre_df), "hotspot").select(
         "detection_id", "latitude", "longitude", "hotspot", "centre_lat", "centre_lng"
     )
