@@ -111,27 +111,19 @@ def dedup_stream(
     _run(writer, checkpoint)
 
 
-def _snapshots(spark: SparkSession, target: str) -> list[tuple[int, str]]:
-    """Committed snapshot folders of a keyed table, as (batch id, path)."""
+def read_keyed_table(spark: SparkSession, target: str) -> DataFrame | None:
+    """The current state of a keyed table written by :func:`upsert_stream`.
+
+    The table is a log of changed rows, one folder per micro-batch; the
+    current row of a key is its latest version in the log, found with the
+    same rule the stream merges by.  None before the first batch.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("snapshot=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            found.append((int(name.split("=", 1)[1]), status.getPath().toString()))
-    return sorted(found)
-
-
-def read_keyed_snapshot(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """The latest committed state of a keyed table written by :func:`upsert_stream`."""
-    snaps = [s for s in _snapshots(spark, target) if before is None or s[0] < before]
-    return spark.read.parquet(snaps[-1][1]) if snaps else None
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    changes = spark.read.parquet(target).drop("batch")
+    return latest_per_key(changes, ["id"], meeting_plan.version_time())
 
 
 def upsert_stream(
@@ -140,23 +132,30 @@ def upsert_stream(
 ) -> None:
     """Keep a table keyed by meeting id at each meeting's latest version.
 
-    Each micro-batch is cleaned, reduced to its latest row per id, and merged
-    with the previous snapshot by the same rule (greater version time wins),
-    so the result does not depend on batch boundaries.  The merged table is
-    written as a new snapshot named by the batch id; a replayed batch
-    rewrites its own snapshot, so restarts are safe.
+    The merge happens in the stream's state store: a streaming aggregation
+    keeps, per id, the row with the greatest version time (ties by a hash of
+    the row), so the result does not depend on batch boundaries.  Each
+    micro-batch emits only the ids it changed, which are written to the
+    table folder under their batch id; a replayed batch rewrites its own
+    folder, so stops and restarts change nothing.  A batch costs work in
+    proportion to its own rows, never to the whole table.
     """
     stream = parquet_stream(spark, source, meeting_plan.MEETING_SCHEMA, files_per_batch)
     cleaned = meeting_plan.clean_meetings(stream).where(F.col("id").isNotNull())
+    columns = cleaned.columns
+    version = meeting_plan.version_time()
+    order = F.struct(
+        version.isNotNull().alias("_has"), version.alias("_v"),
+        F.xxhash64(*[F.col(c) for c in columns]).alias("_h"),
+    )
+    latest = cleaned.groupBy("id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in columns]), order).alias("_row")
+    ).select("_row.*")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        previous = read_keyed_snapshot(session, target, before=batch_id)
-        both = batch if previous is None else previous.unionByName(batch)
-        merged = latest_per_key(both, ["id"], meeting_plan.version_time())
-        merged.write.mode("overwrite").parquet(f"{target}/snapshot={batch_id:012d}")
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    _run(cleaned.writeStream.foreachBatch(merge), checkpoint)
+    _run(latest.writeStream.outputMode("update").foreachBatch(append_changes), checkpoint)
 
 
 # -- fires ------------------------------------------------------------------
