@@ -222,3 +222,12 @@ def test_untidy_population_csv(spark, tmp_path):
     assert [r.pop_total for r in out] == [673531, 162421, 186733, 390253]
     assert [r.n_cantons for r in out] == [23, None, 15, None]
     assert out[1].region_name == "Corse" and out[0].region_name == "Auvergne-Rhône-Alpes"
+
+
+def test_key_range_check_runs_in_the_database(spark, score_db):
+    url, table, props = score_db
+    rows = spark.createDataFrame([("a", "b", 40, 1), ("c", "d", 60, 2)], "fname string, lname string, id long, score int")
+    keys = score_plan.stored_keys_in_range(spark, rows, url, table, props, partitions=3)
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(id,40)" in plan and "LessThanOrEqual(id,60)" in plan
+    assert keys.rdd.getNumPartitions() == 3
