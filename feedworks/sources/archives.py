@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 import pyarrow as pa
@@ -68,10 +69,18 @@ def list_archive_members(
     return paths.mapInPandas(_list_members, MEMBER_SCHEMA)
 
 
-def _member_parser(schema: StructType, member_column: str | None):
+def csv_batch_parser(schema: StructType, name_column: str | None, open_stream, label):
+    """A ``mapInArrow`` function parsing CSV streams into ``schema``, binding columns by name.
+
+    Input batches carry ``archive`` and ``member`` (or any two keys that
+    ``open_stream(a, m)`` turns into a readable binary stream, and
+    ``label(a, m)`` into a name for messages).  Every file needs a header;
+    one lacking a schema column fails naming the file.  Empty files add
+    nothing.  ``name_column``, if in ``schema``, receives ``member``.
+    """
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    data_fields = [f for f in schema.fields if f.name != member_column]
+    data_fields = [f for f in schema.fields if f.name != name_column]
     out_schema = to_arrow_schema(schema)
     data_schema = to_arrow_schema(StructType(data_fields))
 
@@ -87,28 +96,34 @@ def _member_parser(schema: StructType, member_column: str | None):
             quoted_strings_can_be_null=False,
         )
         for batch in batches:
-            for archive, member in zip(
-                batch.column("archive").to_pylist(), batch.column("member").to_pylist()
+            for key, member in zip(
+                batch.column(0).to_pylist(), batch.column(1).to_pylist()
             ):
-                with _open_archive(archive) as zf, zf.open(member) as stream:
+                with open_stream(key, member) as stream:
                     try:
                         reader = pacsv.open_csv(stream, convert_options=convert)
+                        for chunk in reader:
+                            arrays = []
+                            for field in out_schema:
+                                if field.name == name_column:
+                                    arrays.append(pa.array([member] * chunk.num_rows, pa.string()))
+                                else:
+                                    arrays.append(chunk.column(field.name).cast(field.type))
+                            yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
                     except pa.ArrowInvalid as err:
                         if "Empty CSV file" in str(err):
                             continue
-                        raise ValueError(f"{archive}!{member}: {err}") from err
-                    for chunk in reader:
-                        arrays = []
-                        for field in out_schema:
-                            if field.name == member_column:
-                                arrays.append(pa.array([member] * chunk.num_rows, pa.string()))
-                            else:
-                                arrays.append(chunk.column(field.name).cast(field.type))
-                        yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
+                        raise ValueError(f"{label(key, member)}: {err}") from err
 
     return parse
 
 
+@contextmanager
+def _archive_member_stream(archive: str, member: str):
+    with _open_archive(archive) as zf, zf.open(member) as stream:
+        yield stream
+
+
 def read_zipped_csv(
     spark: SparkSession,
     archives: str | list[str],
@@ -131,4 +146,7 @@ def read_zipped_csv(
     )
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = members.repartition(n, "archive", "member").select("archive", "member")
-    return spread.mapInArrow(_member_parser(schema, member_column), schema)
+    parser = csv_batch_parser(
+        schema, member_column, _archive_member_stream, lambda a, m: f"{a}!{m}"
+    )
+    return spread.mapInArrow(parser, schema)

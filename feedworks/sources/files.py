@@ -188,6 +188,11 @@ def header_status(headers: DataFrame, expected: list[str]) -> DataFrame:
     )
 
 
+def _local_or_remote_stream(path: str, member: str):
+    filesystem, p = _open_fs(path)
+    return filesystem.open_input_stream(p)
+
+
 def read_csv_by_name(
     spark: SparkSession,
     root: str,
@@ -195,49 +200,34 @@ def read_csv_by_name(
     *,
     glob: str = "*.csv",
     path_column: str | None = "member",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Read CSV files whose columns may come in any order, binding them by name.
 
-    Headers are read first (one line per file, on the executors).  A file
-    lacking any of ``schema``'s columns fails the read with its name.  Files
-    are then grouped by header layout, each layout is read with a schema in
-    its own column order, and the groups are unioned by name.  The number of
-    distinct layouts is small, so the per-layout plans stay few.
+    Headers are checked first (one line per file, on the executors): files
+    lacking any of ``schema``'s columns fail the read, named in the message.
+    Files are then spread over ``partitions`` tasks and each is parsed as a
+    stream of Arrow batches, its columns matched by header name, so no list
+    of files ever gathers on the driver and each file is read once.
+    ``path_column`` receives each file's path relative to ``root``.
     """
-    names = [f.name for f in schema.fields]
+    from feedworks.sources.archives import csv_batch_parser
+
+    names = [f.name for f in schema.fields if f.name != path_column]
     status = header_status(csv_headers(spark, root, glob), names)
     bad = status.where(F.col("status") == "missing").select("member").limit(20).collect()
     if bad:
         raise ValueError(
             "CSV files lack expected columns: " + ", ".join(r.member for r in bad)
         )
-    layouts = (
-        status.groupBy("columns").agg(F.collect_list("path").alias("paths")).collect()
+    out = (
+        StructType(list(schema.fields) + [StructField(path_column, StringType())])
+        if path_column and path_column not in schema.fieldNames() else schema
     )
-    by_name = {f.name: f for f in schema.fields}
-    base = root_path(spark, root)
-    parts = []
-    for row in layouts:
-        layout = StructType(
-            [by_name.get(c, StructField(c, StringType())) for c in row.columns]
-        )
-        part = (
-            spark.read.schema(layout)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .csv(row.paths)
-            .select(*names, F.col("_metadata.file_path").alias("_file"))
-        )
-        parts.append(part)
-    if not parts:
-        df = spark.createDataFrame([], schema).withColumn("_file", F.lit(None).cast("string"))
-    else:
-        df = parts[0]
-        for p in parts[1:]:
-            df = df.unionByName(p)
-    if path_column:
-        df = df.withColumn(path_column, relative_path(F.col("_file"), base))
-    return df.drop("_file")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listed = list_files(spark, root, glob).select("path", "member").repartition(n, "path")
+    parser = csv_batch_parser(out, path_column, _local_or_remote_stream, lambda p, m: p)
+    return listed.mapInArrow(parser, out)
 
 
 def read_json_lines(
