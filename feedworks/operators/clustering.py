@@ -30,7 +30,7 @@ k-means on detection locations with Spark MLlib (k-means|| seeding).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from feedworks.session import materialize
@@ -205,18 +205,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.min("label").alias("nl")
         )
         prop = labels.join(nbr.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+            "node", F.col("label").alias("old"),
+            F.least("label", F.coalesce("nl", "label")).alias("label"),
         )
         hop = prop.alias("p").join(
             prop.select(F.col("node").alias("_n"), F.col("label").alias("_l")),
             F.col("p.label") == F.col("_n"), "left",
-        ).select("node", F.least("label", F.coalesce("_l", "label")).alias("label"))
-        new = materialize(hop, "event-labels")
-        changed = new.alias("n").join(labels.alias("o"), "node").where(
-            F.col("n.label") != F.col("o.label")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        ).select("node", "old", F.least("label", F.coalesce("_l", "label")).alias("label"))
+        # Count the labels that moved while writing the round, in the same pass.
+        moved = Observation("moved")
+        observed = hop.observe(moved, F.count_if(F.col("label") != F.col("old")).alias("n"))
+        labels = materialize(observed.select("node", "label"), "event-labels")
+        if moved.get["n"] == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
