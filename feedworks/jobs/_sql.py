@@ -29,15 +29,23 @@ def round2(x: str) -> str:
     return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,24)), 2) AS DOUBLE)"
 
 
+def utc_plain(c: str) -> str:
+    """A time-zoned timestamp as a plain UTC timestamp (what Spark returns in a UTC session)."""
+    return f"CAST(timezone('UTC', {c}) AS TIMESTAMP)"
+
+
 MEETING_COLUMNS = (
-    "id, authorId, authorType, authorZipCode, body, createdAt, enabled, endAt, fullAddress, "
-    "lat, link, lng, startAt, title, updatedAt, url"
+    f"id, authorId, authorType, authorZipCode, body, {utc_plain('createdAt')} AS createdAt, "
+    f"enabled, {utc_plain('endAt')} AS endAt, fullAddress, lat, link, lng, "
+    f"{utc_plain('startAt')} AS startAt, title, {utc_plain('updatedAt')} AS updatedAt, url"
 )
 
 # The cleaned meeting feed as a CTE named ``feed``.
 FEED_CTE = f"""feed AS (
   SELECT id, authorId, authorType, {clean_zip('authorZipCode')} AS authorZipCode, body,
-         createdAt, enabled, endAt, fullAddress, lat, link, lng, startAt, title, updatedAt, url,
+         {utc_plain('createdAt')} AS createdAt, enabled, {utc_plain('endAt')} AS endAt,
+         fullAddress, lat, link, lng, {utc_plain('startAt')} AS startAt, title,
+         {utc_plain('updatedAt')} AS updatedAt, url,
          CAST({clean_zip('authorZipCode')} // 1000 AS INTEGER) AS authorDept
   FROM meetings)"""
 

@@ -269,7 +269,7 @@ FROM meetings"""
 
 MEETINGS_PER_DEPARTMENT_WEEK_SQL = f"""WITH {FEED_CTE}
 SELECT authorDept,
-       CAST(date_trunc('week', CAST(timezone('UTC', startAt) AS DATE)) AS DATE) AS week_start,
+       CAST(date_trunc('week', CAST(startAt AS DATE)) AS DATE) AS week_start,
        count(DISTINCT id) AS meetings
 FROM feed WHERE id IS NOT NULL GROUP BY 1, 2"""
 

@@ -99,8 +99,8 @@ def list_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame
 def member_row_counts(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """Every matching file under ``root`` with its number of data lines.
 
-    Header-only files are listed with 0.  Lines are counted by Spark's CSV
-    reader, so quoted line breaks do not inflate the count.
+    Header-only files are listed with 0.  Data lines are counted by Spark's
+    CSV reader, line by line, so every file's lines are counted in parallel.
     """
     files = list_files(spark, root, glob).select("member")
     # A one-column string schema parses every line; the header row is skipped.
