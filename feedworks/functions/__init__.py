@@ -3,6 +3,7 @@
 from feedworks.functions.fires import (
     assemble_datetime,
     datetime_text,
+    epoch_datetime_text,
     modis_level,
     modis_level_corrected,
     viirs_level,
@@ -22,6 +23,7 @@ __all__ = [
     "assemble_datetime",
     "clean_zip",
     "datetime_text",
+    "epoch_datetime_text",
     "grouped_int",
     "lenient_int",
     "modis_level",

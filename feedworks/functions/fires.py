@@ -39,6 +39,21 @@ def datetime_text(ts: Column | str) -> Column:
     return _col(ts).cast("string")
 
 
+def epoch_datetime_text(acq_date: Column | str, acq_time: Column | str) -> Column:
+    """Detection time the epoch way: seconds of the date plus HHMM, printed back as text.
+
+    Both conversions use the session time zone, so around a daylight-saving
+    change the text can differ from :func:`assemble_datetime`.
+    """
+    t = _col(acq_time).cast("long")
+    seconds = (
+        F.unix_timestamp(_col(acq_date).cast("timestamp"))
+        + (t / 100).cast("long") * 3600
+        + (t % 100) * 60
+    )
+    return F.from_unixtime(seconds)
+
+
 # MODIS confidence bands: up to 40 is low, below 100 is nominal.
 MODIS_LOW = 40
 MODIS_HIGH = 100

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.fires import (
     assemble_datetime,
+    epoch_datetime_text,
     modis_level,
     modis_level_corrected,
     viirs_level,
@@ -67,6 +68,20 @@ def fire_datetime_assembly(spark: SparkSession, base_dir: str) -> DataFrame:
     return dets.select("detection_id", assemble_datetime("acq_date", "acq_time").alias("acq_datetime"))
 
 
+def fire_datetime_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each detection's time assembled zone-free and by the epoch round trip, and whether they agree.
+
+    Older exports computed the time through epoch seconds in the session time
+    zone; this lists both texts so rows that differ (daylight-saving gaps and
+    overlaps) can be found.
+    """
+    dets = _detections(spark, base_dir, ["acq_date", "acq_time"])
+    assembled = plan.acq_datetime_text()
+    epoch = epoch_datetime_text("acq_date", "acq_time").alias("epoch_datetime")
+    both = dets.select("detection_id", assembled, epoch)
+    return both.withColumn("agrees", F.col("acq_datetime").eqNullSafe(F.col("epoch_datetime")))
+
+
 def _viirs_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.normalize_viirs(plan.csv_members_only(viirs_table(spark, base_dir)))
 

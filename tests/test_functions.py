@@ -141,3 +141,26 @@ def test_cleaning_stays_in_generated_code(spark):
     out = df.select(zip_department(clean_zip("authorZipCode")))
     text = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text
+
+
+def test_epoch_round_trip_differs_only_where_clocks_jump(spark):
+    from feedworks.functions import epoch_datetime_text
+
+    paris = spark.newSession()
+    paris.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    df = paris.createDataFrame(
+        [(dt.date(2021, 3, 28), 130), (dt.date(2021, 3, 28), 230), (dt.date(2021, 3, 28), 1200),
+         (dt.date(2021, 3, 27), 1200)], "d date, t int")
+    got = df.select(
+        datetime_text(assemble_datetime("d", "t")).alias("a"), epoch_datetime_text("d", "t").alias("e")
+    ).collect()
+    assert [r.a for r in got] == [
+        "2021-03-28 01:30:00", "2021-03-28 02:30:00", "2021-03-28 12:00:00", "2021-03-27 12:00:00"]
+    # Midnight plus 12 hours is 13:00 on the day the clocks go forward.
+    assert [r.e for r in got] == [
+        "2021-03-28 01:30:00", "2021-03-28 03:30:00", "2021-03-28 13:00:00", "2021-03-27 12:00:00"]
+    utc = spark.newSession()
+    utc.conf.set("spark.sql.session.timeZone", "UTC")
+    same = utc.createDataFrame([(dt.date(2021, 3, 28), 1275)], "d date, t int").select(
+        epoch_datetime_text("d", "t")).first()[0]
+    assert same == "2021-03-28 13:15:00"

@@ -70,3 +70,9 @@ def test_upsert_keeps_one_row_per_key(spark, odd):
 def test_run_lengths_do_not_exceed_active_days(spark, odd):
     runs = fires.fire_cell_run_lengths(spark, odd)
     assert runs.where("longest_run > active_days OR longest_run < 1").count() == 0
+
+
+def test_datetime_audit_agrees_in_utc(spark, odd):
+    audit = fires.fire_datetime_audit(spark, odd)
+    assert audit.where("NOT agrees").count() == 0
+    assert audit.count() == fires.fire_datetime_assembly(spark, odd).count()
