@@ -1,9 +1,10 @@
 """File sources: CSV folder trees, JSON Lines, and CSV header checks.
 
 Every reader declares its schema: inference costs a full extra pass over the
-input and silently changes types between runs.  Row data is always parsed by
-Spark's own readers on the executors; Python only peeks at the first line of
-each CSV file when headers have to be compared by name.
+input and silently changes types between runs.  Files whose header matches
+the schema are parsed by Spark's CSV reader; files whose columns come in
+other orders are parsed by name with Arrow's CSV reader inside executor
+tasks.  Either way the work is spread over the cluster, file by file.
 """
 
 from __future__ import annotations
