@@ -218,11 +218,14 @@ def hourly_counts_stream(
     spark: SparkSession, root: str, viirs_folders: list[str], modis_folders: list[str],
     checkpoint: str, target: str, lateness: str = "3 days", files_per_batch: int | None = 1,
 ) -> None:
-    """Hourly detections per country, finalised once the watermark passes the hour.
+    """Hourly detections per country, kept up to date while files arrive.
 
     The event time is the assembled acquisition time.  Rows older than the
-    watermark (latest event time seen minus ``lateness``) are dropped, which
-    bounds the state; each closed hour is appended once to ``target``.
+    watermark (latest event time seen minus ``lateness``) are dropped, and
+    the state of hours behind it is released, which bounds the state.  Each
+    micro-batch writes the hours it changed under its batch id (a replay
+    rewrites the same folder); :func:`read_hourly_counts` gives the current
+    count of every hour, including the ones still open.
     """
     viirs, modis = fire_streams(spark, root, viirs_folders, modis_folders, files_per_batch)
     cols = ["country", "acq_date", "acq_time", "member"]
@@ -242,5 +245,20 @@ def hourly_counts_stream(
             "detections",
         )
     )
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", target)
-    _run(writer, checkpoint)
+
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(append_changes), checkpoint)
+
+
+def read_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Current detections per country and hour from :func:`hourly_counts_stream`.
+
+    A count only grows from one batch to the next, so the current value of an
+    hour is the largest one written.
+    """
+    changes = spark.read.parquet(target)
+    return changes.groupBy("country", "hour_start", "hour_end").agg(
+        F.max("detections").alias("detections")
+    )
