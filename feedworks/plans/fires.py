@@ -166,18 +166,20 @@ def export_wildfires(
 
 
 def partitioned_export(
-    spark: SparkSession, union: DataFrame, path: str, *, spread: int = 8
+    spark: SparkSession, union: DataFrame, path: str, *, spread: int | None = None
 ) -> DataFrame:
     """Write the union partitioned by instrument and acquisition month; read it back.
 
     Rows are clustered by the partition columns plus a hash of the detection
-    spread over ``spread`` buckets: each task writes few files, and a busy
-    instrument-month is written by ``spread`` tasks rather than one.
+    over ``spread`` buckets (default: the session's shuffle partitions, which
+    grow with the data): each task writes few files, and a busy
+    instrument-month is written by many tasks rather than one.
     """
+    n = spread or int(spark.conf.get("spark.sql.shuffle.partitions"))
     month = F.trunc(F.to_date(F.col("acq_datetime")), "month")
     with_month = union.withColumn("acq_month", month)
-    bucket = F.pmod(F.xxhash64("detection_id"), F.lit(spread))
-    clustered = with_month.repartition("instrument", "acq_month", bucket)
+    bucket = F.pmod(F.xxhash64("detection_id"), F.lit(n))
+    clustered = with_month.repartition(n, "instrument", "acq_month", bucket)
     sinks.overwrite_table(clustered, path, "parquet", partition_by=["instrument", "acq_month"])
     back = spark.read.parquet(path)
     return back.select(*with_month.columns)
