@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedworks import sinks
 from feedworks.plans import scores as plan
-from feedworks.session import scratch_root, table_path
+from feedworks.session import materialize, scratch_root, table_path
 
 
 def current_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,8 +43,12 @@ def scores_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scores_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The target with incoming rows merged in, last batch winning."""
-    return plan.upserted(current_scores(spark, base_dir), incoming_scores(spark, base_dir))
+    """The target with incoming rows merged in, last batch winning, written as the table's next version.
+
+    Merging the same incoming rows into the result again gives the same rows.
+    """
+    merged = plan.upserted(current_scores(spark, base_dir), incoming_scores(spark, base_dir))
+    return materialize(merged, "scores-keyed")
 
 
 # Raw input tables whose sizes the row-count report lists.

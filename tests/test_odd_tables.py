@@ -76,3 +76,9 @@ def test_datetime_audit_agrees_in_utc(spark, odd):
     audit = fires.fire_datetime_audit(spark, odd)
     assert audit.where("NOT agrees").count() == 0
     assert audit.count() == fires.fire_datetime_assembly(spark, odd).count()
+
+
+def test_upsert_rerun_changes_nothing(spark, odd):
+    once = scores.scores_upsert(spark, odd)
+    again = scores.plan.upserted(once, _raw(spark, odd, "scores_incoming"))
+    assert sorted(again.collect()) == sorted(once.collect())
