@@ -32,15 +32,30 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_scratch(df: DataFrame, name: str) -> str:
+    """Write ``df`` once as Parquet to a new folder under the scratch root; return the folder."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return path
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared scratch folder and read it back.
 
     Cuts lineage like a reliable checkpoint, but computes the plan only once
     and keeps a columnar copy with statistics for the plans that follow.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(write_scratch(df, name))
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this job wrote with :func:`write_scratch` in this run.
+
+    Only for folders the caller made itself and no remaining plan reads.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def table_path(base_dir: str, name: str) -> str:
