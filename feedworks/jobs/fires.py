@@ -125,6 +125,11 @@ def fires_per_country_day(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def fire_top_countries_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three countries with the most detections each day."""
+    return plan.top_countries_daily(_detections(spark, base_dir, ["acq_date", "country"]))
+
+
 def fire_daily_frp(spark: SparkSession, base_dir: str) -> DataFrame:
     """Radiative power statistics per date and instrument."""
     return plan.daily_frp(_detections(spark, base_dir, ["acq_date", "instrument", "frp"]))
@@ -329,3 +334,10 @@ m AS (SELECT event_id, first(country ORDER BY n DESC, country ASC) AS country FR
 SELECT j.event_id, count(*) AS detections, min(acq_date) AS first_date, max(acq_date) AS last_date,
        CAST(max(acq_date) - min(acq_date) + 1 AS INTEGER) AS days, sum(frp) AS frp_sum, m.country
 FROM j JOIN m ON j.event_id = m.event_id GROUP BY j.event_id, m.country"""
+
+FIRE_TOP_COUNTRIES_DAILY_SQL = f"""WITH {DETECTIONS_CTE},
+c AS (SELECT acq_date, country, count(*) AS detections FROM dets
+      WHERE acq_date IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY acq_date ORDER BY detections DESC, country ASC)
+        AS rank FROM c)
+SELECT acq_date, CAST(rank AS INTEGER) AS rank, country, detections FROM r WHERE rank <= 3"""

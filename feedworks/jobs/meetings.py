@@ -114,6 +114,11 @@ def meetings_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine")
 
 
+def meetings_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per meeting: versions delivered, first and last version time, and what changed."""
+    return plan.version_history(plan.clean_meetings(raw_meetings(spark, base_dir)))
+
+
 def meeting_cleaning_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many postal codes cleaning turns into NULL, by cause."""
     return plan.zip_loss_counts(raw_meetings(spark, base_dir))
@@ -296,3 +301,11 @@ r AS (SELECT DISTINCT ON (dept_code) dept_code, region_code, region_name FROM po
 SELECT r.region_code, r.region_name, count(DISTINCT feed.id) AS meetings
 FROM feed LEFT JOIN r ON feed.authorDept = r.dept_code
 WHERE feed.id IS NOT NULL GROUP BY ALL"""
+
+MEETINGS_VERSION_HISTORY_SQL = f"""WITH {FEED_CTE}
+SELECT id, count(DISTINCT coalesce(updatedAt, createdAt)) AS versions,
+       min(coalesce(updatedAt, createdAt)) AS first_version,
+       max(coalesce(updatedAt, createdAt)) AS last_version,
+       count(DISTINCT title) > 1 AS title_changed,
+       count(DISTINCT enabled) > 1 AS enabled_changed
+FROM feed WHERE id IS NOT NULL GROUP BY id"""

@@ -255,6 +255,22 @@ def daily_frp(dets: DataFrame) -> DataFrame:
     )
 
 
+def top_countries_daily(dets: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` countries with the most detections on each date, ties by country name.
+
+    The window ranks the per-(date, country) counts, one row per pair, so
+    each date's partition holds at most one row per country.
+    """
+    daily = (
+        dets.where(F.col("acq_date").isNotNull())
+        .groupBy("acq_date", "country")
+        .agg(F.count(F.lit(1)).alias("detections"))
+    )
+    w = Window.partitionBy("acq_date").orderBy(F.col("detections").desc(), F.col("country").asc())
+    ranked = daily.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= k).select("acq_date", "rank", "country", "detections")
+
+
 def grid_cells(dets: DataFrame) -> DataFrame:
     """Detections and summed radiative power per one-degree cell (floor of each coordinate)."""
     return dets.groupBy(

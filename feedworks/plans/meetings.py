@@ -104,6 +104,28 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["id"], version_time())
 
 
+def version_history(feed: DataFrame) -> DataFrame:
+    """Per meeting id: how many versions were delivered, when, and what changed.
+
+    ``versions`` counts distinct version times; ``title_changed`` and
+    ``enabled_changed`` tell whether the meeting came with more than one
+    non-NULL title or enabled flag.  Partial aggregates are combined before
+    the shuffle on id.
+    """
+    v = version_time()
+    return (
+        feed.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.count_distinct(v).alias("versions"),
+            F.min(v).alias("first_version"),
+            F.max(v).alias("last_version"),
+            (F.count_distinct("title") > 1).alias("title_changed"),
+            (F.count_distinct("enabled") > 1).alias("enabled_changed"),
+        )
+    )
+
+
 def zip_loss_counts(raw: DataFrame) -> DataFrame:
     """Why postal codes are lost in cleaning: one row of counts by cause."""
     raw_zip = F.col("authorZipCode")

@@ -32,6 +32,10 @@ CASES = {
         meetings.meetings_top_organizers, meetings.MEETINGS_TOP_ORGANIZERS_SQL, True),
     "meetings_department_enrich": (
         meetings.meetings_department_enrich, meetings.MEETINGS_DEPARTMENT_ENRICH_SQL, False),
+    "meetings_version_history": (
+        meetings.meetings_version_history, meetings.MEETINGS_VERSION_HISTORY_SQL, False),
+    "fire_top_countries_daily": (
+        fires.fire_top_countries_daily, fires.FIRE_TOP_COUNTRIES_DAILY_SQL, False),
     "meetings_per_region": (meetings.meetings_per_region, meetings.MEETINGS_PER_REGION_SQL, False),
     "meetings_per_100k_inhabitants": (
         meetings.meetings_per_100k_inhabitants, meetings.MEETINGS_PER_100K_INHABITANTS_SQL, False),
