@@ -191,7 +191,7 @@ def _event_input(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fire_event_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each detection with its fire event: chains of detections close in space and time."""
-    return clustering.fire_events(_event_input(spark, base_dir)).select("detection_id", "event_id")
+    return clustering.fire_event_ids(_event_input(spark, base_dir))
 
 
 def fire_event_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -230,18 +230,22 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def fire_events(dets: DataFrame) -> DataFrame:
-    """Detections (with their columns) plus ``event_id``, the smallest id in their event.
+def fire_event_ids(dets: DataFrame) -> DataFrame:
+    """``detection_id`` and ``event_id``, the smallest id in the detection's event.
 
     ``dets`` holds distinct detections with ``detection_id``, ``latitude``,
     ``longitude`` and a non-NULL ``acq_date``.
     """
     members, edges = cell_graph(dets)
     labels = connected_components(edges)
-    event = members.join(labels, "node", "left").select(
+    return members.join(labels, "node", "left").select(
         "detection_id", F.coalesce("label", "node").alias("event_id")
     )
-    return dets.join(event, "detection_id")
+
+
+def fire_events(dets: DataFrame) -> DataFrame:
+    """Detections (with their columns) plus ``event_id``, the smallest id in their event."""
+    return dets.join(fire_event_ids(dets), "detection_id")
 
 
 def event_summary(events: DataFrame) -> DataFrame:
