@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def overwrite_table(
     return rows
 
 
-def read_table(spark, path: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The latest state of the table at ``path``."""
     return spark.read.format(fmt).load(path)
 
@@ -63,7 +63,7 @@ def quote_identifier(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def select_all_sql(spark, name: str) -> DataFrame:
+def select_all_sql(spark: SparkSession, name: str) -> DataFrame:
     """``SELECT *`` from a catalog table, through Spark SQL."""
     return spark.sql(f"SELECT * FROM {quote_identifier(name)}")
 

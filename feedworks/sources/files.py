@@ -122,6 +122,10 @@ def member_row_counts(spark: SparkSession, root: str, glob: str = "*.csv") -> Da
     )
 
 
+# Hadoop's names for object stores that pyarrow knows under another scheme.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
 def _open_fs(uri: str):
     """A pyarrow file system and path for a Hadoop-style path string."""
     from pyarrow import fs as pafs
@@ -131,6 +135,9 @@ def _open_fs(uri: str):
         while path.startswith("//"):
             path = path[1:]
         return pafs.LocalFileSystem(), path
+    scheme, sep, rest = uri.partition("://")
+    if sep and scheme in _ARROW_SCHEMES:
+        uri = f"{_ARROW_SCHEMES[scheme]}://{rest}"
     return pafs.FileSystem.from_uri(uri)
 
 

@@ -231,3 +231,11 @@ def test_key_range_check_runs_in_the_database(spark, score_db):
     plan = keys._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(id,40)" in plan and "LessThanOrEqual(id,60)" in plan
     assert keys.rdd.getNumPartitions() == 3
+
+
+def test_object_store_paths_map_to_arrow_schemes():
+    from feedworks.sources.files import _ARROW_SCHEMES
+
+    assert _ARROW_SCHEMES["s3a"] == "s3" and _ARROW_SCHEMES["s3n"] == "s3"
+    fs, path = files._open_fs("file:///tmp/x y.csv")
+    assert path == "/tmp/x y.csv" and type(fs).__name__ == "LocalFileSystem"
