@@ -3,6 +3,8 @@
 import pytest
 
 from feedworks.jobs import fires, meetings, population, scores
+from feedworks.plans import meetings as meeting_plan
+from feedworks.plans import scores as score_plan
 from tests.compare import data_dir
 
 
@@ -60,3 +62,30 @@ def test_reports_stay_in_the_jvm_without_pair_joins(spark, base, job):
 def test_department_join_broadcasts_the_fixed_table(spark, base):
     plan = planned(meetings.meetings_department_enrich(spark, base))
     assert "BroadcastHashJoin" in plan
+
+
+def _partial_before_shuffle(plan: str, partial: str) -> bool:
+    """A partial aggregate appears below (after, in the text) an Exchange."""
+    lines = plan.split("\n")
+    first_exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    return any(partial in line for line in lines[first_exchange:])
+
+
+def _latest(spark, base):
+    raw = meetings.raw_meetings(spark, base)
+    return meeting_plan.latest_versions(meeting_plan.clean_meetings(raw))
+
+
+def _upsert(spark, base):
+    return score_plan.upserted(scores.current_scores(spark, base), scores.incoming_scores(spark, base))
+
+
+@pytest.mark.parametrize("build,partial", [
+    (meetings.meetings_per_department, "partial_count"),
+    (_latest, "partial_max_by"),
+    (meetings.meetings_top_organizers, "HashAggregate(keys=[authorId"),
+    (fires.fire_repeat_report, "partial_count"),
+    (_upsert, "partial_max_by"),
+])
+def test_hot_keys_are_combined_before_the_shuffle(spark, base, build, partial):
+    assert _partial_before_shuffle(planned(build(spark, base)), partial)
