@@ -75,15 +75,17 @@ def append_jdbc(
     properties: dict[str, str],
     *,
     batch_size: int = 1000,
-) -> None:
-    """Append ``df`` to a database table.
+) -> int:
+    """Append ``df`` to a database table and return the rows sent.
 
     Each partition inserts in its own transaction, so a key violation fails
-    the job and rolls back only that partition.  Credentials stay in
-    ``properties`` and are never logged.
+    the job and rolls back only that partition.  Rows are counted during the
+    write.  Credentials stay in ``properties`` and are never logged.
     """
+    obs = Observation("rows_appended")
     (
-        df.write.mode("append")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
         .option("batchsize", batch_size)
         .jdbc(url, table, properties=properties)
     )
+    return int(obs.get["rows"])
