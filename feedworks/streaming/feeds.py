@@ -180,15 +180,16 @@ def fire_streams(spark: SparkSession, root: str, viirs_folders: list[str], modis
 
 def ingest_fire_files(
     spark: SparkSession, root: str, viirs_folders: list[str], modis_folders: list[str],
-    checkpoint: str, target: str,
+    checkpoint: str, target: str, files_per_batch: int | None = None,
 ) -> None:
     """Append the normalised rows of fire files not yet ingested to ``target``, then stop.
 
     The file source remembers which files it has read and the file sink
     commits each batch once, so reruns after a crash neither skip nor repeat
-    a file; ingested rows are never rewritten.
+    a file; ingested rows are never rewritten.  ``files_per_batch`` bounds
+    each micro-batch (per feed) when a backlog has built up.
     """
-    viirs, modis = fire_streams(spark, root, viirs_folders, modis_folders, None)
+    viirs, modis = fire_streams(spark, root, viirs_folders, modis_folders, files_per_batch)
     union = fire_plan.union_feeds(
         fire_plan.normalize_viirs(fire_plan.csv_members_only(viirs)),
         fire_plan.normalize_modis(fire_plan.csv_members_only(modis)),
