@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from feedworks import sinks
 from feedworks.functions.parsing import grouped_int, recode_department
 from feedworks.operators.summaries import with_reasons
+from feedworks.sources.files import csv_headers
 
 # Header names in the published CSV, mapped to the names used downstream.
 CSV_HEADER_NAMES = {
@@ -29,10 +31,42 @@ CSV_HEADER_NAMES = {
 }
 
 
+# The published CSV's columns in file order, under the names used downstream.
+# Codes and populations stay text here: the cleaning step parses them.
+POPULATION_CSV_SCHEMA = StructType(
+    [
+        StructField("region_code", IntegerType()),
+        StructField("region_name", StringType()),
+        StructField("dept_code", StringType()),
+        StructField("dept_name", StringType()),
+        StructField("n_arrondissements", IntegerType()),
+        StructField("n_cantons", IntegerType()),
+        StructField("n_communes", IntegerType()),
+        StructField("pop_municipal", StringType()),
+        StructField("pop_total", StringType()),
+        StructField("_c9", StringType()),
+    ]
+)
+
+
 def read_population_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The published CSV with its header; BOM, accents and quoted commas handled by Spark."""
-    df = spark.read.option("header", True).option("inferSchema", True).csv(path)
-    return df.withColumnsRenamed({k: v for k, v in CSV_HEADER_NAMES.items() if k in df.columns})
+    """The published CSV, read with its declared layout (no inference pass).
+
+    Columns bind by position, so each file's header is first checked to list
+    the published names in order (one line per file, read on the executors);
+    a file that does not fails the read, named in the message.  Quoted
+    numbers with commas and the empty column made by the trailing comma are
+    handled by Spark's CSV reader.
+    """
+    expected = F.array(*[F.lit(n) for n in CSV_HEADER_NAMES])
+    heads = csv_headers(spark, path, glob="*")
+    n = len(CSV_HEADER_NAMES)
+    bad = heads.where(F.slice("columns", 1, n) != expected).select("member").limit(20).collect()
+    if bad:
+        raise ValueError(
+            "population files with an unexpected header: " + ", ".join(r.member or path for r in bad)
+        )
+    return spark.read.schema(POPULATION_CSV_SCHEMA).option("header", True).csv(path)
 
 
 def clean_population(raw: DataFrame) -> DataFrame:

@@ -239,3 +239,18 @@ def test_object_store_paths_map_to_arrow_schemes():
     assert _ARROW_SCHEMES["s3a"] == "s3" and _ARROW_SCHEMES["s3n"] == "s3"
     fs, path = files._open_fs("file:///tmp/x y.csv")
     assert path == "/tmp/x y.csv" and type(fs).__name__ == "LocalFileSystem"
+
+
+def test_population_csv_with_swapped_columns_is_refused(spark, tmp_path):
+    from feedworks.plans import population as pop_plan
+
+    path = tmp_path / "population.csv"
+    # Made-up file whose first two columns are swapped.
+    path.write_text(
+        "Nom de la région,Code région,Code département,Nom du département,"
+        "Nombre d'arrondissements,Nombre de cantons,Nombre de communes,"
+        "Population municipale,Population totale,\nCorse,94,2A,Corse-du-Sud,2,,124,\"1\",\"2\",\n",
+        encoding="utf-8",
+    )
+    with pytest.raises(ValueError, match="population.csv"):
+        pop_plan.read_population_csv(spark, str(path))
