@@ -10,6 +10,7 @@ from feedworks import sinks
 from feedworks.jobs._sql import POPULATION_CTE
 from feedworks.jobs._sql import grouped_int as _grouped_int_sql
 from feedworks.jobs._sql import recode_department as _recode_sql
+from feedworks.operators.summaries import shares
 from feedworks.plans import population as plan
 from feedworks.session import new_work_dir, table_path
 
@@ -43,6 +44,12 @@ def population_region_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.region_totals(plan.clean_population(raw_population(spark, base_dir)))
 
 
+def population_region_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's total population and its percentage of the national total."""
+    totals = plan.region_totals(plan.clean_population(raw_population(spark, base_dir)))
+    return shares(totals.select("region_code", "region_name", "pop_total"), "pop_total")
+
+
 def population_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Department rows breaking a validation rule, with reasons."""
     return plan.population_check(raw_population(spark, base_dir))
@@ -76,3 +83,11 @@ SELECT dept_code, reasons FROM (
            THEN 'municipal_above_total' END,
       CASE WHEN n_cantons IS NULL THEN 'missing_cantons' END], lambda x: x IS NOT NULL) AS reasons
   FROM population_dept) WHERE len(reasons) > 0"""
+
+POPULATION_REGION_SHARES_SQL = f"""WITH {POPULATION_CTE},
+r AS (SELECT region_code, min(region_name) AS region_name,
+             CAST(sum(pop_total) AS BIGINT) AS pop_total FROM pop GROUP BY region_code)
+SELECT region_code, region_name, pop_total,
+       CAST(round(CAST(CAST(CAST(100 AS DOUBLE) / CAST((SELECT sum(pop_total) FROM r) AS DOUBLE)
+                           * pop_total AS VARCHAR) AS DECIMAL(38,24)), 2) AS DOUBLE) AS pct
+FROM r"""

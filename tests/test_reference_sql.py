@@ -45,6 +45,8 @@ CASES = {
     "population_feed": (population.population_feed, population.POPULATION_FEED_SQL, False),
     "population_region_totals": (
         population.population_region_totals, population.POPULATION_REGION_TOTALS_SQL, False),
+    "population_region_shares": (
+        population.population_region_shares, population.POPULATION_REGION_SHARES_SQL, False),
     "population_check": (population.population_check, population.POPULATION_CHECK_SQL, False),
     "modis_confidence_band": (fires.modis_confidence_band, fires.MODIS_CONFIDENCE_BAND_SQL, False),
     "modis_confidence_band_corrected": (
