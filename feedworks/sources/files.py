@@ -9,12 +9,13 @@ tasks.  Either way the work is spread over the cluster, file by file.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 
 def root_path(spark: SparkSession, path: str) -> str:
@@ -155,7 +156,10 @@ def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     buf += chunk
             line = buf.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig")
             headers.append(line)
-        yield pd.DataFrame({"path": batch["path"], "member": batch["member"], "header": headers})
+        names = [[c.strip() for c in next(csv.reader([h]), [])] for h in headers]
+        yield pd.DataFrame(
+            {"path": batch["path"], "member": batch["member"], "header": headers, "columns": names}
+        )
 
 
 def csv_headers(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
@@ -167,13 +171,9 @@ def csv_headers(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFram
     files = list_files(spark, root, glob).select("path", "member")
     out = StructType(
         [StructField("path", StringType()), StructField("member", StringType()),
-         StructField("header", StringType())]
-    )
-    headers = files.mapInPandas(_first_lines, out)
-    return headers.withColumn(
-        "columns",
-        F.transform(F.split("header", ","), lambda c: F.trim(F.regexp_replace(c, '^"|"$', ""))),
+         StructField("header", StringType()), StructField("columns", ArrayType(StringType()))]
     )
+    return files.mapInPandas(_first_lines, out)
 
 
 def header_status(headers: DataFrame, expected: list[str]) -> DataFrame:

@@ -254,3 +254,10 @@ def test_population_csv_with_swapped_columns_is_refused(spark, tmp_path):
     )
     with pytest.raises(ValueError, match="population.csv"):
         pop_plan.read_population_csv(spark, str(path))
+
+
+def test_header_names_are_parsed_as_csv(spark, tmp_path):
+    root = str(tmp_path / "tree")
+    _write(f"{root}/q.csv", 'a,"b, with comma"\n1,x\n')
+    got = files.csv_headers(spark, root).collect()
+    assert got[0].columns == ["a", "b, with comma"]
