@@ -51,12 +51,3 @@ def with_reasons(df: DataFrame, rules: list[tuple[str, Column]], name: str = "re
         lambda r: r.isNotNull(),
     )
     return df.withColumn(name, flagged).where(F.size(F.col(name)) > 0)
-
-
-def distinct_by(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """One row per ``key`` among rows that are exact copies per key, with ``columns``.
-
-    Only the named columns are carried through the shuffle.
-    """
-    cols = [key] + [c for c in columns if c != key]
-    return df.select(*cols).dropDuplicates([key])
