@@ -126,6 +126,20 @@ def read_keyed_table(spark: SparkSession, target: str) -> DataFrame | None:
     return latest_per_key(changes, ["id"], meeting_plan.version_time())
 
 
+def compact_keyed_table(spark: SparkSession, target: str, output: str, fmt: str = "parquet") -> int:
+    """Write the current state of an upsert stream's table to ``output``, one row per id.
+
+    Readers of the compacted copy skip the change log; run it on a schedule,
+    not inside the stream.  Returns the rows written.
+    """
+    from feedworks import sinks
+
+    current = read_keyed_table(spark, target)
+    if current is None:
+        raise ValueError(f"no committed batches under {target}")
+    return sinks.overwrite_table(current, output, fmt)
+
+
 def upsert_stream(
     spark: SparkSession, source: str, checkpoint: str, target: str,
     files_per_batch: int | None = 1,
