@@ -33,6 +33,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and report the rows written; returns the exit code."""
     parser = argparse.ArgumentParser(prog="python -m feedworks", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("base_dir", nargs="?")

@@ -20,6 +20,7 @@ def lenient_int(x: str) -> str:
 
 
 def clean_zip(x: str) -> str:
+    """SQL for a postal code kept only when it parses and lies in 1000..99998."""
     z = lenient_int(x)
     return f"(CASE WHEN {z} BETWEEN 1000 AND 99998 THEN {z} END)"
 
@@ -58,10 +59,12 @@ LATEST_CTE = """latest AS (
 
 
 def recode_department(x: str) -> str:
+    """SQL for a department code as int, ``2A``/``2B`` as 20."""
     return lenient_int(f"(CASE WHEN {x} IN ('2A', '2B') THEN '20' ELSE {x} END)")
 
 
 def grouped_int(x: str) -> str:
+    """SQL for a comma-grouped number as int."""
     return lenient_int(f"replace({x}, ',', '')")
 
 
@@ -84,6 +87,7 @@ DETECTIONS_CTE = """dets AS (
 
 
 def acq_datetime_text() -> str:
+    """SQL for the detection time text from ``acq_date`` and HHMM ``acq_time``."""
     return (
         "strftime(CAST(acq_date AS TIMESTAMP) + to_minutes(CAST((acq_time // 100) * 60 "
         "+ acq_time % 100 AS BIGINT)), '%Y-%m-%d %H:%M:%S')"
@@ -91,6 +95,7 @@ def acq_datetime_text() -> str:
 
 
 def modis_level(c: str = "confidence") -> str:
+    """SQL for the historical MODIS confidence bands."""
     return (
         f"CASE WHEN {c} <= 40 THEN 'low' WHEN {c} > 40 AND {c} < 100 THEN 'nominal' "
         f"WHEN {c} IS NULL THEN 'high' ELSE CAST({c} AS VARCHAR) END"
@@ -98,6 +103,7 @@ def modis_level(c: str = "confidence") -> str:
 
 
 def viirs_level(c: str = "confidence") -> str:
+    """SQL for VIIRS labels mapped onto the three level names."""
     k = f"lower(trim({c}))"
     return (
         f"CASE WHEN {k} IN ('h', 'high') THEN 'high' WHEN {k} IN ('n', 'nominal') THEN 'nominal' "

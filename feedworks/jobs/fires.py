@@ -33,10 +33,12 @@ from feedworks.session import table_path
 
 
 def viirs_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw VIIRS detections table of ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, "viirs_detections"))
 
 
 def modis_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw MODIS detections table of ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, "modis_detections"))
 
 

@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 
 def raw_meetings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw meetings table of ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, "meetings"))
 
 

@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 
 def raw_population(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw department population table of ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, "population_dept"))
 
 

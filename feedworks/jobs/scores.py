@@ -17,10 +17,12 @@ from feedworks.session import materialize, scratch_root, table_path
 
 
 def current_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed score table as it stands."""
     return spark.read.parquet(table_path(base_dir, "scores_current"))
 
 
 def incoming_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score rows waiting to be appended, with their ``batch``."""
     return spark.read.parquet(table_path(base_dir, "scores_incoming"))
 
 

@@ -92,6 +92,7 @@ def _normalize(raw: DataFrame, drop: set[str], rename: dict[str, str],
 
 
 def acq_datetime_text() -> Column:
+    """The export's ``acq_datetime`` text column, from ``acq_date`` and ``acq_time``."""
     return datetime_text(assemble_datetime("acq_date", "acq_time")).alias("acq_datetime")
 
 

@@ -140,8 +140,8 @@ def zip_loss_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-# Validation rules for raw meeting rows, in reporting order.
 def meeting_rules() -> list[tuple[str, object]]:
+    """Validation rules for raw meeting rows, in reporting order."""
     return [
         ("missing_id", F.col("id").isNull()),
         ("missing_author", F.col("authorId").isNull()),
