@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.word_arrays import HashTable, chunks, hash_spans, spread, text_buffers
@@ -47,16 +47,35 @@ def _character_classes() -> np.ndarray:
 
 
 class ByteBpe:
-    """The encoder and decoder of one byte-level tokenizer, given as its file's content."""
+    """The encoder and decoder of one byte-level tokenizer, given as its file's content.
 
-    def __init__(self, tokenizer_json: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+    ``tables`` are those of another codec for the same file; without them they are built.
+    """
+
+    def __init__(self, tokenizer_json: str, tables: dict | None = None) -> None:
+        self._json, self._exact = tokenizer_json, None
+        if tables is None:
+            self._build(json.loads(tokenizer_json))
+        else:
+            self.__dict__.update(tables)
+        self._forget()
+
+    def tables(self) -> dict:
+        """What is worth handing to other processes: arrays of a fixed size for each vocabulary."""
+        kept = ("_special", "_bytes", "_length", "_start", "_rank", "_left", "_right", "_pair_keys", "_pair_ranks", "_size")
+        return {k: getattr(self, k) for k in (*kept, "_sound", "_steps", "_inner", "_token", "_classes")}
 
-        self._exact = Tokenizer.from_str(tokenizer_json)
-        self._exact.no_truncation()
-        self._exact.no_padding()
-        spec = json.loads(tokenizer_json)
+    def _merge_exactly(self, words: list[str]) -> list[list[int]]:
+        if self._exact is None:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            from tokenizers import Tokenizer
+
+            self._exact = Tokenizer.from_str(self._json)
+            self._exact.no_truncation()
+            self._exact.no_padding()
+        return [x.ids for x in self._exact.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _build(self, spec: dict) -> None:
         alphabet = _byte_alphabet()
         vocabulary = {bytes(alphabet[c] for c in t): i for t, i in spec["model"]["vocab"].items()}
         self._special = {t["content"].encode(): t["id"] for t in spec["added_tokens"]}
@@ -71,7 +90,6 @@ class ByteBpe:
         self._load_merges(spec, size)
         self._load_trie(vocabulary)
         self._classes = _character_classes()
-        self._forget()
 
     def _load_merges(self, spec: dict, size: int) -> None:
         ids = spec["model"]["vocab"]
@@ -97,8 +115,10 @@ class ByteBpe:
         for word in vocabulary:
             at = 0
             for i in range(1, len(word) + 1):
-                below = nodes.setdefault(word[:i], len(nodes))
-                edges.append((inner.setdefault(at, len(inner)), word[i - 1], below))
+                below = nodes.get(word[:i])
+                if below is None:
+                    below = nodes[word[:i]] = len(nodes)
+                    edges.append((inner.setdefault(at, len(inner)), word[i - 1], below))
                 at = below
         self._steps = np.full((len(inner), 256), -1, np.int32)
         rows, byte, below = np.array(edges).T
@@ -183,7 +203,7 @@ class ByteBpe:
         if len(again):
             raw = data.tobytes()
             words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(start[again].tolist(), end[again].tolist(), strict=True)]
-            merged = [x.ids for x in self._exact.encode_batch_fast(words, add_special_tokens=False)]
+            merged = self._merge_exactly(words)
             lengths_again = np.fromiter(map(len, merged), np.int64, len(merged))
             flat = np.fromiter((i for ids in merged for i in ids), np.int64, int(lengths_again.sum()))
             first = np.cumsum(lengths) - lengths
@@ -307,12 +327,21 @@ def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(data).tobytes())])
 
 
-def encoder(tokenizer_json: str):
-    """A column function: text to its packed ids and the text that these decode to."""
+def encoder(spark: SparkSession, tokenizer_json: str):
+    """A column function: text to its packed ids and the text that these decode to.
+
+    The vocabulary's tables are built once and broadcast; their size depends on
+    the vocabulary alone.  A Python worker keeps its codec, with the pre-tokens
+    it has met, for all its tasks.
+    """
+    shared = spark.sparkContext.broadcast({"tables": ByteBpe(tokenizer_json).tables(), "json": tokenizer_json})
 
     @F.arrow_udf("ids binary, decoded string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = ByteBpe(tokenizer_json)
+        own = shared.value
+        if "codec" not in own:
+            own["codec"] = ByteBpe(own["json"], own["tables"])
+        codec = own["codec"]
         for texts in batches:
             ids = codec.encode(texts)
             yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
@@ -327,7 +356,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, text: str = "text") -
     and empty texts have none, and decode to empty text.  Input columns of these
     names are replaced; repeated rows stay.
     """
-    coded = docs.withColumn("_coded", encoder(tokenizer_json)(F.col(text)))
+    coded = docs.withColumn("_coded", encoder(docs.sparkSession, tokenizer_json)(F.col(text)))
     return coded.withColumns(
         {
             "ids": F.col("_coded.ids"),

@@ -13,29 +13,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.word_arrays import HashTable, chunks, split_words, text_buffers
 
 
-def token_counter(tokenizer_json: str):
+def token_counter(spark: SparkSession, tokenizer_json: str):
     """A column function: the number of tokens of a text, 0 for a null or empty one.
 
     ``tokenizer_json`` is the content of a tokenizer file whose pre-tokens never
     span white space.  Special strings inside texts count as the tokenizer's
-    default has it: one token each.
+    default has it: one token each.  A Python worker keeps the pieces it has
+    counted for all its tasks.
     """
+    shared = spark.sparkContext.broadcast({"json": tokenizer_json})
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        pieces = HashTable()
+        own = shared.value
+        if "pieces" not in own:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            from tokenizers import Tokenizer
+
+            own["tokenizer"], own["pieces"] = Tokenizer.from_str(own["json"]), HashTable()
+            own["tokenizer"].no_truncation()
+            own["tokenizer"].no_padding()
+        tokenizer, pieces = own["tokenizer"], own["pieces"]
         for texts in batches:
             found = [_count_run(texts.slice(a, b - a), tokenizer, pieces) for a, b in chunks(texts)]
             yield pa.array(np.concatenate(found) if found else np.zeros(0, np.int64))
@@ -85,4 +89,4 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, text: str | Column = "tex
 
     Null and empty texts have 0 tokens; repeated rows stay and count alike.
     """
-    return docs.withColumn(name, token_counter(tokenizer_json)(text))
+    return docs.withColumn(name, token_counter(docs.sparkSession, tokenizer_json)(text))
