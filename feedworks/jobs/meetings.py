@@ -6,8 +6,6 @@ session's shared scratch area (``spark.checkpoint.dir``) and read it back.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +21,7 @@ from feedworks.jobs._sql import lenient_int as _lenient_int_sql
 from feedworks.functions.parsing import clean_zip, lenient_int, zip_department
 from feedworks.plans import meetings as plan
 from feedworks.plans import population as population_plan
-from feedworks.session import new_work_dir, table_path
-
-log = logging.getLogger(__name__)
-
+from feedworks.session import materialize, new_work_dir, table_path
 
 def raw_meetings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw meetings table of ``base_dir``."""
@@ -36,8 +31,7 @@ def raw_meetings(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_table(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write the cleaned feed to a fresh table and return the table read back."""
     path = new_work_dir(spark, "meeting-feed")
-    rows = plan.write_meeting_feed(raw_meetings(spark, base_dir), path, fmt)
-    log.warning("%d rows updated.", rows)
+    plan.write_meeting_feed(raw_meetings(spark, base_dir), path, fmt)
     return sinks.read_table(spark, path, fmt)
 
 
@@ -86,11 +80,18 @@ def meetings_per_author_type_normalized(spark: SparkSession, base_dir: str) -> D
 
 
 def latest_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each meeting at its latest version, merged into a keyed table and read back."""
-    path = new_work_dir(spark, "meeting-latest")
-    latest = plan.latest_versions(plan.clean_meetings(raw_meetings(spark, base_dir)))
-    sinks.overwrite_table(latest, path)
-    return spark.read.parquet(path)
+    """Each meeting at its latest version: first announcements, then changed ones merged in."""
+    feed = plan.clean_meetings(raw_meetings(spark, base_dir))
+    changed = F.coalesce(F.col("updatedAt") > F.col("createdAt"), F.lit(False))
+    table = materialize(plan.merge_versions(None, feed.where(~changed)), "meeting-latest")
+    return materialize(plan.merge_versions(table, feed.where(changed)), "meeting-latest")
+
+
+def _latest_columns(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Some columns of each meeting's latest version; no others are read or moved."""
+    version = ["id", "createdAt", "updatedAt"]
+    feed = plan.clean_meetings(raw_meetings(spark, base_dir)).select(*dict.fromkeys([*version, *columns]))
+    return plan.latest_versions(feed)
 
 
 def meetings_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,12 +101,12 @@ def meetings_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def meetings_enabled_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of meetings still enabled per department, from latest versions."""
-    return plan.enabled_by_department(latest_table(spark, base_dir))
+    return plan.enabled_by_department(_latest_columns(spark, base_dir, "authorDept", "enabled"))
 
 
 def meetings_duration_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Planned duration statistics per organiser type, from latest versions."""
-    return plan.duration_stats(latest_table(spark, base_dir))
+    return plan.duration_stats(_latest_columns(spark, base_dir, "authorType", "startAt", "endAt"))
 
 
 def meetings_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,14 +154,14 @@ def _population_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def meetings_department_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cleaned meeting with its department's name and region (left join).
 
-    The department table is fixed at about a hundred rows per country, so it
-    is broadcast and the meetings are never shuffled.
+    The department table has about a hundred rows, so Spark broadcasts it by
+    its size and the meetings are never shuffled.
     """
     feed = plan.clean_meetings(raw_meetings(spark, base_dir)).select("id", "authorDept")
     depts = _population_feed(spark, base_dir).select(
         F.col("dept_code").alias("_code"), "dept_name", "region_code", "region_name"
     )
-    joined = feed.join(F.broadcast(depts), feed["authorDept"] == depts["_code"], "left")
+    joined = feed.join(depts, feed["authorDept"] == depts["_code"], "left")
     return joined.select("id", "authorDept", "dept_name", "region_code", "region_name")
 
 
@@ -168,8 +169,7 @@ def meetings_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct meetings per region, through the department table; unmatched meetings in NULL.
 
     Departments map to regions once each (Corsica's two rows share code 20
-    and one region), so no meeting is counted twice.  The department table
-    is broadcast: it holds one row per department, a fixed bound.
+    and one region), so no meeting is counted twice.
     """
     regions = (
         _population_feed(spark, base_dir)
@@ -177,7 +177,7 @@ def meetings_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
         .dropDuplicates(["authorDept"])
     )
     feed = plan.clean_meetings(raw_meetings(spark, base_dir)).where(F.col("id").isNotNull())
-    joined = feed.select("id", "authorDept").join(F.broadcast(regions), "authorDept", "left")
+    joined = feed.select("id", "authorDept").join(regions, "authorDept", "left")
     return (
         joined.select("region_code", "region_name", "id")
         .distinct()
@@ -204,7 +204,7 @@ def meetings_per_100k_inhabitants(spark: SparkSession, base_dir: str) -> DataFra
         "dept",
         m.alias("meetings"),
         F.col("population").cast("long").alias("population"),
-        (m * F.lit(100000.0) / F.col("population")).alias("per_100k"),
+        F.try_divide(m * F.lit(100000.0), F.col("population")).alias("per_100k"),
     )
 
 

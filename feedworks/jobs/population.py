@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedworks import sinks
@@ -14,8 +12,6 @@ from feedworks.operators.summaries import shares
 from feedworks.plans import population as plan
 from feedworks.session import new_work_dir, table_path
 
-log = logging.getLogger(__name__)
-
 
 def raw_population(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw department population table of ``base_dir``."""
@@ -35,8 +31,7 @@ def grouped_number_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 def population_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned population table, written to a table at a path and read back."""
     path = new_work_dir(spark, "population-feed")
-    rows = plan.write_population_feed(raw_population(spark, base_dir), path)
-    log.warning("%d rows updated.", rows)
+    plan.write_population_feed(raw_population(spark, base_dir), path)
     return sinks.read_table(spark, path)
 
 

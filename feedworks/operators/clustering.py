@@ -30,10 +30,11 @@ k-means on detection locations with Spark MLlib (k-means|| seeding).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.session import drop_scratch, materialize, write_scratch
+from feedworks.operators.components import connected_components
+from feedworks.session import materialize
 
 # Link distance in 1e-5 degree units (0.02 degree) and the cell size.
 LINK_UNITS = 2000
@@ -186,50 +187,6 @@ def cell_graph(dets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, edges
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Smallest node id of each linked node's component: ``node``, ``label``.
-
-    Only nodes with at least one link take part; any other node is its own
-    component.  Min-label propagation with pointer jumping; every round's
-    labels are written to the shared scratch folder, so lineage stays short
-    and a lost executor only costs the current round.  Each superseded round,
-    and the link table once done, is deleted: they were written by this call
-    and nothing reads them any more.
-    """
-    spark = edges.sparkSession
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links_path = write_scratch(both.where(F.col("a") != F.col("b")).distinct(), "event-links")
-    both = spark.read.parquet(links_path)
-    labels_path = write_scratch(
-        both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")),
-        "event-labels",
-    )
-    labels = spark.read.parquet(labels_path)
-    for _ in range(max_rounds):
-        nbr = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("nl")
-        )
-        prop = labels.join(nbr.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.col("label").alias("old"),
-            F.least("label", F.coalesce("nl", "label")).alias("label"),
-        )
-        hop = prop.alias("p").join(
-            prop.select(F.col("node").alias("_n"), F.col("label").alias("_l")),
-            F.col("p.label") == F.col("_n"), "left",
-        ).select("node", "old", F.least("label", F.coalesce("_l", "label")).alias("label"))
-        # Count the labels that moved while writing the round, in the same pass.
-        moved = Observation("moved")
-        observed = hop.observe(moved, F.count_if(F.col("label") != F.col("old")).alias("n"))
-        new_path = write_scratch(observed.select("node", "label"), "event-labels")
-        # The previous round's table is no longer read by any plan.
-        drop_scratch(spark, labels_path)
-        labels_path, labels = new_path, spark.read.parquet(new_path)
-        if moved.get["n"] == 0:
-            drop_scratch(spark, links_path)
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def fire_event_ids(dets: DataFrame) -> DataFrame:
     """``detection_id`` and ``event_id``, the smallest id in the detection's event.
 
@@ -239,7 +196,7 @@ def fire_event_ids(dets: DataFrame) -> DataFrame:
     members, edges = cell_graph(dets)
     labels = connected_components(edges)
     return members.join(labels, "node", "left").select(
-        "detection_id", F.coalesce("label", "node").alias("event_id")
+        "detection_id", F.coalesce("component", "node").alias("event_id")
     )
 
 

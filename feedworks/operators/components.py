@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.session import materialize
+from feedworks.session import drop_scratch, materialize, write_scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,25 +20,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     length.  Smallest neighbours are found by partial aggregation, and the joins
     are many-to-one, so Spark can split a node with very many edges.
     """
+    spark = edges.sparkSession
     a, b = edges.columns
     pairs = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
-    loops = materialize(pairs, "edges")
-    down = materialize(_downward(loops), "edges")
-    state = None
+    given = materialize(pairs, "edges")
+    path, state = write_scratch(_downward(given), "edges"), None
     while True:
+        down = spark.read.parquet(path)
         both = down.unionByName(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         up = _downward(larger)
         least = up.groupBy("u").agg(F.min("v").alias("m"))
         smaller = up.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        down = materialize(_downward(smaller.unionByName(least.withColumnRenamed("m", "v"))), "edges")
-        now = down.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
+        after = write_scratch(_downward(smaller.unionByName(least.withColumnRenamed("m", "v"))), "edges")
+        drop_scratch(spark, path)  # no plan reads the round before any more
+        path, before = after, state
+        down = spark.read.parquet(path)
+        state = down.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-        state = now
-    roots = loops.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    return roots.join(down.withColumnRenamed("u", "node"), "node", "left").select("node", F.coalesce("v", "node").alias("component"))
+    nodes = given.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    return nodes.join(down.withColumnRenamed("u", "node"), "node", "left").select("node", F.coalesce("v", "node").alias("component"))
 
 
 def _downward(pairs: DataFrame) -> DataFrame:

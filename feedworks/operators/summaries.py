@@ -42,7 +42,12 @@ def shares(counts: DataFrame, count_col: str = "count", name: str = "pct") -> Da
 
 
 def with_reasons(df: DataFrame, rules: list[tuple[str, Column]], name: str = "reasons") -> DataFrame:
-    """Rows breaking at least one rule, with the names of the rules broken, in rule order.
+    """Rows breaking at least one rule, with the names of the rules broken, in rule order."""
+    return flag_reasons(df, rules, name).where(F.size(F.col(name)) > 0)
+
+
+def flag_reasons(df: DataFrame, rules: list[tuple[str, Column]], name: str = "reasons") -> DataFrame:
+    """All rows, with the names of the rules each breaks, in rule order; an empty list if none.
 
     A rule whose condition is NULL counts as passed.
     """
@@ -50,4 +55,4 @@ def with_reasons(df: DataFrame, rules: list[tuple[str, Column]], name: str = "re
         F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules]),
         lambda r: r.isNotNull(),
     )
-    return df.withColumn(name, flagged).where(F.size(F.col(name)) > 0)
+    return df.withColumn(name, flagged)

@@ -10,6 +10,8 @@ and exported.  The reports work on *detections*: rows that repeat a
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -31,8 +33,12 @@ from feedworks.functions.fires import (
     viirs_level,
 )
 from feedworks.operators.summaries import count_by, shares
+from feedworks.session import materialize
+from feedworks.sources.archives import read_zipped_csv
 from feedworks.sources.files import read_csv_tree
 
+log = logging.getLogger(__name__)
+
 
 def _fields(spec: list[tuple[str, object]]) -> StructType:
     return StructType([StructField(n, t) for n, t in spec])
@@ -166,23 +172,39 @@ def export_wildfires(
     return written
 
 
+def export_from_archives(
+    spark: SparkSession, viirs_archives: str | list[str], modis_archives: str | list[str], output: str
+) -> DataFrame:
+    """The whole export: both feeds' zipped CSV archives to ``output``'s Parquet and CSV folders.
+
+    Writes ``fires_parquet`` with all rows and ``high_confidence_fires_csv`` with
+    the ``high`` ones, replacing both, logs each feed's confidence distribution,
+    and returns the Parquet rows.  An archive that cannot be read fails the
+    export, named in the error, before anything is replaced.
+    """
+    viirs = materialize(normalize_viirs(read_zipped_csv(spark, viirs_archives, VIIRS_SCHEMA)), "viirs")
+    modis = materialize(normalize_modis(read_zipped_csv(spark, modis_archives, MODIS_SCHEMA)), "modis")
+    for name, feed in (("VIIRS", viirs), ("MODIS", modis)):
+        # A handful of levels each; MODIS adds at most one per odd percentage.
+        levels = confidence_shares(feed).orderBy(F.desc("count")).limit(20).collect()
+        log.info("%s confidence: %s", name, ", ".join(f"{r.confidence_level} {r.pct}%" for r in levels))
+    return export_wildfires(spark, union_feeds(viirs, modis), f"{output}/fires_parquet", f"{output}/high_confidence_fires_csv")
+
+
 def partitioned_export(
-    spark: SparkSession, union: DataFrame, path: str, *, spread: int | None = None
+    spark: SparkSession, union: DataFrame, path: str
 ) -> DataFrame:
     """Write the union partitioned by instrument and acquisition month; read it back.
 
-    Rows are clustered by the partition columns plus a hash of the detection
-    over ``spread`` buckets (default: the session's shuffle partitions, which
-    grow with the data): each task writes few files, and a busy
-    instrument-month is written by many tasks rather than one.
+    Spark gathers each instrument-month in one writer and splits only those
+    that exceed its advisory partition size, so small months make one file.
+    The declared types are read back: an instrument named ``01`` stays text.
     """
-    n = spread or int(spark.conf.get("spark.sql.shuffle.partitions"))
     month = F.trunc(F.to_date(F.col("acq_datetime")), "month")
     with_month = union.withColumn("acq_month", month)
-    bucket = F.pmod(F.xxhash64("detection_id"), F.lit(n))
-    clustered = with_month.repartition(n, "instrument", "acq_month", bucket)
+    clustered = with_month.hint("rebalance", "instrument", "acq_month")
     sinks.overwrite_table(clustered, path, "parquet", partition_by=["instrument", "acq_month"])
-    back = spark.read.parquet(path)
+    back = spark.read.schema(with_month.schema).parquet(path)
     return back.select(*with_month.columns)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 from feedworks import sinks
 from feedworks.functions.parsing import clean_zip, lenient_int, zip_department
 from feedworks.operators.keyed import latest_per_key
-from feedworks.operators.summaries import count_by, top_k, with_reasons
+from feedworks.operators.summaries import count_by, flag_reasons, top_k, with_reasons
 from feedworks.sources.files import read_json_lines
 
 # The export's declared fields.  createdAt, startAt, id and authorId are
@@ -72,6 +72,14 @@ def write_meeting_feed(raw: DataFrame, path: str, fmt: str = "parquet") -> int:
     return sinks.overwrite_table(clean_meetings(raw), path, fmt)
 
 
+def meeting_feed_from_json(
+    spark: SparkSession, source: str, table: str, fmt: str = "parquet", time_zone: str | None = None
+) -> DataFrame:
+    """The whole feed: the JSON Lines export cleaned into the table at ``table``, replaced and read back."""
+    write_meeting_feed(read_meeting_export(spark, source, time_zone=time_zone), table, fmt)
+    return sinks.read_table(spark, table, fmt)
+
+
 def meetings_per_department(feed: DataFrame, limit: int | None = 25) -> DataFrame:
     """Meetings per department, largest first, ties by department with NULL last."""
     counts = count_by(feed, "authorDept")
@@ -105,6 +113,15 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["id"], version_time())
 
 
+def merge_versions(current: DataFrame | None, feed: DataFrame) -> DataFrame:
+    """The next state of a table keyed by meeting id: ``current`` with a delivery merged in.
+
+    The latest version of each meeting stays, whichever delivery brought it, so
+    deliveries may be split, repeated or late without changing the result.
+    """
+    return latest_versions(feed if current is None else current.unionByName(feed))
+
+
 def version_history(feed: DataFrame) -> DataFrame:
     """Per meeting id: how many versions were delivered, when, and what changed.
 
@@ -121,8 +138,8 @@ def version_history(feed: DataFrame) -> DataFrame:
             F.count_distinct(v).alias("versions"),
             F.min(v).alias("first_version"),
             F.max(v).alias("last_version"),
-            (F.count_distinct("title") > 1).alias("title_changed"),
-            (F.count_distinct("enabled") > 1).alias("enabled_changed"),
+            F.coalesce(F.min("title") != F.max("title"), F.lit(False)).alias("title_changed"),
+            F.coalesce(F.min("enabled") != F.max("enabled"), F.lit(False)).alias("enabled_changed"),
         )
     )
 
@@ -168,7 +185,7 @@ def split_quarantine(
 
     Returns the (passed, quarantined) row counts.
     """
-    checked = quarantine_meetings(raw)
+    checked = flag_reasons(raw, meeting_rules())
     passed = clean_meetings(checked.where(F.size("reasons") == 0).drop("reasons"))
     failed = checked.where(F.size("reasons") > 0)
     return (

@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from feedworks import sinks
 from feedworks.functions.parsing import grouped_int, recode_department
 from feedworks.operators.summaries import with_reasons
-from feedworks.sources.files import csv_headers
+from feedworks.sources.files import read_csv_by_name
 
 # Header names in the published CSV, mapped to the names used downstream.
 CSV_HEADER_NAMES = {
@@ -44,29 +44,28 @@ POPULATION_CSV_SCHEMA = StructType(
         StructField("n_communes", IntegerType()),
         StructField("pop_municipal", StringType()),
         StructField("pop_total", StringType()),
-        StructField("_c9", StringType()),
     ]
 )
 
 
 def read_population_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The published CSV, read with its declared layout (no inference pass).
+    """The published CSV, one file or a folder of them, with its columns found by header name.
 
-    Columns bind by position, so each file's header is first checked to list
-    the published names in order (one line per file, read on the executors);
-    a file that does not fails the read, named in the message.  Quoted
-    numbers with commas and the empty column made by the trailing comma are
-    handled by Spark's CSV reader.
+    Their order doesn't matter, nor do other columns.  The blank one that the
+    trailing commas make is ``_c9``, always NULL, as in the raw table.  A file that lacks a column fails the read, both
+    named in the message.
     """
-    expected = F.array(*[F.lit(n) for n in CSV_HEADER_NAMES])
-    heads = csv_headers(spark, path, glob="*")
-    n = len(CSV_HEADER_NAMES)
-    bad = heads.where(F.slice("columns", 1, n) != expected).select("member").limit(20).collect()
-    if bad:
-        raise ValueError(
-            "population files with an unexpected header: " + ", ".join(r.member or path for r in bad)
-        )
-    return spark.read.schema(POPULATION_CSV_SCHEMA).option("header", True).csv(path)
+    published = StructType([StructField(name, StringType()) for name in CSV_HEADER_NAMES])
+    rows = read_csv_by_name(spark, path, published, glob="*", path_column=None)
+    types = {f.name: f.dataType for f in POPULATION_CSV_SCHEMA.fields}
+    found = [F.col(f"`{name}`").cast(types[own]).alias(own) for name, own in CSV_HEADER_NAMES.items()]
+    return rows.select(*found, F.lit(None).cast("string").alias("_c9"))
+
+
+def population_feed_from_csv(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """The whole feed: the published CSV cleaned into the table at ``table``, replaced and read back."""
+    write_population_feed(read_population_csv(spark, path), table, fmt)
+    return sinks.read_table(spark, table, fmt)
 
 
 def clean_population(raw: DataFrame) -> DataFrame:

@@ -61,3 +61,18 @@ def drop_scratch(spark: SparkSession, path: str) -> None:
 def table_path(base_dir: str, name: str) -> str:
     """Path of the Parquet input table ``name`` inside ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def refuse_any(bad: DataFrame, message: str, error: type[Exception] = ValueError) -> None:
+    """Raise ``error`` if ``bad``, a table of one column, has any rows.
+
+    The error gives their number, the first hundred, and the table that holds them all.
+    """
+    path = write_scratch(bad, "refused")
+    found = bad.sparkSession.read.parquet(path)
+    count = found.count()
+    if not count:
+        drop_scratch(bad.sparkSession, path)
+        return
+    names = [str(r[0]) for r in found.orderBy(found.columns[0]).limit(100).collect()]
+    raise error(f"{message} ({count}, all listed in {path}): " + ", ".join(names))

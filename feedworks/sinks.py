@@ -8,9 +8,13 @@ with ``observe`` during the write itself, instead of a second pass.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from feedworks.sources.files import CSV_TEXT
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +52,17 @@ def write_single_csv(df: DataFrame, path: str, *, header: bool = True) -> None:
     """Replace the folder ``path`` with exactly one CSV part file (plus markers).
 
     Upstream work stays parallel: only the rows that reach the sink are moved
-    to the one writing task.  NULL is written as an empty field.
+    to the one writing task.  NULL is written as an empty field, empty text as
+    quotes, and all other text as it is, outer spaces and line breaks included;
+    :func:`read_single_csv` gives the same rows back.
     """
-    df.repartition(1).write.mode("overwrite").option("header", header).csv(path)
+    writer = df.repartition(1).write.mode("overwrite").option("header", header).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+
+
+def read_single_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`write_single_csv` wrote with a header."""
+    return spark.read.schema(schema).options(**CSV_TEXT).option("header", True).option("multiLine", True).csv(path)
 
 
 def overwrite_catalog_table(df: DataFrame, name: str) -> None:
@@ -75,17 +87,49 @@ def append_jdbc(
     properties: dict[str, str],
     *,
     batch_size: int = 1000,
+    connections: int = 8,
 ) -> int:
-    """Append ``df`` to a database table and return the rows sent.
+    """Append ``df`` to a database table, all rows or none, and return the rows sent.
 
-    Each partition inserts in its own transaction, so a key violation fails
-    the job and rolls back only that partition.  Rows are counted during the
-    write.  Credentials stay in ``properties`` and are never logged.
+    The rows are first loaded into a table of their own, over at most
+    ``connections`` connections, then inserted into the target by the database
+    in one transaction.  A lost connection, a retried task or a key violation
+    leaves the target as it was.  Credentials stay in ``properties`` and are
+    never logged.
     """
+    spark = df.sparkSession
+    loaded = f"{table}_load_{uuid.uuid4().hex[:12]}"
+    target = spark.read.jdbc(url, table, properties=properties).columns
+    named = {c.lower(): c for c in target}
+    rows = df.select(*[F.col(c).alias(named.get(c.lower(), c)) for c in df.columns])
     obs = Observation("rows_appended")
-    (
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
-        .option("batchsize", batch_size)
-        .jdbc(url, table, properties=properties)
-    )
+    sent = rows.coalesce(connections).observe(obs, F.count(F.lit(1)).alias("rows"))
+    connection, quote = _connect(spark, url, table, properties)
+    try:
+        try:
+            sent.write.mode("append").option("batchsize", batch_size).jdbc(url, loaded, properties=properties)
+            columns = ", ".join(quote(c) for c in rows.columns)
+            connection.setAutoCommit(False)
+            connection.createStatement().executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {loaded}")
+            connection.commit()
+        except Exception:
+            if not connection.getAutoCommit():
+                connection.rollback()
+            raise
+        finally:
+            connection.setAutoCommit(True)
+            if connection.getMetaData().getTables(None, None, loaded.upper(), None).next() or connection.getMetaData().getTables(
+                None, None, loaded.lower(), None
+            ).next():
+                connection.createStatement().executeUpdate(f"DROP TABLE {loaded}")
+    finally:
+        connection.close()
     return int(obs.get["rows"])
+
+
+def _connect(spark: SparkSession, url: str, table: str, properties: dict[str, str]):
+    """A database connection of Spark's own making, and its way to quote a name."""
+    jvm = spark.sparkContext._jvm
+    options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(url, table, jvm.PythonUtils.toScalaMap(properties))
+    dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    return dialect.createConnectionFactory(options).apply(-1), dialect.quoteIdentifier

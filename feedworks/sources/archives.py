@@ -10,6 +10,7 @@ so one member is the unit of parallelism.
 from __future__ import annotations
 
 import zipfile
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -99,8 +100,8 @@ def csv_batch_parser(schema: StructType, name_column: str | None, open_stream, l
             for key, member in zip(
                 batch.column(0).to_pylist(), batch.column(1).to_pylist()
             ):
-                with open_stream(key, member) as stream:
-                    try:
+                try:
+                    with open_stream(key, member) as stream:
                         reader = pacsv.open_csv(stream, convert_options=convert)
                         for chunk in reader:
                             arrays = []
@@ -110,10 +111,11 @@ def csv_batch_parser(schema: StructType, name_column: str | None, open_stream, l
                                 else:
                                     arrays.append(chunk.column(field.name).cast(field.type))
                             yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
-                    except pa.ArrowInvalid as err:
-                        if "Empty CSV file" in str(err):
-                            continue
-                        raise ValueError(f"{label(key, member)}: {err}") from err
+                except (pa.ArrowException, zipfile.BadZipFile, zlib.error, EOFError, OSError) as err:
+                    # Damage within a member shows while it is unpacked: a bad checksum, stream or end.
+                    if "Empty CSV file" in str(err):
+                        continue
+                    raise ValueError(f"{label(key, member)}: {err}") from err
 
     return parse
 

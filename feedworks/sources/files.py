@@ -17,6 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from feedworks.session import refuse_any
+
+
+#: Reading options that keep text as it was written: quotes doubled, and empty text apart from a missing value.
+CSV_TEXT = {"escape": '"', "nullValue": "\u0001"}
+
 
 def root_path(spark: SparkSession, path: str) -> str:
     """The path part of ``path`` once qualified by its file system (``/data/fires``)."""
@@ -65,6 +71,7 @@ def read_csv_tree(
     paths = [f"{root.rstrip('/')}/{f}" for f in folders] if folders else [root]
     df = (
         spark.read.schema(schema)
+        .options(**CSV_TEXT)
         .option("header", True)
         .option("enforceSchema", not check_header)
         .option("recursiveFileLookup", True)
@@ -222,12 +229,9 @@ def read_csv_by_name(
     from feedworks.sources.archives import csv_batch_parser
 
     names = [f.name for f in schema.fields if f.name != path_column]
-    status = header_status(csv_headers(spark, root, glob), names)
-    bad = status.where(F.col("status") == "missing").select("member").limit(20).collect()
-    if bad:
-        raise ValueError(
-            "CSV files lack expected columns: " + ", ".join(r.member for r in bad)
-        )
+    lacking = F.array_except(F.array(*[F.lit(n) for n in names]), F.col("columns"))
+    told = F.concat(F.coalesce(F.nullif("member", F.lit("")), "path"), F.lit(" lacks "), F.array_join(lacking, ", "))
+    refuse_any(csv_headers(spark, root, glob).where(F.size(lacking) > 0).select(told), "CSV files lack expected columns")
     out = (
         StructType(list(schema.fields) + [StructField(path_column, StringType())])
         if path_column and path_column not in schema.fieldNames() else schema

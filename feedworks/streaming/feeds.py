@@ -20,13 +20,17 @@ from feedworks.functions.fires import assemble_datetime
 from feedworks.operators.keyed import latest_per_key
 from feedworks.plans import fires as fire_plan
 from feedworks.plans import meetings as meeting_plan
-from feedworks.sources.files import relative_path, root_path
+from feedworks.sources.files import CSV_TEXT, relative_path, root_path
+
+
+#: Files may arrive at any age.  Spark's default skips those over a week older than the newest one seen.
+ANY_AGE = "36500d"
 
 
 def parquet_stream(spark: SparkSession, source: str, schema: StructType,
                    files_per_batch: int | None = None) -> DataFrame:
     """Parquet files arriving in ``source``, oldest first."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
@@ -48,10 +52,14 @@ def csv_stream(spark: SparkSession, root: str, folder: str, schema: StructType,
     rather than by a path pattern, which would be expanded level by level.
     ``member`` is each file's path relative to ``root``.  A folder that does
     not exist yet is created empty, so a feed can start before its first file.
+    Columns are checked against the header: a file that has them in another
+    order fails the stream, named in the error, and can be loaded with
+    :func:`feedworks.sources.files.read_csv_by_name`.
     """
     _ensure_folder(spark, f"{root.rstrip('/')}/{folder}")
     reader = (
-        spark.readStream.schema(schema).option("header", True)
+        spark.readStream.schema(schema).options(**CSV_TEXT).option("header", True)
+        .option("enforceSchema", False).option("maxFileAge", ANY_AGE)
         .option("recursiveFileLookup", True).option("pathGlobFilter", glob)
     )
     if files_per_batch:

@@ -6,11 +6,11 @@ import re
 LIBRARY = pathlib.Path(__file__).resolve().parent.parent / "feedworks"
 
 # collect() calls on results with a proven bound: the distinct batch numbers
-# of a keyed append, and the first 10 or 20 offending keys or files.
+# of a keyed append, the first confidence levels and the first hundred refused rows.
 BOUNDED_COLLECTS = {
-    "plans/scores.py": 2,
-    "sources/files.py": 1,
-    "plans/population.py": 1,
+    "plans/scores.py": 1,
+    "plans/fires.py": 1,
+    "session.py": 1,
 }
 
 

@@ -75,3 +75,24 @@ def test_quarantine_reasons(spark):
     got = plan.quarantine_meetings(spark.createDataFrame(rows, AS_READ)).collect()
     assert [r.reasons for r in got] == [
         ["missing_id", "missing_author", "missing_created", "end_before_start", "bad_zip"]]
+
+
+def test_quarantine_splits_all_rows_between_two_tables(spark, tmp_path):
+    ok = dt.datetime(2021, 1, 2)
+    rows = [dict.fromkeys(AS_READ.fieldNames()) | {"id": str(i), "authorId": "a", "createdAt": ok, "startAt": ok} for i in range(5)]
+    rows += [dict.fromkeys(AS_READ.fieldNames()) for _ in range(2)]
+    raw = spark.createDataFrame([tuple(r[c] for c in AS_READ.fieldNames()) for r in rows], AS_READ)
+    clean, bad = str(tmp_path / "clean"), str(tmp_path / "bad")
+    assert plan.split_quarantine(raw, clean, bad) == (5, 2)
+    assert spark.read.parquet(clean).count() == 5 and spark.read.parquet(bad).count() == 2
+
+
+def test_merging_deliveries_in_any_split_gives_one_table(spark):
+    at = lambda day: dt.datetime(2021, 1, day)
+    blank = dict.fromkeys(AS_READ.fieldNames())
+    rows = [blank | {"id": str(i % 4), "title": f"t{i}", "createdAt": at(1), "updatedAt": at(1 + i)} for i in range(12)]
+    feed = spark.createDataFrame([tuple(r[c] for c in AS_READ.fieldNames()) for r in rows], AS_READ)
+    want = sorted(r.title for r in plan.merge_versions(None, feed).collect())
+    late = plan.merge_versions(None, feed.where("title > 't5'"))
+    both = plan.merge_versions(plan.merge_versions(late, feed.where("title <= 't5'")), feed.where("title > 't5'"))
+    assert want == sorted(r.title for r in both.collect()) == ["t10", "t11", "t8", "t9"]

@@ -241,7 +241,7 @@ def test_object_store_paths_map_to_arrow_schemes():
     assert path == "/tmp/x y.csv" and type(fs).__name__ == "LocalFileSystem"
 
 
-def test_population_csv_with_swapped_columns_is_refused(spark, tmp_path):
+def test_population_csv_with_swapped_columns_loads_by_name(spark, tmp_path):
     from feedworks.plans import population as pop_plan
 
     path = tmp_path / "population.csv"
@@ -252,10 +252,51 @@ def test_population_csv_with_swapped_columns_is_refused(spark, tmp_path):
         "Population municipale,Population totale,\nCorse,94,2A,Corse-du-Sud,2,,124,\"1\",\"2\",\n",
         encoding="utf-8",
     )
-    with pytest.raises(ValueError, match="population.csv"):
+    row = pop_plan.read_population_csv(spark, str(path)).first()
+    assert (row.region_code, row.region_name, row.dept_code, row.pop_total) == (94, "Corse", "2A", "2")
+    path.write_text("Nom de la région,Code région\nCorse,94\n", encoding="utf-8")
+    with pytest.raises(ValueError, match="(?s)population.csv lacks .*Code département"):
         pop_plan.read_population_csv(spark, str(path))
 
 
+def test_csv_export_returns_text_unchanged(spark, tmp_path):
+    texts = [" Fa ", "", None, 'say "hi"', "a\\b", "two\nlines", "x,y", "\t", '\\"', "é"]
+    df = spark.createDataFrame(list(enumerate(texts)), SMALL)
+    sinks.write_single_csv(df, str(tmp_path / "csv"))
+    back = sinks.read_single_csv(spark, str(tmp_path / "csv"), SMALL)
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_damage_within_a_zip_member_names_the_archive(spark, tmp_path):
+    for name in ("good", "bad"):
+        with zipfile.ZipFile(tmp_path / f"{name}.zip", "w", zipfile.ZIP_DEFLATED) as zf:
+            zf.writestr("m.csv", "a,b\n" + "".join(f"{i},text {i * 7919}\n" for i in range(5000)))
+    raw = bytearray((tmp_path / "bad.zip").read_bytes())
+    raw[len(raw) // 2 : len(raw) // 2 + 20] = b"\x00" * 20
+    (tmp_path / "bad.zip").write_bytes(raw)
+    with pytest.raises(Exception, match="bad.zip"):
+        archives.read_zipped_csv(spark, str(tmp_path), SMALL).count()
+
+
+def test_every_incomplete_csv_file_is_reported(spark, tmp_path):
+    for i in range(25):
+        _write(str(tmp_path / "tree" / f"f{i:02d}.csv"), "a\n1\n")
+    with pytest.raises(ValueError) as error:
+        files.read_csv_by_name(spark, str(tmp_path / "tree"), SMALL)
+    assert all(f"f{i:02d}.csv lacks b" in str(error.value) for i in range(25))
+
+
+def test_failed_append_leaves_the_table_unchanged(spark, score_db):
+    url, table, props = score_db
+    rows = spark.createDataFrame([("a", "b", i, 1) for i in range(40)], "fname string, lname string, id long, score int")
+    assert sinks.append_jdbc(rows, url, table, props) == 40
+    # The last id is already stored, so the database refuses the insert midway.
+    more = spark.createDataFrame([("a", "b", i, 1) for i in range(100, 60 - 21, -1)] + [("a", "b", 39, 1)], rows.schema).repartition(6)
+    with pytest.raises(Exception, match="(?i)duplicate|constraint|key"):
+        sinks.append_jdbc(more, url, table, props)
+    assert jdbc.read_jdbc(spark, url, table, props).count() == 40
+
+
 def test_header_names_are_parsed_as_csv(spark, tmp_path):
     root = str(tmp_path / "tree")
     _write(f"{root}/q.csv", 'a,"b, with comma"\n1,x\n')
