@@ -35,7 +35,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 _INLINE = frozenset("a abbr b bdi bdo cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CLOSED_BY_SAME = frozenset("p li dt dd tr td th option".split())
+_CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 #: Tags, and words in class, id or role, that mark what surrounds an article.
 _AROUND = frozenset(
     "nav menu footer aside sidebar ad ads advert advertisement banner promo sponsor sponsored cookie cookies consent notice popup modal"
@@ -78,9 +78,12 @@ def page_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    def shut(tag: str) -> None:
+    def shut(tag: str, implied: bool = False) -> None:
+        """Close the nearest open ``tag``; where no end tag says so, only one that no other block stands in."""
         nonlocal links
         for i in range(len(open_tags) - 1, -1, -1):
+            if implied and open_tags[i][0] not in (tag, "p") and open_tags[i][0] not in _INLINE:
+                return
             if open_tags[i][0] == tag:
                 links -= sum(t == "a" for t, _ in open_tags[i:])
                 del open_tags[i:]
@@ -103,8 +106,10 @@ def page_blocks(page: str) -> list[Block]:
         if token["close"]:
             shut(tag)
         elif tag not in _VOID and not token["rest"].endswith("/"):
+            if tag not in _INLINE:
+                shut("p", implied=True)
             if tag in _CLOSED_BY_SAME:
-                shut(tag)
+                shut(tag, implied=True)
             open_tags.append((tag, _place(tag, token["rest"], open_tags[-1][1] if open_tags else "")))
             links += tag == "a"
     parts.append(page[at:])
@@ -120,12 +125,15 @@ _INDEX = {name: i for i, name in enumerate(_FEATURES)}
 def _block_features(blocks: list[Block], markup: bool = True) -> list[list[int]]:
     rows = []
     for i, block in enumerate(blocks):
+        # A telling container says more than the text: a reader's comment can read like an article.
+        if markup and block.place:
+            rows.append([_INDEX["bias"], _INDEX[block.place]])
+            continue
         words = block.text.count(" ") + 1
         kind = "heading" if re.fullmatch("h[1-6]", block.tag) else {"p": "paragraph", "li": "item"}.get(block.tag, "other")
         names = ["bias", kind, f"words{min(5, int(math.log2(words)))}", f"links{min(3, 4 * block.linked // max(1, len(block.text)))}"]
         names += ["sentence"] * (block.text[-1] in ".!?…\"»”") + ["rights"] * ("©" in block.text)
         names += ["first"] * (i == 0) + ["last"] * (i == len(blocks) - 1)
-        names += [block.place] * (markup and bool(block.place))
         rows.append([_INDEX[n] for n in names])
     return rows
 

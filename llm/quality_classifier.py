@@ -122,11 +122,14 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int
     return Trees(*(np.stack(x) for x in zip(*found, strict=True)), start)
 
 
-@F.arrow_udf("array<double>")
-def _feature_column(texts: pa.Array) -> pa.Array:
-    rows = text_features(texts)
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel()))
+def _feature_column():
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        rows = text_features(texts)
+        offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel()))
+
+    return features
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: str = "doc_id", text: str = "text") -> Trees:
@@ -138,7 +141,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, label: str = "quality",
     chosen = chosen.orderBy(F.xxhash64(doc_id), doc_id).limit(MAX_TRAINING_ROWS)
     # The sample's size is bounded, so its ids can go to every executor.
     sample = docs.select(doc_id, F.col(text).alias("_text")).join(F.broadcast(chosen), doc_id)
-    found = sample.select("_label", _feature_column("_text").alias("_row")).toPandas()
+    found = sample.select("_label", _feature_column()("_text").alias("_row")).toPandas()
     rows = np.stack(found["_row"]) if len(found) else np.zeros((0, len(_CLASSES) + 6))
     return fit_trees(rows, found["_label"].to_numpy(float))
 
