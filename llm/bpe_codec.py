@@ -63,7 +63,7 @@ class ByteBpe:
     def tables(self) -> dict:
         """What is worth handing to other processes: arrays of a fixed size for each vocabulary."""
         kept = ("_special", "_bytes", "_length", "_start", "_rank", "_left", "_right", "_pair_keys", "_pair_ranks", "_size")
-        return {k: getattr(self, k) for k in (*kept, "_sound", "_steps", "_inner", "_token", "_classes")}
+        return {k: getattr(self, k) for k in (*kept, "_sound", "_steps", "_below", "_token", "_classes")}
 
     def _merge_exactly(self, words: list[str]) -> list[list[int]]:
         if self._exact is None:
@@ -109,22 +109,20 @@ class ByteBpe:
         self._sound[built] = ~self._crossed(self._left[built], self._right[built], self._rank[built])
 
     def _load_trie(self, vocabulary: dict[bytes, int]) -> None:
+        """Nodes for all beginnings of tokens; a step is found by its node and byte in one sorted list."""
         nodes: dict[bytes, int] = {b"": 0}
-        inner: dict[int, int] = {0: 0}
-        edges = []
+        steps = []
         for word in vocabulary:
             at = 0
             for i in range(1, len(word) + 1):
                 below = nodes.get(word[:i])
                 if below is None:
                     below = nodes[word[:i]] = len(nodes)
-                    edges.append((inner.setdefault(at, len(inner)), word[i - 1], below))
+                    steps.append(at * 256 + word[i - 1])
                 at = below
-        self._steps = np.full((len(inner), 256), -1, np.int32)
-        rows, byte, below = np.array(edges).T
-        self._steps[rows, byte] = below
-        self._inner = np.full(len(nodes), -1, np.int32)
-        self._inner[list(inner)] = list(inner.values())
+        # Nodes are numbered as their steps are listed, so the order gives the node.
+        order = np.argsort(steps)
+        self._steps, self._below = np.array(steps, np.int32)[order], (order + 1).astype(np.int32)
         self._token = np.full(len(nodes), -1, np.int32)
         for word, token in vocabulary.items():
             self._token[nodes[word]] = token
@@ -167,12 +165,13 @@ class ByteBpe:
             token, after = np.full(len(at), -1, np.int64), at.copy()
             walk, place, node = np.arange(len(at)), at.copy(), np.zeros(len(at), np.int32)
             while len(walk):
-                node = self._steps[self._inner[node], data[place]]
+                step = node * 256 + data[place]
+                found = np.minimum(np.searchsorted(self._steps, step), len(self._steps) - 1)
+                node = np.where(self._steps[found] == step, self._below[found], -1)
                 place = place + 1
                 accepted = (node >= 0) & (self._token[node] >= 0)
                 token[walk[accepted]], after[walk[accepted]] = self._token[node[accepted]], place[accepted]
                 go = (node >= 0) & (place < end[span[walk]])
-                go[go] = self._inner[node[go]] >= 0
                 walk, place, node = walk[go], place[go], node[go]
             tokens.append(token)
             owners.append(span)
