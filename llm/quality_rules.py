@@ -8,8 +8,9 @@ from their group's centre by Mahalanobis distance are rejected.
 
 Everything is DataFrame and SQL work.  Statistics need one pass over the texts
 without a shuffle; the steps aggregate the few numbers kept for each text, with
-partial sums before the shuffle, so a source with a third of all rows is no
-hot spot.
+partial sums before the shuffle.  The estimates, one row for each group, are
+broadcast while the counted groups are few enough, so a source with a third of
+all rows stays spread over all tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
+#: Most groups whose estimates, some 200 bytes each, are sent to every executor.
+MAX_BROADCAST_GROUPS = 100_000
 
 #: The vector's parts, each with the least spread that it is given: below it, differences are no sign of junk.
 FEATURES = {
@@ -129,19 +132,21 @@ def _judge(rows: DataFrame, groups: tuple[str, ...], names: list[str], cutoff: f
     factor = {(i, j): f"l{i}{j}" for i in range(len(names)) for j in range(i + 1)}
     centre = [f"m{i}" for i in range(len(names))]
     sound = rows.where(~F.col("base_failed")).select(*keys, *names)
+    few = sound.select(*keys).distinct().count() <= MAX_BROADCAST_GROUPS
+    each = F.broadcast if few else lambda table: table  # every table below has one row for each group
     # The start: vectors near the group's medians, each part by itself.
     spans = sound.groupBy(*keys).agg(*[F.percentile_approx(n, F.array(F.lit(0.25), F.lit(0.75)), F.lit(1000)).alias(f"_q{i}") for i, n in enumerate(names)])
-    near = sound.join(spans, keys)
+    near = sound.join(each(spans), keys)
     for i, name in enumerate(names):
         near = near.where(F.col(name).between(F.col(f"_q{i}")[0] - 1e-9, F.col(f"_q{i}")[1] + 1e-9))
     floors = list(FEATURES.values())
     medians = sound.groupBy(*keys).agg(*[F.percentile_approx(n, 0.5, F.lit(1000)).alias(n) for n in names])
     estimate = materialize(_estimates(near.select(*keys, *names).unionByName(medians), keys, names, floors), "estimates")
     for _ in range(steps):
-        measured = sound.join(estimate, keys).withColumn("_d", _distance(names, factor, centre))
+        measured = sound.join(each(estimate), keys).withColumn("_d", _distance(names, factor, centre))
         half = measured.groupBy(*keys).agg(F.percentile_approx("_d", 0.5, F.lit(1000)).alias("_half"))
-        nearest = measured.join(half, keys).where(F.col("_d") <= F.col("_half"))
+        nearest = measured.join(each(half), keys).where(F.col("_d") <= F.col("_half"))
         estimate = materialize(_estimates(nearest, keys, names, floors), "estimates")
-    judged = rows.join(estimate, keys, "left").withColumn("distance", F.when(~F.col("base_failed"), _distance(names, factor, centre)))
+    judged = rows.join(each(estimate), keys, "left").withColumn("distance", F.when(~F.col("base_failed"), _distance(names, factor, centre)))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
     return judged.withColumn("kept", kept).drop(*keys, *centre, *factor.values())
