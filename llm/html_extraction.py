@@ -217,9 +217,11 @@ def train_extractor(pages: DataFrame, page_id: str = "page_id", html: str = "htm
 
     Without any such page it falls back to plain weights for containers and links.
     """
-    telling = pages.where(F.col(html).rlike(r"(?i)<(article|main)\b")).select(html)
-    sample = telling.orderBy(F.xxhash64(page_id), F.xxhash64(html)).limit(MAX_TRAINING_PAGES).toPandas()
-    return fit_field(labelled_pages(sample[html].tolist()))
+    telling = pages.where(F.col(html).rlike(r"(?i)<(article|main)\b")).select(F.xxhash64(page_id, html).alias("_key"), F.col(html).alias("_page"))
+    # Only hashes are ranked; whole pages move for the chosen ones alone, whose number is bounded.
+    chosen = telling.select("_key").distinct().orderBy("_key").limit(MAX_TRAINING_PAGES)
+    sample = telling.join(F.broadcast(chosen), "_key").dropDuplicates(["_key"]).orderBy("_key").toPandas()
+    return fit_field(labelled_pages(sample["_page"].tolist()))
 
 
 def extract_text(pages: DataFrame, field: Field, html: str = "html", name: str = "text") -> DataFrame:
