@@ -228,8 +228,17 @@ def _verify(limits: list[int], threshold: float):
 
 
 def _read_sets(text: str):
+    """The shingles of each set, once a task however many copies it reads."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
+            new = []
+            for row, key in enumerate(batch.column("set_hash").to_pylist()):
+                if key not in seen:
+                    seen.add(key)
+                    new.append(row)
+            batch = batch.take(pa.array(new, pa.int64()))
             for a, b in chunks(batch.column(text)):
                 rows = batch.slice(a, b - a)
                 shingles, bounds = shingle_sets(rows.column(text))
@@ -279,7 +288,9 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", thr
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     grouped = groups.join(sizes, "component").withColumnRenamed("node", "set_hash").join(values.drop("bands"), "set_hash")
     wanted = grouped.select("text_hash", "set_hash")
-    shingles = keyed.select("text_hash", "_text").join(wanted, "text_hash").dropDuplicates(["text_hash"]).mapInArrow(_read_sets("_text"), "set_hash long, shingles binary")
+    # Copies are dropped after this join, not by its key, so that Spark may split a text that very many rows share.
+    texts = keyed.select("text_hash", "_text").join(wanted, "text_hash").select("set_hash", "_text")
+    shingles = texts.mapInArrow(_read_sets("_text"), "set_hash long, shingles binary").dropDuplicates(["set_hash"])
     blocks = _in_blocks(grouped.join(shingles, "set_hash"), "component", "size").select("group", "side", "set_hash", "copies", "values", "shingles")
     links = blocks.repartition("group").sortWithinPartitions("group").mapInArrow(_verify(limits, threshold), "a long, b long, links long")
     links = materialize(links, "links")
