@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.operators.summaries import join_groups
 from feedworks.session import drop_scratch, materialize, write_scratch
 
 
@@ -29,10 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         down = spark.read.parquet(path)
         both = down.unionByName(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = join_groups(both.where("v > u"), least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         up = _downward(larger)
         least = up.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = up.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        smaller = join_groups(up, least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         after = write_scratch(_downward(smaller.unionByName(least.withColumnRenamed("m", "v"))), "edges")
         drop_scratch(spark, path)  # no plan reads the round before any more
         path, before = after, state

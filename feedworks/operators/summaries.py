@@ -11,6 +11,17 @@ def count_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined to ``groups``, a table aggregated by ``key``, such that a hot key can be split.
+
+    Spark only splits a crowded partition whose two sides were shuffled for the
+    join itself.  An aggregate by the same key would be reused as it lies, so the
+    key's hash joins as well; the small aggregate then moves once more.
+    """
+    with_hash = [df.withColumn("_key_hash", F.xxhash64(key)) for df in (rows, groups)]
+    return with_hash[0].join(with_hash[1], [key, "_key_hash"], how).drop("_key_hash")
+
+
 def top_k(df: DataFrame, order: list[Column], k: int | None) -> DataFrame:
     """Sort by ``order`` and keep the first ``k`` rows (all when ``k`` is None).
 

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from feedworks.operators.keyed import key_conflicts, latest_per_key, pick_per_key, upsert
-from feedworks.operators.summaries import count_by, shares, top_k, with_reasons
+from feedworks.operators.summaries import count_by, join_groups, shares, top_k, with_reasons
 from feedworks.plans import fires as fire_plan
 
 
@@ -97,3 +97,24 @@ def test_hashed_sample_is_reproducible_and_about_the_right_size(spark):
     assert abs(n - 2000) < 4 * (200_000 * 0.01 * 0.99) ** 0.5
     other = fire_plan.hashed_sample(df, 0.01, 7)
     assert sorted(r[0] for r in other.collect()) != sorted(r[0] for r in one.collect())
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_groups(spark, tmp_path):
+    settings = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        spark.range(400_000).selectExpr("if(id % 3 = 0, 7, id) k", "id * 7919 % 1000003 v").repartition(16).write.parquet(str(tmp_path / "rows"))
+        rows = spark.read.parquet(str(tmp_path / "rows"))
+        joined = join_groups(rows, rows.groupBy("k").agg(F.count("*").alias("n")), "k").where("(n > 100000) = (k = 7)")
+        assert len(joined.collect()) == 400_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
