@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.operators.components import connected_components
+from feedworks.operators.summaries import join_groups
 from feedworks.session import materialize
 from llm.word_arrays import PUNCTUATION, chunks, mix, split_words, spread, window_hashes
 
@@ -280,13 +281,13 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", thr
 
     bands = values.select("set_hash", F.explode("bands").alias("band"))
     common = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = _in_blocks(bands.join(common, "band"), "band", "size").select("group", "side", "set_hash")
+    members = _in_blocks(join_groups(bands, common, "band"), "band", "size").select("group", "side", "set_hash")
     compared = members.join(values.select("set_hash", "values"), "set_hash")
     ties = compared.repartition("group").sortWithinPartitions("group").mapInArrow(_tie(limits), "a long, b long")
     groups = materialize(connected_components(ties), "groups")
 
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    grouped = groups.join(sizes, "component").withColumnRenamed("node", "set_hash").join(values.drop("bands"), "set_hash")
+    grouped = join_groups(groups, sizes, "component").withColumnRenamed("node", "set_hash").join(values.drop("bands"), "set_hash")
     wanted = grouped.select("text_hash", "set_hash")
     # Copies are dropped after this join, not by its key, so that Spark may split a text that very many rows share.
     texts = keyed.select("text_hash", "_text").join(wanted, "text_hash").select("set_hash", "_text")
@@ -302,7 +303,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", thr
     rows = keyed.select(doc_id, "text_hash").join(own, "text_hash", "left")
     rows = rows.withColumn("_class", F.coalesce("component", "set_hash"))
     names = rows.where("_class IS NOT NULL").groupBy("_class").agg(F.min(doc_id).alias("class_id"))
-    return rows.join(names, "_class", "left").select(
+    return join_groups(rows, names, "_class", "left").select(
         doc_id,
         "text_hash",
         F.coalesce("class_id", doc_id).alias("class_id"),

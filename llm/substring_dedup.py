@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.operators.summaries import join_groups
 from llm.word_arrays import Words, chunks, mix, split_words, spread, window_hashes
 
 _FOUND = "window long, text_hash long, place int, times int"
@@ -184,7 +185,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, text: str = "text") -> Dat
     found = _repeated(keyed.select("text_hash", text).mapInArrow(first, _FOUND))
     for level, (length, second) in enumerate(zip(lengths, lengths[1:], strict=False)):
         # Whole rows join here as they do below, so Spark moves the texts once for all levels.
-        found = _repeated(keyed.join(found, "text_hash").mapInArrow(_next_level(text, length, second, level == 0), _FOUND))
-    judged = keyed.join(found, "text_hash", "left").withColumn("_cut", _remover(window)(F.col(text), F.col("_places")))
+        found = _repeated(join_groups(keyed, found, "text_hash").mapInArrow(_next_level(text, length, second, level == 0), _FOUND))
+    judged = join_groups(keyed, found, "text_hash", "left").withColumn("_cut", _remover(window)(F.col(text), F.col("_places")))
     names = ["n_words", "n_removed", "kept"]
     return judged.withColumns({n: F.col(f"_cut.{n}") for n in names}).drop("_cut", "_places", "text_hash")
