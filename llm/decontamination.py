@@ -26,7 +26,7 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def _fingerprints(grams: str) -> Column:
-    """The smallest gram hash of each window, with the first window of every run that shares it."""
+    """The smallest gram hash of each window."""
     picks = ", ".join(f"{grams}[i + {k}]" if k else f"{grams}[i]" for k in range(WINDOW - GRAM + 1))
     smallest = f"transform(sequence(0, size({grams}) - {WINDOW - GRAM + 1}), i -> least({picks}))"
     return F.expr(f"CASE WHEN size({grams}) > {WINDOW - GRAM} THEN {smallest} ELSE array() END")
@@ -73,8 +73,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     texts = _bounded(windows.select("window", "items"))
 
     read = docs.select(F.col(doc_id).alias("_id"), F.xxhash64(text).alias("text_hash"), words_of(lower_ascii(F.col(text)), PLAIN_WORD).alias("_words"))
-    grams = read.withColumn("_grams", gram_hashes("_words", GRAM)).withColumn("_least", _fingerprints("_grams")).drop("_grams")
-    runs = "filter(transform(_least, (h, i) -> struct(h, i, {w} AS n)), x -> x.i = 0 OR _least[greatest(x.i - 1, 0)] != x.h)".format(w=WINDOW)
+    grams = read.withColumn("_grams", gram_hashes("_words", GRAM)).withColumn("_least", _fingerprints("_grams"))
+    # A window is marked where the last place of its smallest gram is new: no more than six windows share a place, however often the gram comes again.
+    new = f"x.i = 0 OR _least[greatest(x.i - 1, 0)] != x.h OR _grams[x.i + {WINDOW - GRAM}] = x.h"
+    runs = f"filter(transform(_least, (h, i) -> struct(h, i, {WINDOW} AS n)), x -> {new})"
     whole = "transform(sequence(0, size(_words) - {n}), i -> struct(xxhash64(array_join(slice(_words, i + 1, {n}), ' ')) AS h, i, {n} AS n))"
     others = [f"CASE WHEN size(_words) >= {n} THEN {whole.format(n=n)} ELSE array() END" for n in sorted(short)]
     # One more mark without a hash keeps documents without any hit.
@@ -92,13 +94,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     shared = marked.join(marks.withColumn("_shared", F.lit(True)), ["fingerprint", "length"], "left").where("_shared OR _at < 0")
     # The windows that can have this fingerprint begin here or up to five words on.
     steps = F.when(F.col("_at") < 0, F.array(F.lit(0))).when(F.col("length") < WINDOW, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(WINDOW - GRAM)))
-    spans = shared.withColumn("_step", F.explode(steps)).select(
+    part = F.slice("_near", F.col("_step") + 1, F.col("length"))
+    # Past the text's last window only fewer words are left, which could equal a shorter item.
+    spans = shared.withColumn("_step", F.explode(steps)).where(F.size(part) == F.col("length")).select(
         "_id",
         "text_hash",
         "_size",
         (F.col("_at") + F.col("_step")).cast("long").alias("_from"),
         "length",
-        F.array_join(F.slice("_near", F.col("_step") + 1, F.col("length")), " ").alias("window"),
+        F.array_join(part, " ").alias("window"),
     )
     hits = spans.join(texts, "window", "left").where("items IS NOT NULL OR _size IS NOT NULL")
     found = hits.groupBy("_id", "text_hash").agg(

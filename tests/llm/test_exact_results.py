@@ -33,9 +33,7 @@ def _plain(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(upper))
 
 
-def test_passages_match_brute_force(spark):
-    items = [_text(30) for _ in range(4)] + ["sun moon", "River", "", _text(10)]
-    texts = [_text(40) + ". " + " ".join(items[i % 4].split()[i : i + 12]).upper() + "! " + _text(9, ["zig", "zag", "sun", "moon"]) for i in range(15)] + [None, ""]
+def _check_passages(spark, items, texts):
     windows = {}
     for i, item in enumerate(items):
         words = _plain(item)
@@ -55,6 +53,21 @@ def test_passages_match_brute_force(spark):
         assert (found[i].n_words, found[i].n_hit, set(found[i]["items"])) == (len(words), len(hit), ids)
 
 
+def test_passages_match_brute_force(spark):
+    items = [_text(30) for _ in range(4)] + ["sun moon", "River", "", _text(10)]
+    texts = [_text(40) + ". " + " ".join(items[i % 4].split()[i : i + 12]).upper() + "! " + _text(9, ["zig", "zag", "sun", "moon"]) for i in range(15)] + [None, ""]
+    _check_passages(spark, items, texts)
+
+
+def test_passages_in_text_that_repeats_words_match_brute_force(spark):
+    periods = [" ".join(f"{w}{k}" for k in range(size)) for size in range(1, 8) for w in ("ba", "du", "ki")]
+    tails = [f"this is the final answer {i}" for i in range(len(periods))]
+    items = [" ".join(p.split() * 10) for p in periods[::2]] + [" ".join((p.split() * 5)[:5]) + " " + t for p, t in zip(periods, tails, strict=True)]
+    items += ["no " * 10, "no " * 7]
+    texts = [" ".join((p.split() * 30)[:30]) + " " + " ".join((p.split() * 5)[:5]) + " " + t for p, t in zip(periods, tails, strict=True)]
+    _check_passages(spark, items, [*texts, "no " * 100, "no " * 12])
+
+
 @pytest.mark.parametrize("window", [3, 35, 50])
 def test_repeated_windows_match_brute_force(spark, window):
     shared = _text(70)
