@@ -312,11 +312,13 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", thr
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each class of near copies: that with the smallest id.
+    """``docs`` with one row of each class of near copies: that with the smallest id.
 
-    Rows that repeat an id and its text count as one document.  All texts
+    Of rows that share this id, or if all ids are null, one stays.  All texts
     without words stay.
     """
-    found = near_copies(docs, doc_id, text)
-    others = found.where(~F.col("class_id").eqNullSafe(F.col(doc_id))).select(F.col(doc_id).alias("_id"), F.col("text_hash").alias("_hash"))
-    return docs.join(others, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left_anti")
+    # Written, so that a row keeps its number however often the table is read.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    keyed = rows.select(F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "_row").alias("_key"), F.col(text).alias("_text"))
+    others = near_copies(keyed, "_key", "_text").where("class_id._row != _key._row").select("_key._row")
+    return rows.join(others, "_row", "left_anti").drop("_row")

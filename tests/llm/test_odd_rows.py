@@ -46,3 +46,11 @@ def test_pipeline_stages_keep_columns_of_odd_tables(spark, odd_docs, tmp_path):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, table, str(tmp_path)).columns == docs.columns
             stage(spark, table, str(tmp_path)).collect()
+
+
+def test_pipeline_keeps_one_text_of_repeated_rows(spark):
+    long = [" ".join(f"{w}{i}" for i in range(60)) for w in "abcd"]
+    rows = [(1, long[0]), (1, long[0]), (2, long[1]), (2, long[1] + " more"), (None, long[2]), (None, long[2]), (4, long[3]), (3, long[3]), (None, long[3]), (5, ""), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    kept = corpus_pipeline.cut_repeated_passages(spark, corpus_pipeline.keep_one_copy(spark, docs, ""), "").collect()
+    assert sorted((r.text.removesuffix(" more"), r.doc_id or 0) for r in kept) == [("", 5), ("", 5), (long[0], 1), (long[1], 2), (long[2], 0), (long[3], 3)]
