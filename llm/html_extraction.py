@@ -7,7 +7,8 @@ all blocks of a page at once which of them belong to the article.
 Pages whose markup names their parts label themselves: blocks nearest to an
 article or main element are text, those nearest to menus, notices and the like
 are not.  Every such page also trains once without the features of its
-containers, so that pages without telling markup are judged by their text.
+containers, so that pages without telling markup are judged by their text, and
+once with its texts' features in reverse order, so that containers keep their weight.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import html as html_entities
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -48,25 +50,62 @@ _ARTICLE = frozenset("article main content post entry story".split())
 class Block(NamedTuple):
     text: str
     place: str  # "article", "around" or "" by the nearest telling container
+    wrapped: bool  # whether a container further out is named like an article's surroundings
     tag: str
     linked: int  # characters within links
 
 
-def _place(tag: str, rest: str, above: str) -> str:
+#: Telling containers from the outermost in: what each says, and where on the page it begins.
+Containers = tuple[tuple[str, int], ...]
+
+
+def _within(tag: str, rest: str, above: Containers, at: int) -> Containers:
+    """``above`` with what an element's names say, and then its tag, which counts for more."""
     if tag in ("html", "body"):
         return above
     names = {w for m in _NAMES.finditer(rest) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if "=" in rest else set()
-    if tag in _AROUND or names & _AROUND or (tag == "header" and above != "article"):
-        return "around"
-    # An article within comments or a sidebar is part of them.
-    return "article" if (tag in _ARTICLE or names & _ARTICLE) and above != "around" else above
+    if names & _AROUND:
+        above += (("around", at),)
+    elif names & _ARTICLE and tag not in _AROUND:
+        above += (("article", at),)
+    if tag in _AROUND or (tag == "header" and (not above or above[-1][0] != "article")):
+        return (*above, ("around", at))
+    return (*above, ("article", at)) if tag in ("article", "main") else above
+
+
+def _places(containers: list[Containers], sizes: list[int]) -> list[tuple[str, bool]]:
+    """Each block's ``place`` and ``wrapped``, judged by all blocks of the page and their ``sizes``.
+
+    What holds the whole page surrounds no article.  An article within comments or
+    a sidebar is part of them, unless it is the page's longest or all articles of
+    the page stand in such containers.
+    """
+    shared = set(containers[0]).intersection(*containers) if containers else set()
+    own = [[(kind, at) for kind, at in c if kind == "article" or (kind, at) not in shared] for c in containers]
+    articles, lengths, free = [], Counter(), False
+    for held, size in zip(own, sizes, strict=True):
+        last = max((i for i, (kind, _) in enumerate(held) if kind == "around"), default=-1)
+        article = held[last + 1][1] if last + 1 < len(held) else None
+        articles.append(article)
+        if article is not None:
+            lengths[article] += size
+            free |= last < 0
+    longest = max(lengths, key=lengths.__getitem__, default=None)
+    places = []
+    for held, every, article in zip(own, containers, articles, strict=True):
+        place = held[-1][0] if held else ""
+        if free and article != longest and any(kind == "around" for kind, _ in held):
+            place = "around"
+        places.append((place, any(kind == "around" for kind, _ in every[:-1])))
+    return places
 
 
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with references decoded and white space as single spaces."""
     blocks: list[Block] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, str]] = []
+    open_tags: list[tuple[str, Containers]] = []
+    containers: list[Containers] = []
     linked = links = 0
 
     def finish() -> None:
@@ -74,7 +113,8 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join(html_entities.unescape("".join(parts)).split())
         if text:
             block_tag = next((t for t, _ in reversed(open_tags) if t not in _INLINE), "")
-            blocks.append(Block(text, open_tags[-1][1] if open_tags else "", block_tag, linked))
+            blocks.append(Block(text, "", False, block_tag, linked))
+            containers.append(open_tags[-1][1] if open_tags else ())
         parts.clear()
         linked = 0
 
@@ -110,30 +150,31 @@ def page_blocks(page: str) -> list[Block]:
                 shut("p", implied=True)
             if tag in _CLOSED_BY_SAME:
                 shut(tag, implied=True)
-            open_tags.append((tag, _place(tag, token["rest"], open_tags[-1][1] if open_tags else "")))
+            open_tags.append((tag, _within(tag, token["rest"], open_tags[-1][1] if open_tags else (), at)))
             links += tag == "a"
     parts.append(page[at:])
     finish()
-    return blocks
+    return [b._replace(place=place, wrapped=wrapped) for b, (place, wrapped) in zip(blocks, _places(containers, [len(b.text) for b in blocks]), strict=True)]
 
 
-_FEATURES = ["bias", "article", "around", "heading", "paragraph", "item", "other", *[f"words{i}" for i in range(6)], *[f"links{i}" for i in range(4)]]
+_FEATURES = ["bias", "article", "around", "wrapped", "heading", "paragraph", "item", "other", *[f"words{i}" for i in range(6)], *[f"links{i}" for i in range(4)]]
 _FEATURES += ["sentence", "rights", "first", "last"]
 _INDEX = {name: i for i, name in enumerate(_FEATURES)}
 
 
-def _block_features(blocks: list[Block], markup: bool = True) -> list[list[int]]:
+def _block_features(blocks: list[Block], markup: bool = True, wording: bool = True) -> list[list[int]]:
+    """Features of each block's containers (``markup``) and of its text (``wording``)."""
     rows = []
     for i, block in enumerate(blocks):
-        # A telling container says more than the text: a reader's comment can read like an article.
-        if markup and block.place:
-            rows.append([_INDEX["bias"], _INDEX[block.place]])
+        places = [block.place] * bool(block.place) + ["wrapped"] * block.wrapped if markup else []
+        if not wording:
+            rows.append([_INDEX[n] for n in ["bias", *places]])
             continue
         words = block.text.count(" ") + 1
         kind = "heading" if re.fullmatch("h[1-6]", block.tag) else {"p": "paragraph", "li": "item"}.get(block.tag, "other")
         names = ["bias", kind, f"words{min(5, int(math.log2(words)))}", f"links{min(3, 4 * block.linked // max(1, len(block.text)))}"]
         names += ["sentence"] * (block.text[-1] in ".!?…\"»”") + ["rights"] * ("©" in block.text)
-        names += ["first"] * (i == 0) + ["last"] * (i == len(blocks) - 1)
+        names += ["first"] * (i == 0) + ["last"] * (i == len(blocks) - 1) + places
         rows.append([_INDEX[n] for n in names])
     return rows
 
@@ -202,13 +243,20 @@ def fit_field(pages: list[tuple[list[list[int]], list[bool]]], steps: int = 150,
 
 
 def labelled_pages(pages: list[str]) -> list[tuple[list[list[int]], list[bool]]]:
-    """Training chains from pages whose markup names an article, with and without their containers' features."""
+    """Training chains from pages whose markup names an article.
+
+    Each page comes whole, without its containers' features, and with its texts'
+    features in reverse order.  The last teaches that a telling container says more
+    than the text: a reader's comment can read like an article.
+    """
     found = []
     for page in pages:
         blocks = page_blocks(page)
         labels = [b.place == "article" for b in blocks]
         if any(labels):
-            found += [(_block_features(blocks, markup), labels) for markup in (True, False)]
+            texts, places = _block_features(blocks, markup=False), _block_features(blocks, wording=False)
+            turned = [place + text[1:] for place, text in zip(places, texts[::-1], strict=True)]
+            found += [(rows, labels) for rows in (_block_features(blocks), texts, turned)]
     return found
 
 

@@ -173,10 +173,19 @@ def test_article_text_is_found_on_pages_of_other_shapes(spark):
     want = " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
     pages = [f"<body>{MENU}<article>{inner}{part}</article>{part}<script>x='<p>no</p>'</script>" for part in PARTS.values()]
     pages += [f"<body>{MENU}<div><div>{inner}</div></div><footer>Contact</footer>"]
+    pages += [f'<body>{MENU}<div class="layout no-sidebar"><article>{inner}</article></div><footer>Contact</footer>']
+    pages += [f'<body>{MENU}<article class="post category-social">{inner}</article>{PARTS["comments"]}<footer>Contact</footer>']
+    pages += [f"<body><form>{MENU}{part}<footer>Contact</footer></form>" for part in (f"<article>{inner}</article>", f"<div>{inner}</div>")]
+    pages += [f'<body>{MENU}<article>{inner}</article><div class="comments"><article class="comment"><p>I agree with all of this, really.</p></article></div>']
     found = html_extraction.extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string"), field).orderBy("page_id")
     assert [r.text for r in found.collect()] == [want] * len(pages)
 
 
+def test_longest_article_is_not_lost_beside_a_teaser():
+    page = f'<article>Read this too</article><article class="post category-social"><h1>A title</h1><div class="entry"><p>{_text(50)}</p></div></article>'
+    assert [b.place for b in html_extraction.page_blocks(page)] == ["article"] * 3
+
+
 def test_site_rules_and_patterns(spark):
     urls = {
         "https://A.Example.org/en/12?x#y": ("example.org/en/1", "block"),
