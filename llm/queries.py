@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.session import table_path
-from llm import bpe_codec, class_lm, decontamination, html_extraction, jaccard_join, quality_classifier, quality_rules, substring_dedup, token_counts, url_filters
+from llm import bpe_codec, class_lm, decontamination, html_extraction, jaccard_join, nearest_neighbours, quality_classifier, quality_rules, substring_dedup, token_counts, url_filters
 
 #: Texts longer than this many tokens don't fit the model's window.
 TOKEN_LIMIT = 2048
@@ -113,3 +113,9 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether site rules or spam patterns allow or block every page's URL."""
     pages = _table(spark, base_dir, "pages", "page_id", "url")
     return url_filters.filter_urls(pages, SITE_RULES, list(url_filters.SPAM_PATTERNS)).select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = _table(spark, base_dir, "embeddings", "vec_id", "embedding")
+    return nearest_neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)
