@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.session import table_path
-from llm import bpe_codec, class_lm, decontamination, html_extraction, jaccard_join, nearest_neighbours, quality_classifier, quality_rules, substring_dedup, token_counts, url_filters
+from llm import bpe_codec, class_lm, decontamination, html_extraction, jaccard_join, nearest_neighbours, quality_classifier, quality_rules, substring_dedup, token_alignment, token_counts, url_filters
 
 #: Texts longer than this many tokens don't fit the model's window.
 TOKEN_LIMIT = 2048
@@ -119,3 +119,13 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = _table(spark, base_dir, "embeddings", "vec_id", "embedding")
     return nearest_neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def token_alignment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common their links are."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        aligned = token_alignment.align_texts(docs, tokenizer_file("byte_bpe_50k.json"), file.read()).drop("text")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
