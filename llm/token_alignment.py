@@ -8,8 +8,10 @@ each pair of id tuples and looked up wherever the same words come again.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Callable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,8 @@ from llm.word_arrays import HashTable, chunks, hash_spans, mix, spread, text_buf
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 #: Longer stretches and windows are too rare to be looked up.
 _LONGEST_KEY = 256
-_MEMORY = 500_000
+_MEMORY = 300_000
+_RUN_BYTES = 4 << 20
 _LINKS = "array<struct<a:int,b:int,times:long>>"
 _COLUMNS = f"n_a long, n_b long, n_groups long, n_links long, groups string, links {_LINKS}"
 
@@ -51,11 +54,14 @@ class _Vocabulary:
         self._known, self._ids, self._first = HashTable(2 * _MEMORY), np.zeros(0, np.int64), np.zeros(1, np.int64)
         self._right = np.zeros(0, bool)
 
-    def ids(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Token ids of all stretches, how many each has, and whether their bytes are the stretch's."""
+    def ids(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, keys: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of all stretches, how many each has, and whether their bytes are the stretch's.
+
+        ``keys`` are the distinct hashes of the stretches, a place of each, and the hash of each stretch.
+        """
         if len(self._right) > _MEMORY:
             self._forget()
-        distinct, one, back = np.unique(keys, return_index=True, return_inverse=True)
+        distinct, one, back = keys
         known, at = self._known.find(distinct)
         new = np.flatnonzero(~known)
         if len(new):
@@ -63,7 +69,7 @@ class _Vocabulary:
             stretches = [raw[a:b] for a, b in zip(start[one[new]].tolist(), end[one[new]].tolist(), strict=True)]
             found = self._encode([s.decode("utf-8", "replace") for s in stretches])
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.fromiter((i for f in found for i in f), np.int64, int(sizes.sum()))
+            ids = np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum()))
             joined = self._data[spread(self._start[ids], self.length[ids])].tobytes()
             ends = np.concatenate([[0], np.cumsum(self.length[ids])])[np.concatenate([[0], np.cumsum(sizes)])].tolist()
             right = np.fromiter((joined[a:b] == s for a, b, s in zip(ends, ends[1:], stretches, strict=False)), bool, len(found))
@@ -76,16 +82,23 @@ class _Vocabulary:
         return self._ids[spread(self._first[at], sizes)], sizes, self._right[at]
 
 
+#: How byte-level tokenizers cut a text before they merge bytes.
+_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 def _byte_vocabulary(tokenizer_json: str) -> _Vocabulary:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+    from tiktoken import Encoding
 
-    tokenizer, byte = Tokenizer.from_str(tokenizer_json), _byte_of_letter()
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
-    tokens = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    return _Vocabulary([bytes(byte.get(c, 63) for c in t) for t in tokens], lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    file, byte = json.loads(tokenizer_json), _byte_of_letter()
+    tokens = sorted(file["model"]["vocab"], key=file["model"]["vocab"].get)
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in file["model"]["merges"]]
+    if file["normalizer"] or file["pre_tokenizer"]["type"] != "ByteLevel" or tokens[256 : 256 + len(merged)] != merged:
+        raise ValueError("not a byte-level tokenizer whose ids follow its merges")
+    special = {t["content"] for t in file["added_tokens"]}
+    data = [t.encode() if t in special else bytes(byte[c] for c in t) for t in tokens]
+    ranks = {d: i for i, (t, d) in enumerate(zip(tokens, data, strict=True)) if t not in special}
+    encode = Encoding("bytes", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return _Vocabulary(data, lambda texts: [encode(t) for t in texts])
 
 
 def _piece_vocabulary(model: bytes) -> _Vocabulary:
@@ -99,25 +112,56 @@ def _piece_vocabulary(model: bytes) -> _Vocabulary:
     return _Vocabulary(tokens, lambda texts: pieces.encode([t[1:] for t in texts], num_threads=1))
 
 
-def _align(a: bytes, b: bytes, first: _Vocabulary, second: _Vocabulary) -> tuple[int, int, str, np.ndarray, np.ndarray]:
-    """Groups and links of one window: their numbers, the groups as text, and distinct id pairs with how often they are linked."""
-    a, b = np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)
-    ends = np.cumsum(first.length[a]), np.cumsum(second.length[b])
-    _, x, y = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-    groups, pairs, times, i, j, links = [], [], [], 0, 0, 0
-    for x, y in zip((x + 1).tolist(), (y + 1).tolist(), strict=True):
-        ours, theirs = a[i:x], b[j:y]
-        groups.append(",".join(map(str, ours.tolist())) + "|" + ",".join(map(str, theirs.tolist())))
-        links += (x - i) * (y - j)
-        if x - i > 1 or y - j > 1:
-            ours, n = np.unique(ours, return_counts=True)
-            theirs, m = np.unique(theirs, return_counts=True)
-            times.append(np.outer(n, m).ravel())
-        else:
-            times.append(np.ones(1, np.int64))
-        pairs.append(((ours << 32)[:, None] | theirs[None, :]).ravel())
-        i, j = x, y
-    return len(groups), links, ";".join(groups), np.concatenate(pairs), np.concatenate(times)
+class _Aligned(NamedTuple):
+    """Alignments of many windows: window w has the pairs from ``first[w]`` to ``first[w + 1]``."""
+
+    groups: np.ndarray  # how many groups each window has
+    links: np.ndarray  # how many pairs of tokens share a group
+    written: list[str]  # the groups as text
+    first: np.ndarray
+    pairs: np.ndarray  # distinct linked id pairs, the first id in the upper half
+    times: np.ndarray  # how often each pair is linked in its window
+
+    def join(self, other: _Aligned) -> _Aligned:
+        arrays = [np.concatenate([x, y]) for x, y in ((self.groups, other.groups), (self.links, other.links))]
+        first = np.concatenate([self.first, self.first[-1] + other.first[1:]])
+        return _Aligned(*arrays, self.written + other.written, first, np.concatenate([self.pairs, other.pairs]), np.concatenate([self.times, other.times]))
+
+
+_NONE = _Aligned(np.zeros(0, np.int64), np.zeros(0, np.int64), [], np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
+def _align(a: np.ndarray, sizes_a: np.ndarray, b: np.ndarray, sizes_b: np.ndarray, first: _Vocabulary, second: _Vocabulary) -> _Aligned:
+    """Aligns windows given end to end, by the bytes at which tokens of both end."""
+    count = len(sizes_a)
+    _, x, y = np.intersect1d(np.cumsum(first.length[a]), np.cumsum(second.length[b]), assume_unique=True, return_indices=True)
+    ours, theirs = np.diff(x, prepend=-1), np.diff(y, prepend=-1)
+    start_a, start_b = x + 1 - ours, y + 1 - theirs
+    window = np.searchsorted(np.cumsum(sizes_a), x, "right")
+    groups = np.bincount(window, minlength=count)
+    links = np.bincount(window, ours * theirs, count).astype(np.int64)
+
+    # Every token of a group with every other: the pair's places follow from its number within the group.
+    size = ours * theirs
+    group = np.repeat(np.arange(len(x)), size)
+    nth = spread(np.zeros(len(x), np.int64), size)
+    pairs = a[start_a[group] + nth // theirs[group]] << 32 | b[start_b[group] + nth % theirs[group]]
+    owner = window[group]
+    order = np.lexsort((pairs, owner))
+    pairs, owner = pairs[order], owner[order]
+    new = np.flatnonzero(np.diff(owner, prepend=-1).astype(bool) | np.diff(pairs, prepend=-1).astype(bool))
+    times = np.diff(np.append(new, len(pairs)))
+
+    # Ids in writing order, each with the mark that follows it.
+    ids = np.concatenate([a, b]).tolist()
+    marks = np.full(len(ids), ",")
+    marks[x], marks[len(a) + y] = "|", ";"
+    side = np.concatenate([np.searchsorted(x, np.arange(len(a))) * 2, np.searchsorted(y, np.arange(len(b))) * 2 + 1])
+    text, marks = np.argsort(side, kind="stable").tolist(), marks.tolist()
+    words = [f"{ids[i]}{marks[i]}" for i in text]
+    ends = np.cumsum(sizes_a + sizes_b).tolist()
+    written = ["".join(words[i:j])[:-1] for i, j in zip([0, *ends], ends, strict=False)]
+    return _Aligned(groups, links, written, np.searchsorted(owner[new], np.arange(count + 1)), pairs[new], times)
 
 
 def _run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -133,7 +177,8 @@ class _Aligner:
 
     def __init__(self, tokenizer_json: str, model: bytes) -> None:
         self.first, self.second = _byte_vocabulary(tokenizer_json), _piece_vocabulary(model)
-        self.windows: dict[tuple[bytes, bytes], tuple] = {}
+        self.places: dict[tuple[bytes, bytes], int] = {}
+        self.seen = _NONE
 
     def run(self, texts: pa.Array) -> pa.RecordBatch:
         """One row of results for each text."""
@@ -151,6 +196,7 @@ class _Aligner:
         long = np.flatnonzero(end - start > _LONGEST_KEY)
         keys[long] = mix(keys[long] + mix(start[long].view(np.uint64) + np.uint64(id(texts) % (1 << 60))))
         owner = np.searchsorted(bounds, start, "right") - 1
+        keys = np.unique(keys, return_index=True, return_inverse=True)
         a, sizes_a, right_a = self.first.ids(data, start, end, keys)
         b, sizes_b, right_b = self.second.ids(data, start, end, keys)
         sound = np.bincount(owner, ~(right_a & right_b), len(usable)) == 0
@@ -164,19 +210,18 @@ class _Aligner:
         long = np.flatnonzero(ends_a - starts_a > _LONGEST_KEY)
         hashes[long] = mix(hashes[long] + long.view(np.uint64))
         _, one, window = np.unique(hashes, return_index=True, return_inverse=True)
-        found = [self._window(a[i:j].tobytes(), b[k:m].tobytes()) for i, j, k, m in zip(*(x[one].tolist() for x in (starts_a, ends_a, starts_b, ends_b)), strict=True)]
+        window = self._look_up(a, b, starts_a[one], ends_a[one], starts_b[one], ends_b[one])[window]
         text = usable[owner_a[starts_a]]
-        total = lambda values, rows: np.bincount(rows, values, count).astype(np.int64)
-        groups, links = (np.fromiter((f[i] for f in found), np.int64, len(found)) for i in (0, 1))
+        total = lambda values: np.bincount(text, values[window], count).astype(np.int64)
         bounds = np.searchsorted(text, np.arange(count + 1)).tolist()
-        parts = [found[w][2] for w in window.tolist()]
+        parts = [self.seen.written[w] for w in window.tolist()]
         written = [";".join(parts[x:y]) for x, y in zip(bounds, bounds[1:], strict=False)]
-        pairs, times, first = self._linked(text, window, found, count)
+        pairs, times, first = self._linked(text, window, count)
         columns = [
             pa.array(np.bincount(usable[owner_a], minlength=count)),
             pa.array(np.bincount(usable[owner_b], minlength=count)),
-            pa.array(total(groups[window], text)),
-            pa.array(total(links[window], text)),
+            pa.array(total(self.seen.groups)),
+            pa.array(total(self.seen.links)),
             pa.array(written, pa.string()),
             pa.ListArray.from_arrays(
                 pa.array(first.astype(np.int32)),
@@ -195,27 +240,29 @@ class _Aligner:
         stop_a, stop_b = anchors + 1, at[anchors] + 1
         return np.concatenate([[0], stop_a])[: len(stop_a)].astype(np.int64), stop_a, np.concatenate([[0], stop_b])[: len(stop_b)].astype(np.int64), stop_b
 
-    def _window(self, a: bytes, b: bytes) -> tuple:
-        found = self.windows.get((a, b))
-        if found is None:
-            found = _align(a, b, self.first, self.second)
-            if len(a) <= 8 * _LONGEST_KEY:
-                if len(self.windows) >= _MEMORY:
-                    self.windows.clear()
-                self.windows[a, b] = found
-        return found
-
-    @staticmethod
-    def _linked(text: np.ndarray, window: np.ndarray, found: list[tuple], count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _look_up(self, a: np.ndarray, b: np.ndarray, starts_a: np.ndarray, ends_a: np.ndarray, starts_b: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
+        """The place of each window's alignment among those seen; new ones are worked out together."""
+        if len(self.places) > _MEMORY:
+            self.places, self.seen = {}, _NONE
+        a_bytes, b_bytes = a.astype(np.int32).tobytes(), b.astype(np.int32).tobytes()
+        bounds = zip(*((4 * x).tolist() for x in (starts_a, ends_a, starts_b, ends_b)), strict=True)
+        known = len(self.places)
+        at = np.fromiter((self.places.setdefault((a_bytes[i:j], b_bytes[k:m]), len(self.places)) for i, j, k, m in bounds), np.int64, len(starts_a))
+        new = np.flatnonzero(np.maximum.accumulate(np.append(known - 1, at))[:-1] < at)
+        if len(new):
+            sizes = (ends_a - starts_a)[new], (ends_b - starts_b)[new]
+            found = _align(a[spread(starts_a[new], sizes[0])], sizes[0], b[spread(starts_b[new], sizes[1])], sizes[1], self.first, self.second)
+            self.seen = self.seen.join(found)
+        return at
+
+    def _linked(self, text: np.ndarray, window: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's distinct id pairs, how often they are linked there, and where each text's begin."""
-        if not found:
+        if not len(text):
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(count + 1, np.int64)
-        seen, often = np.unique(text * len(found) + window, return_counts=True)
-        text, window = np.divmod(seen, len(found))
-        pairs, times = np.concatenate([f[3] for f in found]), np.concatenate([f[4] for f in found])
-        sizes = np.fromiter((len(f[3]) for f in found), np.int64, len(found))
-        at = spread((np.cumsum(sizes) - sizes)[window], sizes[window])
-        text, pairs, times = np.repeat(text, sizes[window]), pairs[at], times[at] * np.repeat(often, sizes[window])
+        first = self.seen.first
+        size = first[window + 1] - first[window]
+        at = spread(first[window], size)
+        text, pairs, times = np.repeat(text, size), self.seen.pairs[at], self.seen.times[at]
         order = np.lexsort((pairs, text))
         text, pairs, times = text[order], pairs[order], times[order]
         new = np.flatnonzero(np.diff(text, prepend=-1).astype(bool) | np.diff(pairs, prepend=-1).astype(bool))
@@ -242,7 +289,7 @@ def align_texts(docs: DataFrame, tokenizer_json: str, piece_model: bytes, text:
         if "aligner" not in own:
             own["aligner"] = _Aligner(*own["files"])
         for batch in batches:
-            for part in [[own["aligner"].run(batch.slice(a, b - a)).to_struct_array() for a, b in chunks(batch)] or [own["aligner"].run(batch).to_struct_array()]]:
+            for part in [[own["aligner"].run(batch.slice(a, b - a)).to_struct_array() for a, b in chunks(batch, _RUN_BYTES)] or [own["aligner"].run(batch).to_struct_array()]]:
                 yield pa.concat_arrays(part)
 
     names = ["n_a", "n_b", "n_groups", "n_links", "groups", "links"]
