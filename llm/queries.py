@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.session import table_path
-from llm import bpe_codec, class_lm, decontamination, html_extraction, jaccard_join, nearest_neighbours, quality_classifier, quality_rules, substring_dedup, token_alignment, token_counts, url_filters
+from llm import bpe_codec, class_lm, collocations, decontamination, html_extraction, jaccard_join, nearest_neighbours, quality_classifier, quality_rules, substring_dedup, token_alignment, token_counts, url_filters
 
 #: Texts longer than this many tokens don't fit the model's window.
 TOKEN_LIMIT = 2048
@@ -129,3 +129,8 @@ def token_alignment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     counted = token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words most belong together."""
+    return collocations.collocations(_table(spark, base_dir, "documents", "lang", "text"))
