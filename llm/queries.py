@@ -125,7 +125,7 @@ def token_alignment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document, and how common their links are."""
     docs = _table(spark, base_dir, "documents", "doc_id", "text")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        aligned = token_alignment.align_texts(docs, tokenizer_file("byte_bpe_50k.json"), file.read()).drop("text")
+        aligned = token_alignment.align_texts(docs, tokenizer_file("byte_bpe_50k.json"), file.read())
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     counted = token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedworks.session import materialize
 from llm.word_arrays import HashTable, chunks, hash_spans, mix, spread, text_buffers
@@ -26,10 +27,9 @@ from llm.word_arrays import HashTable, chunks, hash_spans, mix, spread, text_buf
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 #: Longer stretches and windows are too rare to be looked up.
 _LONGEST_KEY = 256
-_MEMORY = 300_000
-_RUN_BYTES = 4 << 20
+_MEMORY = 100_000
 _LINKS = "array<struct<a:int,b:int,times:long>>"
-_COLUMNS = f"n_a long, n_b long, n_groups long, n_links long, groups string, links {_LINKS}"
+_COLUMNS = StructType.fromDDL(f"n_a long, n_b long, n_groups long, n_links long, groups string, links {_LINKS}")
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -270,7 +270,7 @@ class _Aligner:
 
 
 def align_texts(docs: DataFrame, tokenizer_json: str, piece_model: bytes, text: str = "text") -> DataFrame:
-    """``docs`` with both tokenizers' tokens of each text in aligned groups.
+    """``docs`` without the text, with both tokenizers' tokens of it in aligned groups.
 
     ``tokenizer_json`` is the content of a byte-level tokenizer file and cuts the
     text after a space; ``piece_model`` is that of a piece model, which adds the
@@ -282,18 +282,22 @@ def align_texts(docs: DataFrame, tokenizer_json: str, piece_model: bytes, text:
     Repeated rows stay; input columns of the added names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"files": (tokenizer_json, piece_model)})
+    kept = docs.drop(text, "n_a", "n_b", "n_groups", "n_links", "groups", "links")
 
-    @F.arrow_udf(_COLUMNS)
-    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    names = [*kept.columns, *_COLUMNS.names]
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         if "aligner" not in own:
             own["aligner"] = _Aligner(*own["files"])
         for batch in batches:
-            for part in [[own["aligner"].run(batch.slice(a, b - a)).to_struct_array() for a, b in chunks(batch, _RUN_BYTES)] or [own["aligner"].run(batch).to_struct_array()]]:
-                yield pa.concat_arrays(part)
+            texts, others = batch.column(0), batch.select(range(1, batch.num_columns))
+            for a, b in chunks(texts):
+                found = own["aligner"].run(texts.slice(a, b - a))
+                yield pa.RecordBatch.from_arrays([*others.slice(a, b - a).columns, *found.columns], names=names)
 
-    names = ["n_a", "n_b", "n_groups", "n_links", "groups", "links"]
-    return docs.withColumn("_aligned", align(text)).withColumns({n: F.col(f"_aligned.{n}") for n in names}).drop("_aligned")
+    schema = StructType(kept.schema.fields + _COLUMNS.fields)
+    return docs.select(F.col(text).alias("_text"), *kept.columns).mapInArrow(align, schema)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
