@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedworks.operators.components import connected_components
 from feedworks.operators.summaries import join_groups
-from feedworks.session import materialize
+from feedworks.session import materialize, materialize_only
 from llm.word_arrays import PUNCTUATION, chunks, mix, split_words, spread, window_hashes
 
 SHINGLE = 5
@@ -320,5 +320,5 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     # Written, so that a row keeps its number however often the table is read.
     rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
     keyed = rows.select(F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "_row").alias("_key"), F.col(text).alias("_text"))
-    others = near_copies(keyed, "_key", "_text").where("class_id._row != _key._row").select("_key._row")
+    others = materialize_only(lambda: near_copies(keyed, "_key", "_text").where("class_id._row != _key._row").select("_key._row"), "further-copies")
     return rows.join(others, "_row", "left_anti").drop("_row")

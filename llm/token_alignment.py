@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from feedworks.session import materialize
 from llm.word_arrays import HashTable, chunks, hash_spans, mix, spread, text_buffers
@@ -28,8 +28,9 @@ _MAYBE_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), *range(0x
 #: Longer stretches and windows are too rare to be looked up.
 _LONGEST_KEY = 256
 _MEMORY = 100_000
-_LINKS = "array<struct<a:int,b:int,times:long>>"
-_COLUMNS = StructType.fromDDL(f"n_a long, n_b long, n_groups long, n_links long, groups string, links {_LINKS}")
+_COUNTS = [StructField(name, LongType()) for name in ("n_a", "n_b", "n_groups", "n_links")]
+_LINK = StructType([StructField("a", IntegerType()), StructField("b", IntegerType()), StructField("times", LongType())])
+_COLUMNS = StructType([*_COUNTS, StructField("groups", StringType()), StructField("links", ArrayType(_LINK))])
 
 
 def _byte_of_letter() -> dict[str, int]:
