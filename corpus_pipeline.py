@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.session import materialize, table_path
+from feedworks.session import materialize, materialize_only, table_path
 from llm import bpe_codec, decontamination, jaccard_join, quality_rules, substring_dedup
 from llm.queries import tokenizer_file
 
 
 def keep_sound_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that break a fixed rule or are outliers of their language and source."""
-    return quality_rules.reject_outliers(quality_rules.text_statistics(docs)).where("kept").select(*docs.columns)
+    judged = lambda: quality_rules.reject_outliers(quality_rules.text_statistics(docs))
+    return materialize_only(lambda: judged().where("kept").select(*docs.columns), "sound-texts")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Scratch folders written since :func:`materialize_only` began, if it is at work.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint dir.
 
@@ -35,6 +41,9 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def write_scratch(df: DataFrame, name: str) -> str:
     """Write ``df`` once as Parquet to a new folder under the scratch root; return the folder."""
     path = new_work_dir(df.sparkSession, name)
+    written = _WRITTEN.get()
+    if written is not None:
+        written.append(path)
     df.write.parquet(path)
     return path
 
@@ -48,6 +57,28 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(write_scratch(df, name))
 
 
+def materialize_only(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """:func:`materialize` the table that ``build`` returns, and delete what it wrote on the way.
+
+    For jobs with large intermediate tables: these would otherwise stay as long
+    as the result may still have to be computed from them.
+    """
+    outer = _WRITTEN.get()
+    own: list[str] = []
+    token = _WRITTEN.set(own)
+    try:
+        df = build()
+        path = new_work_dir(df.sparkSession, name)
+        df.write.parquet(path)
+    finally:
+        _WRITTEN.reset(token)
+    for folder in own:
+        drop_scratch(df.sparkSession, folder)
+    if outer is not None:
+        outer.append(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def drop_scratch(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that this job wrote with :func:`write_scratch` in this run.
 
