@@ -28,6 +28,7 @@ from feedworks.jobs._sql import (
 from feedworks.jobs._sql import modis_level as _modis_level_sql
 from feedworks.jobs._sql import viirs_level as _viirs_level_sql
 from feedworks.operators import clustering
+from feedworks.plans import fire_matches
 from feedworks.plans import fires as plan
 from feedworks.session import table_path
 
@@ -343,3 +344,22 @@ c AS (SELECT acq_date, country, count(*) AS detections FROM dets
 r AS (SELECT *, row_number() OVER (PARTITION BY acq_date ORDER BY detections DESC, country ASC)
         AS rank FROM c)
 SELECT acq_date, CAST(rank AS INTEGER) AS rank, country, detections FROM r WHERE rank <= 3"""
+
+
+FIRE_FEED_MATCHES_SQL = """
+WITH points AS (
+  SELECT DISTINCT 'm' AS feed, detection_id, latitude, longitude, acq_date, acq_time FROM modis_detections
+  UNION ALL SELECT DISTINCT 'v', detection_id, latitude, longitude, acq_date, acq_time FROM viirs_detections),
+placed AS (
+  SELECT feed, detection_id, CAST(round(round(latitude, 5) * 100000) AS BIGINT) AS y, CAST(round(round(longitude, 5) * 100000) AS BIGINT) AS x,
+         date_diff('day', DATE '1970-01-01', acq_date) * 1440 + acq_time // 100 * 60 + acq_time % 100 AS t
+  FROM points)
+SELECT m.detection_id, count(v.detection_id) AS viirs_matches, CAST(min(abs(m.t - v.t)) AS INTEGER) AS nearest_minutes
+FROM (SELECT * FROM placed WHERE feed = 'm') m LEFT JOIN (SELECT * FROM placed WHERE feed = 'v') v
+  ON abs(m.y - v.y) <= 5000 AND abs(m.x - v.x) <= 5000 AND abs(m.t - v.t) <= 720
+GROUP BY m.detection_id"""
+
+
+def fire_feed_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many VIIRS detections near each MODIS detection confirm it, and the nearest in time."""
+    return fire_matches.confirmations(modis_table(spark, base_dir), viirs_table(spark, base_dir))

@@ -310,3 +310,20 @@ SELECT id, count(DISTINCT coalesce(updatedAt, createdAt)) AS versions,
        count(DISTINCT title) > 1 AS title_changed,
        count(DISTINCT enabled) > 1 AS enabled_changed
 FROM feed WHERE id IS NOT NULL GROUP BY id"""
+
+
+MEETING_WORDS_PER_DEPARTMENT_SQL = f"""
+WITH {FEED_CTE}, used AS (
+  SELECT DISTINCT id, authorDept, lower(unnest(regexp_extract_all(concat_ws(' ', title, body), '\\p{{L}}+'))) AS word
+  FROM feed WHERE id IS NOT NULL),
+sizes AS (SELECT authorDept, count(DISTINCT id) AS size FROM feed WHERE id IS NOT NULL GROUP BY ALL),
+every AS (SELECT word, count(DISTINCT id) AS n FROM used GROUP BY word),
+total AS (SELECT count(DISTINCT id) AS n FROM feed)
+SELECT u.authorDept, word, count(*) AS meetings, count(*) / any_value(size) / (any_value(every.n) / any_value(total.n)) AS lift
+FROM used u JOIN sizes s ON u.authorDept IS NOT DISTINCT FROM s.authorDept JOIN every USING (word), total
+GROUP BY u.authorDept, word"""
+
+
+def meeting_words_per_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of each department's meetings and how much more common they are there than overall."""
+    return plan.department_words(plan.clean_meetings(raw_meetings(spark, base_dir)))

@@ -268,3 +268,26 @@ def read_meeting_export(spark: SparkSession, path: str, *, time_zone: str | None
     return read_json_lines(
         spark, path, MEETING_SCHEMA, timestamp_format=MEETING_TIMESTAMP_FORMAT, time_zone=time_zone
     )
+
+
+def department_words(feed: DataFrame) -> DataFrame:
+    """How much more common each word is in a department's meetings than in all meetings.
+
+    Words are runs of letters of any script in title and body, in lower case.  A
+    meeting is an ``id``; it uses a word of a department if one of its rows with
+    that ``authorDept`` (NULL is a department too) has it.  Returns ``authorDept``,
+    ``word``, ``meetings`` and ``lift``: the share of the department's meetings
+    that use the word, divided by that of all meetings.
+
+    Each row's words are reduced to distinct ones before they move, and counts are
+    combined within tasks, so a very common word costs one row a task.
+    """
+    found = F.regexp_extract_all(F.concat_ws(" ", "title", "body"), F.lit(r"\p{L}+"), F.lit(0))
+    rows = feed.where("id IS NOT NULL").select("id", "authorDept", F.array_distinct(F.transform(found, F.lower)).alias("_words"))
+    used = rows.select("id", "authorDept", F.explode("_words").alias("word")).distinct()
+    sizes = rows.select("id", "authorDept").distinct().groupBy("authorDept").agg(F.count("*").alias("_size"))
+    overall = used.select("id", "word").distinct().groupBy("word").agg(F.count("*").alias("_all"))
+    everyone = rows.select("id").distinct().agg(F.count("*")).scalar()
+    local = used.groupBy("authorDept", "word").agg(F.count("*").alias("meetings")).join(overall, "word")
+    met = local.join(sizes.withColumnRenamed("authorDept", "_dept"), F.col("authorDept").eqNullSafe(F.col("_dept")))
+    return met.select("authorDept", "word", "meetings", (F.col("meetings") / F.col("_size") / (F.col("_all") / everyone)).alias("lift"))

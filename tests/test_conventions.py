@@ -6,9 +6,11 @@ import re
 LIBRARY = pathlib.Path(__file__).resolve().parent.parent / "feedworks"
 
 # collect() calls on results with a proven bound: the distinct batch numbers
-# of a keyed append, the first confidence levels and the first hundred refused rows.
+# of a keyed append, the first confidence levels, the first hundred refused rows and
+# the delivered months that lost all rows.
 BOUNDED_COLLECTS = {
     "plans/scores.py": 1,
+    "plans/fire_months.py": 1,
     "plans/fires.py": 1,
     "session.py": 1,
 }
