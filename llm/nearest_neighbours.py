@@ -105,7 +105,7 @@ def _leaves(planes: np.ndarray, cuts: np.ndarray, longest: float, dtype):
         for batch in batches:
             vectors = _flat(batch, dtype)[0].reshape(-1, size)
             sides = vectors @ planes.reshape(-1, size).T > cuts.ravel()
-            leaves = (sides.reshape(-1, trees, depth) * (1 << np.arange(depth))).sum(axis=2).astype(np.int64)
+            leaves = (sides.reshape(len(vectors), trees, depth) * (1 << np.arange(depth))).sum(axis=2).astype(np.int64)
             codes = _encode(vectors, longest)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(vectors) + 1, dtype=np.int32) * trees), pa.array(leaves.ravel()))
             yield pa.StructArray.from_arrays([_binaries(codes, np.arange(len(codes) + 1) * codes.shape[1]), lists], ["code", "leaves"])
@@ -113,9 +113,9 @@ def _leaves(planes: np.ndarray, cuts: np.ndarray, longest: float, dtype):
     return place
 
 
-def _best(rows: np.ndarray, near: np.ndarray, sims: np.ndarray, keep: int, order: np.ndarray | None = None) -> np.ndarray:
-    """Places of each row's ``keep`` most similar distinct neighbours; of equal ones, the first in ``order`` counts."""
-    by = np.lexsort((near, rows) if order is None else (order, near, rows))
+def _best(rows: np.ndarray, near: np.ndarray, sims: np.ndarray, keep: int) -> np.ndarray:
+    """Places of each row's ``keep`` most similar distinct neighbours."""
+    by = np.lexsort((-sims, near, rows))
     new = np.ones(len(by), bool)
     new[1:] = (rows[by[1:]] != rows[by[:-1]]) | (near[by[1:]] != near[by[:-1]])
     by = by[new]
@@ -159,7 +159,11 @@ def _merge(keep: int, searching: bool):
             sims = np.concatenate([sims, _flat(found.flatten().field("sims"), np.float32)[0]])
             new = np.arange(len(near)) >= len(fresh)
             marks = np.concatenate([fresh if searching else np.zeros(len(fresh), np.int8), np.ones(len(more), np.int8)])
-            best = _best(rows, near, sims, keep, new)
+            # An entry found again keeps its mark.
+            by = np.lexsort((new, near, rows))
+            first = np.diff(rows[by], prepend=-1).astype(bool) | np.diff(near[by], prepend=-1).astype(bool)
+            marks[by] = marks[by[first]][np.cumsum(first) - 1]
+            best = _best(rows, near, sims, keep)
             bounds = np.searchsorted(rows[best], np.arange(len(batch) + 1))
             columns = [_binaries(x[best], bounds) for x in (near, sims, marks)]
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("code"), *columns], names=["node", "code", "near", "sims", "fresh"])
@@ -340,7 +344,7 @@ def _wanted(keep: int):
 def _graph_nodes(rows: DataFrame, count: int, longest: float, size: int, dtype, keep: int) -> DataFrame:
     """Distinct vectors with their number, home block, code, leaves and smallest ids."""
     sample = rows.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toPandas()["vector"]
-    depth = max(1, int(np.ceil(np.log2(max(count, 1) / BLOCK * 1.25))))
+    depth = max(0, int(np.ceil(np.log2(max(count, 1) / BLOCK * 1.25))))
     planes = np.random.default_rng(7).standard_normal((TREES, depth, size))
     cuts = np.median(np.frombuffer(b"".join(sample), dtype).reshape(-1, size) @ planes.reshape(-1, size).T, axis=0).reshape(TREES, depth)
     numbered = rows.select("id", "vector").distinct().withColumn("_nth", F.row_number().over(Window.partitionBy("vector").orderBy("id"))).where(F.col("_nth") <= keep)
@@ -389,7 +393,7 @@ def nearest(rows: DataFrame, queries: Column, vec_id: str = "vec_id", vector: st
     nodes = materialize(_graph_nodes(packed, count, longest or 1.0, size, dtype, k + 1), "nodes")
     path, lists = _descend(_first_lists(nodes))
 
-    pool = lists.join(nodes.where("asks").select("node"), "node", "left_semi").withColumn("fresh", F.expr("cast(repeat('\x01', length(fresh)) as binary)"))
+    pool = lists.join(nodes.where("asks").select("node"), "node", "left_semi").mapInArrow(_entries, _LISTS)
     graph = lists.mapInArrow(_visits(NEIGHBOURS, False), _VISITS)
     for _ in range(STEPS):
         pool = materialize(pool, "pools")
@@ -410,6 +414,20 @@ def nearest(rows: DataFrame, queries: Column, vec_id: str = "vec_id", vector: st
     )
 
 
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """First pools: a query's own neighbours, all still to be visited.
+
+    Lists are ordered by likeness, queries by product.  Until a neighbour is
+    visited and measured, it ranks below all that are.
+    """
+    for batch in batches:
+        near, sizes = _flat(batch.column("near"), np.int64)
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        sims = _flat(batch.column("sims"), np.float32)[0] - np.float32(4)
+        columns = [batch.column(c) for c in ("node", "code", "near")]
+        yield pa.RecordBatch.from_arrays([*columns, _binaries(sims, bounds), _binaries(np.ones(len(near), np.int8), bounds)], names=["node", "code", "near", "sims", "fresh"])
+
+
 def _visited(pool: DataFrame) -> DataFrame:
     """Pools with the entries that the last step visited marked as done."""
 

@@ -313,7 +313,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
     counts = materialize(links.groupBy("a", "b").agg(F.count("*").alias("texts")), "link-counts")
     most = counts.groupBy("a").agg(F.max("texts").alias("_most"))
     counts = materialize(counts.join(most, "a").select("a", "b", "texts", (F.col("texts") == F.col("_most")).alias("best")), "link-counts")
-    sums = links.join(counts, ["a", "b"]).groupBy("_row").agg(
+    # The table of pairs grows with the texts: it is joined by its keys at every size.
+    sums = links.join(counts.hint("merge"), ["a", "b"]).groupBy("_row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("texts")).alias("count_sum")
     )
     none = F.lit(0).cast("long")
