@@ -1,9 +1,11 @@
-"""Run one job from the command line and write its rows to a table at a path.
+"""Run one job from the command line and write its rows to a table at a path, or run the file feeds.
 
     python -m feedworks JOB BASE_DIR OUTPUT [--format parquet]
+    python -m feedworks feeds INPUT OUTPUT [--only fires|meetings|population] [--csv-files 1]
     python -m feedworks --list
 
-``BASE_DIR`` holds the input tables as ``<name>.parquet``.  The session comes
+``BASE_DIR`` holds the input tables as ``<name>.parquet``, ``INPUT`` the raw files
+(see ``feedworks.plans.file_feeds``).  The session comes
 from the usual ``spark-submit``/``SparkSession`` configuration; set
 ``spark.checkpoint.dir`` to shared storage on a cluster.
 """
@@ -15,6 +17,7 @@ import inspect
 import sys
 
 from feedworks.jobs import fires, meetings, population, scores
+from feedworks.plans import file_feeds
 
 _HELPERS = {
     "raw_meetings", "feed_table", "latest_table", "raw_population", "viirs_table",
@@ -40,13 +43,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--only", choices=file_feeds.FEEDS, help="run this feed alone")
+    parser.add_argument("--csv-files", type=int, default=1, help="number of CSV files of high-confidence fires")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list:
         for name, fn in sorted(jobs.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
-    if not (args.job and args.base_dir and args.output) or args.job not in jobs:
+    if not (args.job and args.base_dir and args.output) or args.job not in [*jobs, "feeds"]:
         parser.print_usage()
         return 2
     from pyspark.sql import SparkSession
@@ -54,6 +59,9 @@ def main(argv: list[str] | None = None) -> int:
     from feedworks import sinks
 
     spark = SparkSession.builder.appName(f"feedworks-{args.job}").getOrCreate()
+    if args.job == "feeds":
+        file_feeds.run_feeds(spark, args.base_dir, args.output, args.only, args.csv_files)
+        return 0
     rows = sinks.overwrite_table(jobs[args.job](spark, args.base_dir), args.output, args.format)
     print(f"{args.job}: {rows} rows written to {args.output}")
     return 0

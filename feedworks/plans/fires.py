@@ -159,21 +159,21 @@ def high_confidence(union: DataFrame, level: str = "high") -> DataFrame:
 
 
 def export_wildfires(
-    spark: SparkSession, union: DataFrame, parquet_path: str, csv_path: str
+    spark: SparkSession, union: DataFrame, parquet_path: str, csv_path: str, csv_files: int = 1
 ) -> DataFrame:
-    """Write the union as Parquet and its ``high`` rows as one CSV file; return the union.
+    """Write the union as Parquet and its ``high`` rows as one CSV file (or ``csv_files``); return the union.
 
     The CSV export and the returned rows read the Parquet copy, so the source
     files are parsed once however many outputs follow.
     """
     sinks.overwrite_table(union, parquet_path, "parquet")
     written = spark.read.parquet(parquet_path)
-    sinks.write_single_csv(high_confidence(written), csv_path)
+    sinks.write_single_csv(high_confidence(written), csv_path, files=csv_files)
     return written
 
 
 def export_from_archives(
-    spark: SparkSession, viirs_archives: str | list[str], modis_archives: str | list[str], output: str
+    spark: SparkSession, viirs_archives: str | list[str], modis_archives: str | list[str], output: str, csv_files: int = 1
 ) -> DataFrame:
     """The whole export: both feeds' zipped CSV archives to ``output``'s Parquet and CSV folders.
 
@@ -188,7 +188,7 @@ def export_from_archives(
         # A handful of levels each; MODIS adds at most one per odd percentage.
         levels = confidence_shares(feed).orderBy(F.desc("count")).limit(20).collect()
         log.info("%s confidence: %s", name, ", ".join(f"{r.confidence_level} {r.pct}%" for r in levels))
-    return export_wildfires(spark, union_feeds(viirs, modis), f"{output}/fires_parquet", f"{output}/high_confidence_fires_csv")
+    return export_wildfires(spark, union_feeds(viirs, modis), f"{output}/fires_parquet", f"{output}/high_confidence_fires_csv", csv_files)
 
 
 def partitioned_export(

@@ -48,15 +48,15 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
-def write_single_csv(df: DataFrame, path: str, *, header: bool = True) -> None:
-    """Replace the folder ``path`` with exactly one CSV part file (plus markers).
+def write_single_csv(df: DataFrame, path: str, *, header: bool = True, files: int = 1) -> None:
+    """Replace the folder ``path`` with exactly one CSV part file (plus markers), or up to ``files``.
 
     Upstream work stays parallel: only the rows that reach the sink are moved
-    to the one writing task.  NULL is written as an empty field, empty text as
+    to the writing tasks.  NULL is written as an empty field, empty text as
     quotes, and all other text as it is, outer spaces and line breaks included;
     :func:`read_single_csv` gives the same rows back.
     """
-    writer = df.repartition(1).write.mode("overwrite").option("header", header).option("escape", '"')
+    writer = df.repartition(files).write.mode("overwrite").option("header", header).option("escape", '"')
     writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 

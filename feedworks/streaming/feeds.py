@@ -150,7 +150,7 @@ def compact_keyed_table(spark: SparkSession, target: str, output: str, fmt: str
 
 def upsert_stream(
     spark: SparkSession, source: str, checkpoint: str, target: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = 1, watch: Callable[[str, int], None] | None = None,
 ) -> None:
     """Keep a table keyed by meeting id at each meeting's latest version.
 
@@ -161,6 +161,11 @@ def upsert_stream(
     table folder under their batch id; a replayed batch rewrites its own
     folder, so stops and restarts change nothing.  A batch costs work in
     proportion to its own rows, never to the whole table.
+
+    ``watch`` is called with ``"merging"`` before a batch reaches the table and
+    with ``"merged"`` after it, each time with the batch's number.  Spark records
+    a batch's progress only after that.  If ``watch`` raises an error, the stream
+    ends with it there, and the next run goes on from the recorded progress.
     """
     stream = parquet_stream(spark, source, meeting_plan.MEETING_SCHEMA, files_per_batch)
     cleaned = meeting_plan.clean_meetings(stream).where(F.col("id").isNotNull())
@@ -175,7 +180,11 @@ def upsert_stream(
     ).select("_row.*")
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
+        if watch:
+            watch("merging", batch_id)
         batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        if watch:
+            watch("merged", batch_id)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(append_changes), checkpoint)
 

@@ -4,11 +4,13 @@ import datetime as dt
 import os
 
 import pytest
-from compare import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
+from tests.compare import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 from feedworks.jobs import fires, meetings
 from feedworks.plans import fire_matches, fire_months
 from feedworks.plans import meetings as meeting_plan
 from feedworks.sources.inference import infer_csv
+from feedworks.streaming import feeds
+from pyspark.sql import functions as F
 
 EXPORT = "detection_id long, version string, member string"
 
@@ -94,3 +96,25 @@ def test_types_suit_all_files(spark, tmp_path):
         (1.5, None, "2021-02-30", 9999999999, "q", None, "deep/b.csv"),
         (None, "abc", None, None, None, None, "deep/c.csv"),
     }
+
+
+def test_upsert_stream_goes_on_after_an_unrecorded_merge(spark, tmp_path):
+    source = str(tmp_path / "in")
+    for day in (1, 2, 3):
+        rows = spark.range(4).selectExpr("cast(id as string) AS id", f"timestamp'2021-05-0{day} 00:00:00' AS updatedAt", f"'{day}' AS title")
+        fields = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in meeting_plan.MEETING_SCHEMA.fields]
+        rows.select(*fields).coalesce(1).write.mode("append").parquet(source)
+    seen = []
+
+    def stop_once(step, batch):
+        seen.append((step, batch))
+        if seen.count(("merged", 1)) == 1 and (step, batch) == ("merged", 1):
+            raise RuntimeError("stopped here")
+
+    run = lambda: feeds.upsert_stream(spark, source, str(tmp_path / "ck"), str(tmp_path / "out"), watch=stop_once)
+    with pytest.raises(Exception, match="stopped here"):
+        run()
+    run()
+    assert [b for s, b in seen if s == "merged"] == [0, 1, 1, 2]
+    table = feeds.read_keyed_table(spark, str(tmp_path / "out")).collect()
+    assert sorted(r.id for r in table) == ["0", "1", "2", "3"] and {r.title for r in table} == {"3"}
