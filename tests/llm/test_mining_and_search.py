@@ -108,7 +108,7 @@ def test_alignment_equals_both_tokenizers(spark, odd_docs):
     texts = [
         " ", "  two  spaces \n and\tmore  ", "a  b 　c à la", "▁mark", "<|endoftext|> <s></s> <0x41>", "it's 1234567 ½ ﬁ don't",
         "the cat " * 3, "the cat " * 3, "word" * 400 + " end", "  x ", "🙂🙃 é́", "x " * 40_000,
-    ]
+    ]
     docs = odd_docs.select("text", "score", "n_tokens").union(spark.createDataFrame([(t, "mine", 0) for t in texts], "text string, score string, n_tokens long"))
     texts = [r.text for r in docs.collect()]
     with open(path, "rb") as file:
