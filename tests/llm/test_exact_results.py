@@ -11,6 +11,7 @@ import pytest
 
 from llm import bpe_codec, class_lm, decontamination, html_extraction, jaccard_join, quality_classifier, quality_rules, substring_dedup, token_counts, url_filters
 from llm.queries import SITE_RULES, tokenizer_file
+from llm.word_arrays import split_words
 
 DRAW = random.Random(11)
 WORDS = "sun moon tree river stone cloud bird fish wind rain snow leaf root seed hill".split()
@@ -137,6 +138,39 @@ def test_class_model_separates_kinds_of_text_and_sums_to_one(spark):
     assert np.allclose((10**model.transitions).sum(axis=1), 1)
 
 
+def test_every_training_word_has_a_class_and_scores_match_brute_force(spark):
+    texts = [_text(30, [f"{c}{i}" for i in range(40)]) for c in "abab" * 10] + ["Once only", "", None]
+    held = [_text(12, ["a1", "b2", "never", "seen", "once"]) for _ in range(8)] + ["", None]
+    model, rare = class_lm.train(_docs(spark, texts), classes=4, held=10)
+    scored = class_lm.score_texts(_docs(spark, held), model, rare).orderBy("doc_id").collect()
+
+    lists = [[*(w.lower() for w in _spaced(t)), None] for t in texts]
+    counts = Counter(w for words in lists for w in words)
+    names = [w for w in counts if w]
+    hashes = split_words(pa.array([" ".join(names)])).hash
+    classes = dict(zip(model.words.tolist(), model.classes.tolist(), strict=True)) | {r.word % 2**64: r["class"] for r in rare.collect()}
+    code = {w: classes[h] for w, h in zip(names, hashes.tolist(), strict=True)} | {None: 5}
+    assert len(classes) == len(names) and len(model.words) == 10 and len({code[w] for w in names if w[0] in "ab"}) > 1
+
+    mass = Counter()
+    for word, n in counts.items():
+        mass[code[word]] += n
+    kinds, tokens = Counter(code.values()), sum(counts.values())
+    moves = Counter((code[a], code[b]) for words in lists for a, b in zip([None, *words], words, strict=False))
+    prior = [mass[c] / tokens * 2 if c != 4 else 0.5 for c in range(6)]
+    for row, text in zip(scored, held, strict=True):
+        words = [*(w.lower() for w in _spaced(text)), None]
+        score = base = 0.0
+        for before, word in zip([None, *words], words, strict=False):
+            a, b = code.get(before, 4), code.get(word, 4)
+            score += np.log10((moves[a, b] + prior[b]) / sum(moves[a, c] + prior[c] for c in range(6)))
+            if word:
+                score += np.log10((counts[word] + 0.5) / (mass[b] + 0.5 * max(kinds[b], 1)))
+            base += np.log10((counts[word] + 0.5) / (tokens + 0.5 * (len(counts) + 1)))
+        assert np.allclose([row.score, row.base_score], [score, base], rtol=1e-9)
+        assert (row.n_tokens, row.n_known) == (len(words), sum(w in counts for w in words))
+
+
 def test_statistics_match_brute_force_and_outliers_go(spark):
     texts = [_text(200) + "\n" + _text(50) for _ in range(60)] + ["a b c d e f " * 9, "same line x\nsame line x\n\n", "#1 | <b> & $", None, " ".join(w + "***" for w in _text(200).split())]
     docs = _docs(spark, texts).selectExpr("*", "'en' AS lang", "'s' AS source")
