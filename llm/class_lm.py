@@ -107,8 +107,8 @@ def _tally(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndar
 
 def _table(found: DataFrame, *shape: int) -> np.ndarray:
     """A tally over the cells of a table of the given shape."""
-    rows, table = found.toPandas(), np.zeros(int(np.prod(shape)))
-    table[rows["key"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    rows, table = found.toArrow(), np.zeros(int(np.prod(shape)))
+    table[rows["key"].to_numpy()] = rows["n"].to_numpy()
     return table.reshape(shape)
 
 
@@ -278,12 +278,12 @@ def train(docs: DataFrame, text: str = "text", classes: int | None = None, held:
     tokens, types, ends = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(is_end, F.col("n")))).first())
     size = classes or max(2, round(2 * types**0.25))
     width = size + 2
-    common = counts.where(~is_end).orderBy(F.desc("n"), "key").limit(HELD * size if held is None else held).toPandas()
-    words = common["key"].to_numpy(np.int64).view(np.uint64)
+    common = counts.where(~is_end).orderBy(F.desc("n"), "key").limit(HELD * size if held is None else held).toArrow()
+    words = common["key"].to_numpy().view(np.uint64)
     order = np.argsort(words)
     core = np.argsort(order)[: EXCHANGED * size]
     own = _common_classes(texts, words[order], core, size) if len(words) else np.zeros(0, np.int64)
-    model = Model(words[order], common["n"].to_numpy(np.int64)[order], own, size, np.zeros((width, width)), np.zeros(size + 1), tokens, types, ends)
+    model = Model(words[order], common["n"].to_numpy()[order], own, size, np.zeros((width, width)), np.zeros(size + 1), tokens, types, ends)
 
     def moved(_: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         code = model.codes(tokens)[1]
