@@ -18,6 +18,9 @@ from feedworks.sources.files import CSV_TEXT
 
 log = logging.getLogger(__name__)
 
+#: How often a database load is tried until the database holds exactly the rows sent.
+LOADS = 3
+
 
 def overwrite_table(
     df: DataFrame,
@@ -93,40 +96,63 @@ def append_jdbc(
 
     The rows are first loaded into a table of their own, over at most
     ``connections`` connections, then inserted into the target by the database
-    in one transaction.  A lost connection, a retried task or a key violation
-    leaves the target as it was.  Credentials stay in ``properties`` and are
-    never logged.
+    in one transaction.  A lost connection or a key violation leaves the target
+    as it was.  A task that is run again after it committed loads its rows
+    twice; such a load is thrown away and repeated.  Credentials stay in
+    ``properties`` and are never logged.
     """
     spark = df.sparkSession
-    loaded = f"{table}_load_{uuid.uuid4().hex[:12]}"
     target = spark.read.jdbc(url, table, properties=properties).columns
     named = {c.lower(): c for c in target}
     rows = df.select(*[F.col(c).alias(named.get(c.lower(), c)) for c in df.columns])
-    obs = Observation("rows_appended")
-    sent = rows.coalesce(connections).observe(obs, F.count(F.lit(1)).alias("rows"))
     connection, quote = _connect(spark, url, table, properties)
+    columns = ", ".join(quote(c) for c in rows.columns)
     try:
-        try:
-            sent.write.mode("append").option("batchsize", batch_size).jdbc(url, loaded, properties=properties)
-            columns = ", ".join(quote(c) for c in rows.columns)
-            connection.setAutoCommit(False)
-            connection.createStatement().executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {loaded}")
-            connection.commit()
-        except Exception:
-            if not connection.getAutoCommit():
-                connection.rollback()
-            raise
-        finally:
-            connection.setAutoCommit(True)
-            if connection.getMetaData().getTables(None, None, loaded.upper(), None).next() or connection.getMetaData().getTables(
-                None, None, loaded.lower(), None
-            ).next():
-                connection.createStatement().executeUpdate(f"DROP TABLE {loaded}")
+        for _ in range(LOADS):
+            loaded = f"{table}_load_{uuid.uuid4().hex[:12]}"
+            try:
+                sent = _load(rows.coalesce(connections), url, loaded, properties, batch_size)
+                held = spark.read.jdbc(url, loaded, properties=properties).count()
+                if held == sent:
+                    _insert(connection, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {loaded}")
+                    return sent
+                log.warning("%d rows sent to %s, but it holds %d; loading again", sent, loaded, held)
+            finally:
+                if _has_table(connection, loaded):
+                    connection.createStatement().executeUpdate(f"DROP TABLE {loaded}")
     finally:
         connection.close()
+    raise RuntimeError(f"{LOADS} loads for {table} held other rows than were sent; nothing was appended")
+
+
+def _load(rows: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int) -> int:
+    """Write ``rows`` to a new database table and return how many were sent."""
+    obs = Observation("rows_loaded")
+    sent = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+    sent.write.mode("append").option("batchsize", batch_size).jdbc(url, table, properties=properties)
     return int(obs.get["rows"])
 
 
+def _insert(connection, statement: str) -> None:
+    """Run one statement in a transaction of its own."""
+    connection.setAutoCommit(False)
+    try:
+        connection.createStatement().executeUpdate(statement)
+        connection.commit()
+    except Exception:
+        connection.rollback()
+        raise
+    finally:
+        connection.setAutoCommit(True)
+
+
+def _has_table(connection, table: str) -> bool:
+    """Whether the database has the table, whose name may include a schema, in whatever case it keeps names."""
+    *schema, name = table.split(".")[-2:]
+    spelled = [str, str.upper, str.lower]
+    return any(connection.getMetaData().getTables(None, case(schema[0]) if schema else None, case(name), None).next() for case in spelled)
+
+
 def _connect(spark: SparkSession, url: str, table: str, properties: dict[str, str]):
     """A database connection of Spark's own making, and its way to quote a name."""
     jvm = spark.sparkContext._jvm

@@ -297,6 +297,33 @@ def test_failed_append_leaves_the_table_unchanged(spark, score_db):
     assert jdbc.read_jdbc(spark, url, table, props).count() == 40
 
 
+def test_rows_loaded_twice_never_reach_the_table(spark, score_db, monkeypatch):
+    url, table, props = score_db
+    rows = spark.createDataFrame([("a", "b", i, 1) for i in range(20)], "fname string, lname string, id long, score int")
+    load, loads = sinks._load, []
+
+    def again(df, url, loaded, *args):
+        """The first load leaves its rows twice, as a task does that is run again after it committed."""
+        loads.append(loaded)
+        return load(df, url, loaded, *args) if len(loads) > 1 else load(df, url, loaded, *args) and load(df, url, loaded, *args)
+
+    monkeypatch.setattr(sinks, "_load", again)
+    assert sinks.append_jdbc(rows, url, table, props) == 20 and len(loads) == 2
+    assert jdbc.read_jdbc(spark, url, table, props).count() == 20
+    for loaded in loads:
+        with pytest.raises(Exception, match="(?i)does not exist"):
+            jdbc.read_jdbc(spark, url, loaded, props).count()
+
+
+def test_loading_tables_go_when_the_target_names_its_schema(spark, score_db):
+    url, table, props = score_db
+    rows = spark.createDataFrame([("a", "b", 1, 1)], "fname string, lname string, id long, score int")
+    user = spark.read.jdbc(url, "(SELECT CURRENT SCHEMA AS S FROM SYSIBM.SYSDUMMY1) x", properties=props).first()[0]
+    assert sinks.append_jdbc(rows, url, f"{user}.{table}", props) == 1
+    left = spark.read.jdbc(url, "(SELECT TABLENAME AS T FROM SYS.SYSTABLES) x", properties=props).collect()
+    assert not [r[0] for r in left if "_LOAD_" in r[0].upper()]
+
+
 def test_header_names_are_parsed_as_csv(spark, tmp_path):
     root = str(tmp_path / "tree")
     _write(f"{root}/q.csv", 'a,"b, with comma"\n1,x\n')
