@@ -34,6 +34,8 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Names join words by marks, digits or capitals: comment-list, commentList.
+_NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 _INLINE = frozenset("a abbr b bdi bdo cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,7 +43,7 @@ _CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 #: Tags, and words in class, id or role, that mark what surrounds an article.
 _AROUND = frozenset(
     "nav menu footer aside sidebar ad ads advert advertisement banner promo sponsor sponsored cookie cookies consent notice popup modal"
-    " share sharing social related recommended comment comments disqus reply replies respond form search login signup subscribe newsletter"
+    " share sharing social related recommended comment comments disqus reply replies respond responses opinions form search login signup subscribe newsletter"
     " breadcrumb breadcrumbs pagination pager widget toolbar masthead copyright button select dialog navigation contentinfo complementary".split()
 )
 _ARTICLE = frozenset("article main content post entry story".split())
@@ -63,7 +65,7 @@ def _within(tag: str, rest: str, above: Containers, at: int) -> Containers:
     """``above`` with what an element's names say, and then its tag, which counts for more."""
     if tag in ("html", "body"):
         return above
-    names = {w for m in _NAMES.finditer(rest) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if "=" in rest else set()
+    names = {w.lower() for m in _NAMES.finditer(rest) for w in _NAME_WORD.findall(m[1] or m[2] or m[3] or "")} if "=" in rest else set()
     if names & _AROUND:
         above += (("around", at),)
     elif names & _ARTICLE and tag not in _AROUND:

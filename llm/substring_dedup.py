@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from feedworks.operators.summaries import join_groups
 from llm.word_arrays import Words, chunks, mix, split_words, spread, window_hashes
 
-_FOUND = "window long, text_hash long, place int, times int"
+_FOUND = "window long, _text_hash long, place int, times int"
 #: The first level's windows are about this long.
 _FIRST_LENGTH = 20
 
@@ -68,13 +68,13 @@ def _found(hashes: np.ndarray, texts: np.ndarray, places: np.ndarray, known: np.
     later[first] = False
     keys = np.where(later, mix(texts ^ mix(places.astype(np.uint64) + np.uint64(1))), hashes)
     columns = [keys.view(np.int64), texts.view(np.int64), places.astype(np.int32), times]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "text_hash", "place", "times"])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "_text_hash", "place", "times"])
 
 
 def _first_level(text: str, first: int, second: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, texts = batch.column("text_hash").to_numpy(zero_copy_only=False).view(np.uint64), batch.column(text)
+            keys, texts = batch.column("_text_hash").to_numpy(zero_copy_only=False).view(np.uint64), batch.column(text)
             parts = []
             for a, b in chunks(texts):
                 words = split_words(texts.slice(a, b - a))
@@ -96,7 +96,7 @@ def _next_level(text: str, length: int, second: int, anchored: bool):
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("text_hash").to_numpy(zero_copy_only=False).view(np.uint64)
+            keys = batch.column("_text_hash").to_numpy(zero_copy_only=False).view(np.uint64)
             _, one, back, copies = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
             single = np.sort(one)  # equal texts have equal windows: one of them speaks for all
             batch, keys, copied = batch.take(pa.array(single)), keys[single], copies[back[single]] > 1
@@ -131,7 +131,7 @@ def _repeated(found: DataFrame) -> DataFrame:
     """For each text, the places of its windows that were found more than once in all."""
     times = F.sum("times").over(Window.partitionBy("window"))
     repeated = found.withColumn("times", times).where("times > 1")
-    return repeated.groupBy("text_hash").agg(F.collect_set("place").alias("_places"))
+    return repeated.groupBy("_text_hash").agg(F.collect_set("place").alias("_places"))
 
 
 def _remover(window: int):
@@ -179,13 +179,13 @@ def remove_repeats(docs: DataFrame, window: int = 35, text: str = "text") -> Dat
     repeated rows are copies of each other.  Input columns of the added names
     are replaced.
     """
-    keyed = docs.drop("n_words", "n_removed", "kept").withColumn("text_hash", F.xxhash64(text))
+    keyed = docs.drop("n_words", "n_removed", "kept").withColumn("_text_hash", F.xxhash64(text))
     lengths = level_lengths(window)
     first = _first_level(text, lengths[0], lengths[min(1, len(lengths) - 1)])
-    found = _repeated(keyed.select("text_hash", text).mapInArrow(first, _FOUND))
+    found = _repeated(keyed.select("_text_hash", text).mapInArrow(first, _FOUND))
     for level, (length, second) in enumerate(zip(lengths, lengths[1:], strict=False)):
         # Whole rows join here as they do below, so Spark moves the texts once for all levels.
-        found = _repeated(join_groups(keyed, found, "text_hash").mapInArrow(_next_level(text, length, second, level == 0), _FOUND))
-    judged = join_groups(keyed, found, "text_hash", "left").withColumn("_cut", _remover(window)(F.col(text), F.col("_places")))
+        found = _repeated(join_groups(keyed, found, "_text_hash").mapInArrow(_next_level(text, length, second, level == 0), _FOUND))
+    judged = join_groups(keyed, found, "_text_hash", "left").withColumn("_cut", _remover(window)(F.col(text), F.col("_places")))
     names = ["n_words", "n_removed", "kept"]
-    return judged.withColumns({n: F.col(f"_cut.{n}") for n in names}).drop("_cut", "_places", "text_hash")
+    return judged.withColumns({n: F.col(f"_cut.{n}") for n in names}).drop("_cut", "_places", "_text_hash")

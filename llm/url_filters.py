@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.operators.summaries import join_groups
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Patterns of hosts and paths to block: whole tokens in this order, * for any text.
@@ -52,7 +54,9 @@ def _quoted(text: Column) -> Column:
     return F.regexp_replace(text, r"([^A-Za-z0-9/*\s\x80-\x{10FFFF}])", r"\\$1")
 
 
-def _values(spark: SparkSession, rows: list[tuple[str, ...]], names: list[str]) -> DataFrame:
+def _values(spark: SparkSession, rows: DataFrame | list[tuple[str, ...]], names: list[str]) -> DataFrame:
+    if isinstance(rows, DataFrame):
+        return rows.select(*names).dropna().distinct()
     quote = lambda v: "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
     if not rows:
         return spark.range(0).select(*[F.lit("").alias(n) for n in names])
@@ -60,14 +64,16 @@ def _values(spark: SparkSession, rows: list[tuple[str, ...]], names: list[str])
     return spark.sql(f"SELECT * FROM VALUES {values} AS rules({', '.join(names)})")
 
 
-def rule_table(spark: SparkSession, sites: list[tuple[str, str, str]], patterns: list[str]) -> DataFrame:
+def rule_table(spark: SparkSession, sites: DataFrame | list[tuple[str, str, str]], patterns: DataFrame | list[str]) -> DataFrame:
     """Rules with their regular expressions and literal tokens.
 
     ``sites`` holds (host, path, verdict): a rule fits the host and its
     subdomains where the URL's path starts with the rule's.  ``patterns`` match
-    anywhere in host and path, case ignored, and block.
+    anywhere in host and path, case ignored, and block.  Long lists are better
+    given as tables with columns of these names (``pattern`` for patterns), whose
+    incomplete rows are left out.
     """
-    site = _values(spark, [(h, p, v) for h, p, v in sites], ["host", "path", "verdict"]).select(
+    site = _values(spark, sites, ["host", "path", "verdict"]).select(
         F.concat("host", "path").alias("rule"),
         "verdict",
         F.lit(True).alias("is_site"),
@@ -75,8 +81,8 @@ def rule_table(spark: SparkSession, sites: list[tuple[str, str, str]], patterns:
         # A URL may go on within the last token of a path, so that one is left out; paths keep their case.
         _tokens(F.concat("host", F.lit(" "), F.regexp_replace(F.regexp_extract("path", r"^(.*[^A-Za-z0-9])?", 1), "[A-Za-z0-9]*[A-Z][A-Za-z0-9]*", " "))).alias("tokens"),
     )
-    pattern = F.col("pattern")
-    pattern_rules = _values(spark, [(p.lower(),) for p in patterns], ["pattern"]).select(
+    pattern = F.translate("pattern", UPPER, LOWER)
+    pattern_rules = _values(spark, patterns if isinstance(patterns, DataFrame) else [(p,) for p in patterns], ["pattern"]).select(
         pattern.alias("rule"),
         F.lit("block").alias("verdict"),
         F.lit(False).alias("is_site"),
@@ -86,8 +92,8 @@ def rule_table(spark: SparkSession, sites: list[tuple[str, str, str]], patterns:
     return site.unionByName(pattern_rules)
 
 
-def filter_urls(pages: DataFrame, sites: list[tuple[str, str, str]], patterns: list[str], url: str = "url") -> DataFrame:
-    """``pages`` with ``host``, ``path``, ``rule``, ``pattern`` and ``verdict``.
+def filter_urls(pages: DataFrame, sites: DataFrame | list[tuple[str, str, str]], patterns: DataFrame | list[str], url: str = "url") -> DataFrame:
+    """``pages`` with ``host``, ``path``, ``rule``, ``pattern`` and ``verdict``, by the rules of :func:`rule_table`.
 
     The longest fitting site rule decides (``rule``); without one, a URL that any
     pattern matches is blocked (``pattern``: the first in text order) and every
@@ -116,7 +122,7 @@ def filter_urls(pages: DataFrame, sites: list[tuple[str, str, str]], patterns: l
         F.min(F.when(~F.col("is_site"), F.col("rule"))).alias("_pattern"),
     )
     own = [c for c in pages.columns if c not in {"host", "path", "rule", "pattern", "verdict"}]
-    judged = pages.withColumn("_url", F.coalesce(F.col(url), F.lit(""))).join(best, "_url", "left")
+    judged = join_groups(pages.withColumn("_url", F.coalesce(F.col(url), F.lit(""))), best, "_url", "left")
     return judged.select(
         *own,
         host_of(F.col("_url")).alias("host"),

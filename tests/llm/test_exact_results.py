@@ -236,3 +236,24 @@ def test_site_rules_and_patterns(spark):
     pages = spark.createDataFrame([(u,) for u in urls], "url string")
     found = url_filters.filter_urls(pages, SITE_RULES, ["spam-farm"])
     assert {r.url: (r.rule, r.verdict) for r in found.collect()} == urls
+
+
+def test_rules_from_tables_match_brute_force(spark):
+    sites = [(f"site{i}.org", f"/{'ab'[i % 2]}/", "block" if i % 3 else "allow") for i in range(3000)]
+    patterns = [f"Bad-{i}" for i in range(500)]
+    urls = [f"https://www.site{i}.org/{'ab'[i % 4 // 2]}/bad-{i * 7}" for i in range(0, 3100, 31)] + [None] * 50
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    tables = spark.createDataFrame([*sites, (None, "/", "block")], "host string, path string, verdict string"), spark.createDataFrame([(p,) for p in patterns], "pattern string")
+    verdicts = {host + path: verdict for host, path, verdict in sites}
+    want = []
+    for url in urls:
+        rule = re.sub(r"https://www\.(.*/)bad.*", r"\1", url or "")
+        blocked = url is not None and int(url.rsplit("-", 1)[1]) < 500
+        want.append((url, rule if rule in verdicts else None, verdicts.get(rule, "block" if blocked else "allow")))
+    found = url_filters.filter_urls(pages, *tables).collect()
+    assert Counter((r.url, r.rule, r.verdict) for r in found) == Counter(want)
+
+
+def test_repeats_keep_a_column_that_is_named_like_a_hash(spark):
+    docs = _docs(spark, [_text(50)]).selectExpr("*", "'mine' AS text_hash")
+    assert substring_dedup.remove_repeats(docs).first().text_hash == "mine"

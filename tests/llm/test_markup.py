@@ -2,7 +2,9 @@
 
 import time
 
-from llm.html_extraction import _TOKEN
+import pytest
+
+from llm.html_extraction import _TOKEN, _within
 
 
 def _left(html):
@@ -21,3 +23,8 @@ def test_long_tags_take_linear_time():
     start = time.time()
     assert _left("<p " + 'a="b" = ' * 100_000 + ">x") == "|x"
     assert time.time() - start < 5
+
+
+@pytest.mark.parametrize("name", ["commentList", "user-opinions", "responses", "COMMENTS", "adBanner2"])
+def test_names_of_surroundings_are_read_word_by_word(name):
+    assert _within("div", f' class="{name}"', (), 0) == (("around", 0),)
