@@ -13,15 +13,13 @@ is quadratic, so the plan works on grid cells instead:
   becomes one graph node, named by its smallest detection id.
 * Links can only join neighbouring cells (one step in each of latitude,
   longitude and day).  Every detection in the next or previous day's cell at
-  the same place is in range, so those cells are linked outright.  For a
-  side neighbour only the facing extremes matter (largest longitude of the
-  western cell against the smallest of the eastern one).  For a diagonal
-  neighbour, each cell is reduced to its envelope -- per latitude value the
-  extreme longitude, at most 2000 rows per cell whatever its size -- and a
-  running maximum over the two envelopes sorted by latitude decides whether
-  any pair is in range.  No pairs of detections are ever formed.
-* Connected components of the cell graph come from min-label propagation
-  with pointer jumping, cutting lineage with ``checkpoint`` every round.
+  the same place is in range, so those cells are linked outright.  For the
+  others each cell is reduced to its envelope -- per latitude value the
+  extreme longitudes, at most 2000 rows per cell whatever its size.  No pairs of
+  detections are ever formed.
+* Links are found and joined within tiles, blocks of neighbouring cells whose
+  size is bounded by the grid.  What remains is a graph of connected parts with
+  the links between tiles, whose components Spark finds by joins.
 
 Hotspots
 --------
@@ -30,9 +28,10 @@ k-means on detection locations with Spark MLlib (k-means|| seeding).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.operators import tiles
 from feedworks.operators.components import connected_components
 from feedworks.session import materialize
 
@@ -63,128 +62,31 @@ def _cells(dets: DataFrame) -> DataFrame:
 _CELL = ["cla", "clo", "d"]
 
 
-def _offsets(spec: list[tuple]) -> Column:
-    """A literal array of neighbour offsets, exploded per row (no join involved)."""
-    return F.explode(F.array(*[
-        F.struct(*[F.lit(v).alias(f"o{i}") for i, v in enumerate(row)]) for row in spec
-    ]))
-
-
-def _edges_adjacent(cells: DataFrame) -> DataFrame:
-    """Links to the next day at the same place, and to the east and north neighbours.
-
-    Next day, same place: every pair is in range.  East (north): only the
-    facing extremes matter, so the western (southern) cell's largest
-    longitude (latitude) is compared with the other's smallest.  Each cell
-    is matched once against all its candidate neighbours in a single join.
-    """
-    spec = [("time", 0, 0, 1)] + [
-        (kind, dla, dlo, dd) for kind, dla, dlo in (("east", 0, 1), ("north", 1, 0)) for dd in (-1, 0, 1)
-    ]
-    b = cells.select(
-        F.col("node").alias("b"), "cla", "clo", "d", "la_min", "lo_min", _offsets(spec).alias("o")
-    ).select(
-        "b", F.col("o.o0").alias("kind"),
-        (F.col("cla") - F.col("o.o1")).alias("cla"),
-        (F.col("clo") - F.col("o.o2")).alias("clo"),
-        (F.col("d") - F.col("o.o3")).alias("d"),
-        F.col("la_min").alias("b_la"), F.col("lo_min").alias("b_lo"),
-    )
-    a = cells.select(F.col("node").alias("a"), "cla", "clo", "d", "la_max", "lo_max")
-    linked = (
-        (F.col("kind") == "time")
-        | ((F.col("kind") == "east") & (F.col("b_lo") - F.col("lo_max") <= LINK_UNITS))
-        | ((F.col("kind") == "north") & (F.col("b_la") - F.col("la_max") <= LINK_UNITS))
-    )
-    return a.join(b, _CELL).where(linked).select("a", "b")
-
-
-def _edges_diagonal(pts: DataFrame, cells: DataFrame) -> DataFrame:
-    """Links to the north-east and north-west neighbours (any day offset -1, 0, 1).
-
-    Candidate cell pairs come first, from the cells table alone: the
-    neighbour must exist and the two bounding boxes must lie within the link
-    distance.  Only candidates are examined point by point, through each
-    cell's envelope: per latitude value its smallest and largest longitude,
-    at most 2000 rows per cell.  A southern cell p and a northern cell q are
-    linked when some p and q satisfy ``p.la >= q.la - L`` and
-    ``p.lo' >= q.lo' - L``, with ``lo' = lo`` towards the north-east and
-    ``lo' = -lo`` towards the north-west.  Sorting both envelopes by latitude
-    and keeping a running maximum of the southern longitudes answers that in
-    one window pass; no pair of detections is formed.
-    """
-    spec = [(side, dd) for side in (1, -1) for dd in (-1, 0, 1)]
-    north = cells.select(
-        F.col("node").alias("b"), "cla", "clo", "d",
-        F.col("la_min").alias("n_la_min"), F.col("lo_min").alias("n_lo_min"),
-        F.col("lo_max").alias("n_lo_max"), _offsets(spec).alias("o"),
-    ).select(
-        "*", F.col("o.o0").alias("side"), F.col("o.o1").alias("dd"),
-        (F.col("cla") - 1).alias("pa"), (F.col("clo") - F.col("o.o0")).alias("po"),
-        (F.col("d") - F.col("o.o1")).alias("pd"),
-    ).drop("o", "cla", "clo", "d")
-    south = cells.select(
-        F.col("node").alias("a"), F.col("cla").alias("pa"), F.col("clo").alias("po"),
-        F.col("d").alias("pd"), F.col("la_max").alias("s_la_max"),
-        F.col("lo_min").alias("s_lo_min"), F.col("lo_max").alias("s_lo_max"),
-    )
-    near = (F.col("n_la_min") - F.col("s_la_max") <= LINK_UNITS) & F.when(
-        F.col("side") == 1, F.col("n_lo_min") - F.col("s_lo_max") <= LINK_UNITS
-    ).otherwise(F.col("s_lo_min") - F.col("n_lo_max") <= LINK_UNITS)
-    cand = materialize(
-        south.join(north, ["pa", "po", "pd"]).where(near)
-        .select("a", "b", "pa", "po", "pd", "side", "dd"),
-        "event-diagonal-pairs",
-    )
-    env = pts.groupBy(*_CELL, "la").agg(F.min("lo").alias("lo_min"), F.max("lo").alias("lo_max"))
-    s_rows = env.join(
-        cand.select(F.col("pa").alias("cla"), F.col("po").alias("clo"), F.col("pd").alias("d"),
-                    "a", "b", "side"),
-        _CELL,
-    ).select(
-        "a", "b", F.col("la").alias("t"),
-        F.when(F.col("side") == 1, F.col("lo_max")).otherwise(-F.col("lo_min")).alias("v"),
-        F.lit(0).alias("kind"),
-    )
-    n_rows = env.join(
-        cand.select((F.col("pa") + 1).alias("cla"), (F.col("po") + F.col("side")).alias("clo"),
-                    (F.col("pd") + F.col("dd")).alias("d"), "a", "b", "side"),
-        _CELL,
-    ).select(
-        "a", "b", (F.col("la") - LINK_UNITS).alias("t"),
-        (F.when(F.col("side") == 1, F.col("lo_min")).otherwise(-F.col("lo_max")) - LINK_UNITS).alias("v"),
-        F.lit(1).alias("kind"),
-    )
-    w = (
-        Window.partitionBy("a", "b")
-        .orderBy(F.col("t").desc(), F.col("kind").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    best = F.max(F.when(F.col("kind") == 0, F.col("v"))).over(w)
-    return (
-        s_rows.unionByName(n_rows)
-        .withColumn("_best", best)
-        .where((F.col("kind") == 1) & (F.col("_best") >= F.col("v")))
-        .select("a", "b")
-        .distinct()
-    )
+def _tiles_around(cell: str, size: int, steps: tuple[int, ...]) -> Column:
+    """The tiles, along one axis, of the cells that lie ``steps`` from this one."""
+    return F.explode(F.array_distinct(F.array(*[F.floor((F.col(cell) + s) / size) for s in steps])))
 
 
 def cell_graph(dets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Detections with their cell node, and the links between cell nodes.
+    """Detections with their connected part of a tile, and the links between parts.
 
-    The integer points and the cells are materialised: both feed several
+    The integer points and the tiles' parts are materialised: both feed several
     branches of the plan, and a written table keeps lineage short.
     """
     pts = materialize(_cells(dets), "event-points")
-    cells = materialize(pts.groupBy(*_CELL).agg(
-        F.min("detection_id").alias("node"),
-        F.min("la").alias("la_min"), F.max("la").alias("la_max"),
-        F.min("lo").alias("lo_min"), F.max("lo").alias("lo_max"),
-    ), "event-cells")
-    edges = _edges_adjacent(cells).unionByName(_edges_diagonal(pts, cells))
-    members = pts.join(cells.select(*_CELL, "node"), _CELL).select("detection_id", "node")
-    return members, edges
+    envelope = pts.groupBy(*_CELL, "la").agg(
+        F.min("lo").alias("lo_min"), F.max("lo").alias("lo_max"), F.min("detection_id").alias("node")
+    )
+    # A cell is linked to cells north of it or level with it, so tiles need no cells south of them.
+    tiled = envelope.withColumn("tile_la", _tiles_around("cla", tiles.SIDE, (-1, 0)))
+    tiled = tiled.withColumn("tile_lo", _tiles_around("clo", tiles.SIDE, (-1, 0, 1)))
+    tiled = tiled.withColumn("tile_d", _tiles_around("d", tiles.DAYS, (-1, 0, 1))).drop("cla", "clo")
+    sorted_tiles = tiled.repartition(*tiles.TILE).sortWithinPartitions(*tiles.TILE)
+    found = materialize(sorted_tiles.mapInArrow(tiles.tile_linker(LINK_UNITS), tiles.FOUND), "event-parts")
+    cells, leaving = found.where("d IS NOT NULL"), found.where("d IS NULL")
+    edges = leaving.select("node", F.col("part").alias("a")).join(cells.select("node", F.col("part").alias("b")), "node")
+    members = pts.select("detection_id", *_CELL).join(cells.select(*_CELL, "part"), _CELL).select("detection_id", "part")
+    return members, edges.select("a", "b").distinct()
 
 
 def fire_event_ids(dets: DataFrame) -> DataFrame:
@@ -195,8 +97,8 @@ def fire_event_ids(dets: DataFrame) -> DataFrame:
     """
     members, edges = cell_graph(dets)
     labels = connected_components(edges)
-    return members.join(labels, "node", "left").select(
-        "detection_id", F.coalesce("component", "node").alias("event_id")
+    return members.join(labels.withColumnRenamed("node", "part"), "part", "left").select(
+        "detection_id", F.coalesce("component", "part").alias("event_id")
     )
 
 

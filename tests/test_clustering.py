@@ -119,3 +119,15 @@ def test_hotspots_assign_every_located_detection(spark, k):
     out = clustering.hotspots(dets, k=k)
     assert out.count() == dets.count()
     assert out.select("hotspot").distinct().count() <= k
+
+
+def test_linked_neighbours_are_joined_before_the_graph_is_built(spark):
+    """A burning region whose every cell has a detection on every day: few links may remain."""
+    cells = spark.range(24 * 24 * 20).select(
+        (F.col("id") + 1).alias("detection_id"),
+        (F.col("id") % 24 * 0.02 + 0.01).alias("latitude"),
+        (F.floor(F.col("id") / 24) % 24 * 0.02 + 0.01).alias("longitude"),
+        F.date_add(F.lit(dt.date(2021, 1, 1)), F.floor(F.col("id") / 576).cast("int")).alias("acq_date"),
+    )
+    assert clustering.cell_graph(cells)[1].count() < 500
+    assert [tuple(r) for r in clustering.fire_event_ids(cells).groupBy("event_id").count().collect()] == [(1, 24 * 24 * 20)]
