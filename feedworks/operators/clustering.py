@@ -110,24 +110,23 @@ def fire_events(dets: DataFrame) -> DataFrame:
 def event_summary(events: DataFrame) -> DataFrame:
     """Per event: detections, first and last date, days, summed power and main country.
 
-    The main country is the most frequent one, ties to the smallest name; it
-    is found from per-(event, country) counts, never by gathering an event's
-    rows together.
+    The main country is the most frequent one, ties to the smallest name; all
+    comes from one row per event and country, never from an event's rows
+    gathered together.
     """
-    base = events.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("detections"),
-        F.min("acq_date").alias("first_date"),
-        F.max("acq_date").alias("last_date"),
-        F.sum("frp").alias("frp_sum"),
-    )
-    by_country = events.groupBy("event_id", "country").agg(F.count(F.lit(1)).alias("_n"))
-    main = by_country.groupBy("event_id").agg(
-        F.min_by("country", F.struct(-F.col("_n"), F.col("country"))).alias("country")
+    by_country = events.groupBy("event_id", "country").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("acq_date").alias("first"),
+        F.max("acq_date").alias("last"),
+        F.sum("frp").alias("frp"),
     )
-    return base.join(main, "event_id").select(
-        "event_id", "detections", "first_date", "last_date",
-        (F.datediff("last_date", "first_date") + 1).alias("days"),
-        "frp_sum", "country",
+    return by_country.groupBy("event_id").agg(
+        F.sum("n").alias("detections"),
+        F.min("first").alias("first_date"),
+        F.max("last").alias("last_date"),
+        (F.datediff(F.max("last"), F.min("first")) + 1).alias("days"),
+        F.sum("frp").alias("frp_sum"),
+        F.min_by("country", F.struct(-F.col("n"), F.col("country"))).alias("country"),
     )
 
 
