@@ -64,8 +64,16 @@ def write_single_csv(df: DataFrame, path: str, *, header: bool = True, files: in
 
 
 def read_single_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows that :func:`write_single_csv` wrote with a header."""
-    return spark.read.schema(schema).options(**CSV_TEXT).option("header", True).option("multiLine", True).csv(path)
+    """The rows that :func:`write_single_csv` wrote with a header.
+
+    Spark can split a file between tasks only where every row is one line.  A
+    line break within a text leaves a line with an odd number of quotes; only
+    then is each file read as a whole.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    # Lines of blanks can be rows only if there is a single column; otherwise they can't occur.
+    whole = len(schema) == 1 or bool(spark.read.text(path).where(quotes % 2 == 1).take(1))
+    return spark.read.schema(schema).options(**CSV_TEXT).option("header", True).option("multiLine", whole).csv(path)
 
 
 def overwrite_catalog_table(df: DataFrame, name: str) -> None:

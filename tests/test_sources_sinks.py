@@ -329,3 +329,21 @@ def test_header_names_are_parsed_as_csv(spark, tmp_path):
     _write(f"{root}/q.csv", 'a,"b, with comma"\n1,x\n')
     got = files.csv_headers(spark, root).collect()
     assert got[0].columns == ["a", "b, with comma"]
+
+
+def test_single_csv_without_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    """One large file must not be one task's work, and quotes within lines don't matter."""
+    df = spark.range(20_000).select(F.col("id").cast("int").alias("a"), F.concat(F.lit('say "x", '), F.col("id")).alias("b"))
+    path = str(tmp_path / "csv")
+    sinks.write_single_csv(df, path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        back = sinks.read_single_csv(spark, path, df.schema)
+        assert back.select(F.spark_partition_id()).distinct().count() > 1
+        assert back.exceptAll(df).count() == 0 and back.count() == 20_000
+        broken = df.limit(9).withColumn("b", F.lit("two\nlines"))
+        sinks.write_single_csv(broken, path)
+        assert sinks.read_single_csv(spark, path, df.schema).exceptAll(broken).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
