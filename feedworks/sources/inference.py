@@ -25,15 +25,13 @@ _DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def fitting_types(text: Column) -> Column:
     """The bits of all types that hold ``text`` without loss; NULL for a missing value."""
-    bit = lambda fits, name: F.when(fits, F.lit(TYPES[name])).otherwise(0)
-    whole = text.rlike(_WHOLE)
-    bits = [
-        bit(whole & text.try_cast("int").isNotNull(), "int"),
-        bit(whole & text.try_cast("bigint").isNotNull(), "bigint"),
-        bit(text.rlike(_NUMBER), "double"),
-        bit(text.rlike(_DAY) & text.try_cast("date").isNotNull(), "date"),
-    ]
-    return F.when(text.isNotNull(), sum(bits, F.lit(TYPES["string"])))
+    # Whole numbers, other numbers and days have no text in common, so the first pattern that fits decides.
+    number, day = TYPES["double"], TYPES["date"]
+    whole = F.when(text.try_cast("int").isNotNull(), TYPES["int"] + TYPES["bigint"] + number)
+    whole = whole.when(text.try_cast("bigint").isNotNull(), TYPES["bigint"] + number).otherwise(number)
+    fits = F.when(text.rlike(_WHOLE), whole).when(text.rlike(_NUMBER), number)
+    fits = fits.when(text.rlike(_DAY) & text.try_cast("date").isNotNull(), day).otherwise(0)
+    return F.when(text.isNotNull(), fits + TYPES["string"])
 
 
 def narrowest(bits: Column) -> Column:
@@ -61,10 +59,10 @@ def read_csv_text(spark: SparkSession, root: str, headers: DataFrame, names: lis
         .csv(root)
         .withColumn("member", relative_path(F.col("_metadata.file_path"), root_path(spark, root)))
     )
-    named = lines.join(headers.select("member", F.col("columns").alias("_columns")), "member")
-    values = F.array(*places)
-    at = lambda name: F.array_position("_columns", F.lit(name)).cast("int")
-    return named.select(*[F.nullif(F.get(values, at(n) - 1), F.lit("")).alias(n) for n in names], "member")
+    # Where each name stands is looked up once a file, not once a line.
+    at = F.array(*[F.array_position("columns", F.lit(n)).cast("int") - 1 for n in names])
+    placed = lines.select(F.array(*places).alias("_values"), "member").join(headers.select("member", at.alias("_at")), "member")
+    return placed.select(*[F.nullif(F.get("_values", F.get("_at", F.lit(i))), F.lit("")).alias(n) for i, n in enumerate(names)], "member")
 
 
 def infer_csv(spark: SparkSession, root: str, glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
