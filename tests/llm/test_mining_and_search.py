@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -124,3 +125,16 @@ def test_alignment_equals_both_tokenizers(spark, odd_docs):
         most[a] = max(most[a], n)
     want = [(t or "", _groups(t, first, second), len(x), sum(seen[p] == most[p[0]] for p in x), sum(seen[p] for p in x)) for t, x in zip(texts, links)]
     assert sorted((r.own or "", r.groups, r.n_links, r.n_best, r.count_sum) for r in found) == sorted(want)
+
+
+def test_splitting_a_run_takes_little_memory():
+    """Words, keys and pieces are the same however a run is cut, and take few bytes for each of its own."""
+    text = " ".join(f"Word{i % 977}{'.' if i % 7 == 0 else ''}" for i in range(300_000)).encode() + b" " + b"Long" * 300
+    tracemalloc.start()
+    words, keys, joined = collocations._split("en", text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * len(text)
+    assert len(keys) == 300_001 and len(set(keys.tolist())) == 978
+    assert words.texts(np.array([8, 300_000])) == [b"Word8", b"Long" * 300]
+    assert joined.tolist() == [i % 7 != 0 for i in range(300_000)] + [False]
