@@ -14,7 +14,8 @@ best nodes on the original vectors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -274,9 +275,22 @@ def _walk(table: pa.Table) -> pa.Table:
     return _send_home(nodes, np.concatenate(rows), np.concatenate(near), np.concatenate(sims), POOL)
 
 
-def _in_parts(visits: DataFrame) -> DataFrame:
-    """Visits with ``part``: blocks with very many visitors are dealt to several tasks."""
-    crowds = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / VISITORS).alias("_parts")).where("_parts > 1"), "crowds")
+def _visitors(visits):
+    """How many visitors each block gets, one row for each block and batch of lists."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in visits(batches):
+            blocks, counts = np.unique(batch.column("block").to_numpy(), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(counts)], names=["block", "visitors"])
+
+    return scan
+
+
+def _in_parts(*senders: tuple[DataFrame, Callable]) -> DataFrame:
+    """Visits that lists send, with ``part``: blocks with very many visitors are dealt to several tasks."""
+    visits = reduce(DataFrame.unionByName, [lists.mapInArrow(scan, _VISITS) for lists, scan in senders])
+    counts = reduce(DataFrame.unionByName, [lists.mapInArrow(_visitors(scan), "block long, visitors long") for lists, scan in senders])
+    crowds = materialize(counts.groupBy("block").agg(F.ceil(F.sum("visitors") / VISITORS).alias("_parts")).where("_parts > 1"), "crowds")
     return visits.join(crowds, "block", "left").withColumn("part", F.pmod(F.xxhash64("node"), F.coalesce("_parts", F.lit(1)))).drop("_parts")
 
 
@@ -291,7 +305,7 @@ def _descend(lists: DataFrame) -> tuple[str, DataFrame]:
     spark, path = lists.sparkSession, write_scratch(lists, "neighbours")
     lists = spark.read.parquet(path)
     for _ in range(ROUNDS):
-        found = _in_parts(lists.mapInArrow(_visits(NEIGHBOURS, False), _VISITS)).groupBy("block", "part").applyInArrow(_meet, _FOUND)
+        found = _in_parts((lists, _visits(NEIGHBOURS, False))).groupBy("block", "part").applyInArrow(_meet, _FOUND)
         after = write_scratch(_take_in(lists, found), "neighbours")
         drop_scratch(spark, path)
         path, lists = after, spark.read.parquet(after)
@@ -394,11 +408,10 @@ def nearest(rows: DataFrame, queries: Column, vec_id: str = "vec_id", vector: st
     path, lists = _descend(_first_lists(nodes))
 
     pool = lists.join(nodes.where("asks").select("node"), "node", "left_semi").mapInArrow(_entries, _LISTS)
-    graph = lists.mapInArrow(_visits(NEIGHBOURS, False), _VISITS)
     for _ in range(STEPS):
         pool = materialize(pool, "pools")
-        visits = graph.unionByName(pool.mapInArrow(_visits(VISITS, True), _VISITS))
-        pool = _take_in(_visited(pool), _in_parts(visits).groupBy("block", "part").applyInArrow(_walk, _FOUND), searching=True)
+        visits = _in_parts((lists, _visits(NEIGHBOURS, False)), (pool, _visits(VISITS, True)))
+        pool = _take_in(_visited(pool), visits.groupBy("block", "part").applyInArrow(_walk, _FOUND), searching=True)
     pool = materialize(pool, "pools")
     drop_scratch(spark, path)
 

@@ -6,6 +6,7 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from llm import collocations, nearest_neighbours, token_alignment
 from llm.queries import tokenizer_file
@@ -86,6 +87,31 @@ def test_few_or_no_vectors(spark):
     assert nearest_neighbours.nearest(rows.where("vec_id = 0"), F.lit(True)).count() == 0
 
 
+def test_visitors_are_counted_in_one_row_for_each_block():
+    draw = np.random.default_rng(11)
+    near = (draw.integers(0, 5, (400, nearest_neighbours.NEIGHBOURS)) << 16) + draw.integers(1, 900, (400, nearest_neighbours.NEIGHBOURS))
+    columns = {"node": np.arange(400) + 1, "code": [b"made up"] * 400, "near": [n.tobytes() for n in near]}
+    columns |= {"sims": [np.ones(near.shape[1], np.float32).tobytes()] * 400, "fresh": [np.ones(near.shape[1], np.int8).tobytes()] * 400}
+    lists = [pa.RecordBatch.from_pydict(columns)] * 2
+    visits = nearest_neighbours._visits(nearest_neighbours.NEIGHBOURS, False)
+    sent = Counter(block for batch in visits(lists) for block in batch.column("block").to_pylist())
+    rows = [(r["block"], r["visitors"]) for batch in nearest_neighbours._visitors(visits)(lists) for r in batch.to_pylist()]
+    assert sorted(rows) == sorted([(block, count // 2) for block, count in sent.items()] * 2)
+
+
+def test_crowded_blocks_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "VISITORS", 100)
+    # 350 vectors name one neighbour in block 7; each also visits its own home, block 0.
+    near, sims, fresh = np.array([(7 << 16) + 1]).tobytes(), np.ones(1, np.float32).tobytes(), b"\x01"
+    lists = spark.createDataFrame([(i, b"made up", near, sims, fresh) for i in range(1, 351)], nearest_neighbours._LISTS)
+    some = lists.where("node <= 50")
+    scan = nearest_neighbours._visits(nearest_neighbours.NEIGHBOURS, False)
+    found = nearest_neighbours._in_parts((lists, scan), (some, scan)).select("block", "part", "node").collect()
+    assert Counter(r.block for r in found) == {0: 400, 7: 400}
+    assert {r.part for r in found} == {0, 1, 2, 3}
+    assert len({(r.block, r.part, r.node) for r in found}) == 700
+
+
 def _groups(text, first, second):
     """Aligned groups by the bytes at which tokens of both end."""
     if not text:
