@@ -42,29 +42,55 @@ def narrowest(bits: Column) -> Column:
     return chosen
 
 
-def read_csv_text(spark: SparkSession, root: str, headers: DataFrame, names: list[str], width: int, glob: str = "*.csv") -> DataFrame:
-    """All data lines under ``root`` as text columns ``names`` and ``member``; empty fields are NULL.
-
-    ``headers`` is :func:`~feedworks.sources.files.csv_headers` of the same files
-    and ``width`` the most columns that any of them has.
-    """
-    places = [f"_p{i}" for i in range(width)]
-    lines = (
-        spark.read.schema(StructType([StructField(p, StringType()) for p in places]))
+def _read_lines(spark: SparkSession, root: str, width: int, glob: str) -> DataFrame:
+    """All data lines under ``root`` as text columns ``_p0``, ``_p1``, ... by position, and ``_file``, where each stands."""
+    return (
+        spark.read.schema(StructType([StructField(f"_p{i}", StringType()) for i in range(width)]))
         .options(**CSV_TEXT)
         .option("header", True)
         .option("enforceSchema", True)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
         .csv(root)
-        .withColumn("member", relative_path(F.col("_metadata.file_path"), root_path(spark, root)))
+        .withColumn("_file", F.col("_metadata.file_path"))
     )
+
+
+def read_csv_text(spark: SparkSession, root: str, headers: DataFrame, names: list[str], width: int, glob: str = "*.csv") -> DataFrame:
+    """All data lines under ``root`` as text columns ``names`` and ``member``; empty fields are NULL.
+
+    ``headers`` is :func:`~feedworks.sources.files.csv_headers` of the same files
+    and ``width`` the most columns that any of them has.
+    """
+    places = [f"_p{i}" for i in range(width)]
+    lines = _read_lines(spark, root, width, glob).withColumn("member", relative_path(F.col("_file"), root_path(spark, root)))
     # Where each name stands is looked up once a file, not once a line.
     at = F.array(*[F.array_position("columns", F.lit(n)).cast("int") - 1 for n in names])
     placed = lines.select(F.array(*places).alias("_values"), "member").join(headers.select("member", at.alias("_at")), "member")
     return placed.select(*[F.nullif(F.get("_values", F.get("_at", F.lit(i))), F.lit("")).alias(n) for i, n in enumerate(names)], "member")
 
 
+def column_types(spark: SparkSession, root: str, headers: DataFrame, width: int, glob: str = "*.csv") -> DataFrame:
+    """One row for each column name of the files: ``column_name``, ``type``, ``file_types`` and ``files``.
+
+    Takes the same ``headers`` and ``width`` as :func:`read_csv_text`.  Values are
+    judged by position where they are read, so that only a row for each file, not
+    its lines, meets the file's header.
+    """
+    bits = [F.bit_and(fitting_types(F.nullif(f"_p{i}", F.lit("")))) for i in range(width)]
+    judged = _read_lines(spark, root, width, glob).groupBy("_file").agg(F.array(*bits).alias("_bits"))
+    judged = judged.select(relative_path(F.col("_file"), root_path(spark, root)).alias("member"), "_bits")
+    # A name that a header repeats stands for its first position.
+    fits = F.get("_bits", F.array_position("columns", F.col("column_name")).cast("int") - 1)
+    named = headers.join(judged, "member", "left").select("columns", "_bits", F.explode(F.array_distinct("columns")).alias("column_name"))
+    each = named.where("column_name != ''").select("column_name", fits.alias("bits"))
+    return each.groupBy("column_name").agg(
+        F.coalesce(narrowest(F.bit_and("bits")), F.lit("string")).alias("type"),
+        F.array_sort(F.collect_set(narrowest(F.col("bits")))).alias("file_types"),
+        F.count("*").alias("files"),
+    )
+
+
 def infer_csv(spark: SparkSession, root: str, glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
     """All CSV files under ``root`` as one typed table, and a report on its columns.
 
@@ -75,29 +101,18 @@ def infer_csv(spark: SparkSession, root: str, glob: str = "*.csv") -> tuple[Data
     single files would have given), ``files`` (how many have the column) and
     ``filled`` (its values in the table).  A column without values is ``string``.
     """
-    headers = materialize(csv_headers(spark, root, glob), "headers")
-    named = headers.select(F.explode(F.array_distinct("columns")).alias("column_name")).where("column_name != ''")
-    counted = named.groupBy("column_name").agg(F.count("*").alias("files"))
-    # One row for each column of the table that is about to be built.
-    shape = headers.agg(F.max(F.size("columns"))).first()[0] or 1
-    names = counted.agg(F.array_sort(F.collect_list("column_name"))).first()[0]
-    text = read_csv_text(spark, root, headers, names, shape, glob)
-
-    fits = text.groupBy("member").agg(*[F.bit_and(fitting_types(F.col(f"`{n}`"))).alias(f"_{i}") for i, n in enumerate(names)])
-    entry = lambda i, n: F.struct(F.lit(n).alias("column_name"), F.col(f"_{i}").alias("bits"))
-    each = fits.select(F.inline(F.array(*[entry(i, n) for i, n in enumerate(names)]))) if names else None
-    if each is None:
-        empty = "column_name string, type string, file_types array<string>, files long, filled long"
-        return text, spark.createDataFrame([], empty)
-    types = materialize(
-        each.groupBy("column_name").agg(
-            F.coalesce(narrowest(F.bit_and("bits")), F.lit("string")).alias("type"), F.array_sort(F.collect_set(narrowest(F.col("bits")))).alias("file_types")
-        ),
-        "column-types",
-    )
-    found = types.agg(F.map_from_entries(F.collect_list(F.struct("column_name", "type")))).first()[0]
-    table = text.select(*[F.col(f"`{n}`").cast(found.get(n, "string")).alias(n) for n in names], "member")
+    # In few files, so that Spark sees how small this table is and doesn't move the lines to join them.
+    headers = materialize(csv_headers(spark, root, glob).select("member", "columns").hint("rebalance"), "headers")
+    width = headers.agg(F.max(F.size("columns"))).first()[0] or 1
+    types = materialize(column_types(spark, root, headers, width, glob), "column-types")
+    # One entry for each column of the table that is about to be built.
+    found = types.agg(F.array_sort(F.collect_list(F.struct("column_name", "type")))).first()[0]
+    names = [name for name, _ in found]
+    text = read_csv_text(spark, root, headers, names, width, glob)
+    if not names:
+        return text, types.withColumn("filled", F.lit(0).cast("long"))
+
+    table = text.select(*[F.col(f"`{n}`").cast(kind).alias(n) for n, kind in found], "member")
     filled = table.agg(*[F.count(f"`{n}`").alias(f"_{i}") for i, n in enumerate(names)])
     filled = filled.select(F.inline(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"_{i}").alias("filled")) for i, n in enumerate(names)])))
-    report = counted.join(types, "column_name", "left").join(filled, "column_name", "left")
-    return table, report.select("column_name", F.coalesce("type", F.lit("string")).alias("type"), F.coalesce("file_types", F.array().cast("array<string>")).alias("file_types"), "files", "filled")
+    return table, types.join(filled, "column_name", "left").select("column_name", "type", "file_types", "files", "filled")

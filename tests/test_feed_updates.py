@@ -8,7 +8,8 @@ from tests.compare import assert_same_rows, data_dir, duck, rows_of_spark, rows_
 from feedworks.jobs import fires, meetings
 from feedworks.plans import fire_matches, fire_months
 from feedworks.plans import meetings as meeting_plan
-from feedworks.sources.inference import infer_csv
+from feedworks.sources.files import csv_headers
+from feedworks.sources.inference import column_types, infer_csv
 from feedworks.streaming import feeds
 from pyspark.sql import functions as F
 
@@ -98,6 +99,37 @@ def test_types_suit_all_files(spark, tmp_path):
     }
 
 
+def test_types_of_odd_files(spark, tmp_path):
+    (tmp_path / "twice.csv").write_text("n,n,,m\n1,x,y,\n2\n")
+    (tmp_path / "header.csv").write_text("m,only\n")
+    (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "a+b é.csv").write_text("m,n\n2147483648,\n9223372036854775808,-2147483648\n")
+    table, report = infer_csv(spark, str(tmp_path))
+    assert {tuple(r[:2]) + (tuple(r.file_types), r.files, r.filled) for r in report.collect()} == {
+        ("m", "double", ("double",), 3, 2),
+        ("n", "int", ("int",), 2, 3),
+        ("only", "string", (), 1, 0),
+    }
+    assert {(r.m, r.n, r.only, r.member) for r in table.collect()} == {
+        (None, 1, None, "twice.csv"), (None, 2, None, "twice.csv"),
+        (2147483648.0, None, None, "a+b é.csv"), (9223372036854775808.0, -2147483648, None, "a+b é.csv"),
+    }
+
+
+def test_lines_stay_where_they_are_while_types_are_found(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,m\n1,2\n")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        types = column_types(spark, str(tmp_path), csv_headers(spark, str(tmp_path)), 2)
+        plan = types._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    scan = next(i for i, line in enumerate(plan) if "FileScan csv" in line)
+    moved = max(i for i, line in enumerate(plan[:scan]) if "Exchange" in line)
+    assert any("HashAggregate" in line for line in plan[moved:scan])
+
+
 def test_upsert_stream_goes_on_after_an_unrecorded_merge(spark, tmp_path):
     source = str(tmp_path / "in")
     for day in (1, 2, 3):
