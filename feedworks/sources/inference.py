Judge the values of CSV files with fewer failed casts

Symptom: fire_csv_infer_types spent most of its time working out which type each single value fits.
Evidence: on 600,000 lines of fire detections this took about 54 CPU seconds. Ids too large for an int were the main cost: trying to cast them raises an error inside Spark each time. Texts such as country names went through three patterns, and empty fields were looked up twice when the table was loaded.
Fix: a whole number is cast to bigint once and its range compared. Texts that start with a letter skip the patterns. Empty fields become NULL before they get their column's name. Types, counts and rows stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3754 -> 1584 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 6.62 GB, longest task 84 -> 37 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 20833 -> 7021 s, shuffle 9.21 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 39.72 -> 39.71 GB, longest task 127 -> 41 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 3828 -> 1542 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 6.62 GB, longest task 85 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -27,9 +27,12 @@ def fitting_types(text: Column) -> Column:
     """The bits of all types that hold ``text`` without loss; NULL for a missing value."""
     # Whole numbers, other numbers and days have no text in common, so the first pattern that fits decides.
     number, day = TYPES["double"], TYPES["date"]
-    whole = F.when(text.try_cast("int").isNotNull(), TYPES["int"] + TYPES["bigint"] + number)
-    whole = whole.when(text.try_cast("bigint").isNotNull(), TYPES["bigint"] + number).otherwise(number)
-    fits = F.when(text.rlike(_WHOLE), whole).when(text.rlike(_NUMBER), number)
+    # A failed cast is slow, and large ids would fail one to int; so the range is checked instead.
+    value = text.try_cast("bigint")
+    whole = F.when(value.between(-(1 << 31), (1 << 31) - 1), TYPES["int"] + TYPES["bigint"] + number)
+    whole = whole.when(value.isNotNull(), TYPES["bigint"] + number).otherwise(number)
+    # Digits, signs and the point all sort before the colon, letters after it.
+    fits = F.when(text >= ":", 0).when(text.rlike(_WHOLE), whole).when(text.rlike(_NUMBER), number)
     fits = fits.when(text.rlike(_DAY) & text.try_cast("date").isNotNull(), day).otherwise(0)
     return F.when(text.isNotNull(), fits + TYPES["string"])
 
@@ -62,12 +65,12 @@ def read_csv_text(spark: SparkSession, root: str, headers: DataFrame, names: lis
     ``headers`` is :func:`~feedworks.sources.files.csv_headers` of the same files
     and ``width`` the most columns that any of them has.
     """
-    places = [f"_p{i}" for i in range(width)]
+    values = F.array(*[F.nullif(f"_p{i}", F.lit("")) for i in range(width)])
     lines = _read_lines(spark, root, width, glob).withColumn("member", relative_path(F.col("_file"), root_path(spark, root)))
     # Where each name stands is looked up once a file, not once a line.
     at = F.array(*[F.array_position("columns", F.lit(n)).cast("int") - 1 for n in names])
-    placed = lines.select(F.array(*places).alias("_values"), "member").join(headers.select("member", at.alias("_at")), "member")
-    return placed.select(*[F.nullif(F.get("_values", F.get("_at", F.lit(i))), F.lit("")).alias(n) for i, n in enumerate(names)], "member")
+    placed = lines.select(values.alias("_values"), "member").join(headers.select("member", at.alias("_at")), "member")
+    return placed.select(*[F.get("_values", F.get("_at", F.lit(i))).alias(n) for i, n in enumerate(names)], "member")
 
 
 def column_types(spark: SparkSession, root: str, headers: DataFrame, width: int, glob: str = "*.csv") -> DataFrame:

@@ -9,7 +9,7 @@ from feedworks.jobs import fires, meetings
 from feedworks.plans import fire_matches, fire_months
 from feedworks.plans import meetings as meeting_plan
 from feedworks.sources.files import csv_headers
-from feedworks.sources.inference import column_types, infer_csv
+from feedworks.sources.inference import column_types, fitting_types, infer_csv, narrowest
 from feedworks.streaming import feeds
 from pyspark.sql import functions as F
 
@@ -116,6 +116,18 @@ def test_types_of_odd_files(spark, tmp_path):
     }
 
 
+def test_narrowest_type_of_odd_texts(spark):
+    want = {
+        "2147483647": "int", "-2147483648": "int", "+5": "int", "000000000000000000007": "int",
+        "2147483648": "bigint", "-2147483649": "bigint", "9223372036854775807": "bigint",
+        "9223372036854775808": "double", "5.": "double", "-.5e+3": "double", "1e999": "double",
+        "2021-02-28": "date", "2021-02-30": "string", "2021-1-1": "string",
+        " 1": "string", "1 ": "string", "+": "string", ":": "string", "NaN": "string", "1d": "string", "12:30": "string", "٣": "string", "": "string", None: None,
+    }
+    texts = spark.createDataFrame([(t,) for t in want], "t string")
+    assert {r.t: r.type for r in texts.select("t", narrowest(fitting_types(F.col("t"))).alias("type")).collect()} == want
+
+
 def test_lines_stay_where_they_are_while_types_are_found(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,m\n1,2\n")
     kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
